@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators.derive import sql_bucket as _bucket
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 
@@ -148,3 +150,70 @@ def over_90_share_trend(w: Warehouse) -> DataFrame:
         "over_90_outstanding",
         C.pct("over_90_outstanding", "total_outstanding", scale=2).alias("over_90_pct"),
     )
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+_OPEN_BALANCES = f"""
+ob AS (SELECT *, {_bucket("claim_age_days")} AS aging_bucket FROM wc WHERE is_open AND outstanding_amount > 0)
+"""
+
+AGING_BUCKETS_SQL = f"""
+WITH {_OPEN_BALANCES},
+spine(aging_bucket, o) AS (VALUES ('0-30', 1), ('31-60', 2), ('61-90', 3), ('90+', 4)),
+g AS (SELECT aging_bucket, count(*) AS n, sum(outstanding_amount) AS amt FROM ob GROUP BY aging_bucket)
+SELECT s.aging_bucket, coalesce(g.n, 0) AS claim_count, coalesce(g.amt, 0) AS outstanding_amount,
+    coalesce({_pct("coalesce(g.amt, 0)", "(SELECT sum(outstanding_amount) FROM ob)", cents=True)}, 0.0) AS pct_of_ar
+FROM spine s LEFT JOIN g ON s.aging_bucket = g.aging_bucket
+"""
+
+AGING_BY_PAYER_SQL = """
+WITH {ob}
+SELECT ob.payer_id, p.payer_name,
+    coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '0-30'), 0) AS b_0_30,
+    coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '31-60'), 0) AS b_31_60,
+    coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '61-90'), 0) AS b_61_90,
+    coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '90+'), 0) AS b_90_plus,
+    sum(outstanding_amount) AS total_outstanding
+FROM ob LEFT JOIN payers p ON ob.payer_id = p.payer_id
+GROUP BY ob.payer_id, p.payer_name
+""".replace("{ob}", _OPEN_BALANCES.strip())
+
+AGING_CLAIMS_SQL = """
+WITH {ob}
+SELECT ob.claim_id, p.payer_name, f.facility_name, ob.claim_status, ob.claim_submission_date, ob.claim_age_days,
+    ob.aging_bucket, ob.outstanding_amount
+FROM ob JOIN payers p ON ob.payer_id = p.payer_id JOIN facilities f ON ob.facility_id = f.facility_id
+WHERE ob.claim_age_days > 30
+""".replace("{ob}", _OPEN_BALANCES.strip())
+
+HIGH_VALUE_AGED_CLAIMS_SQL = """
+SELECT c.claim_id, p.payer_name, f.facility_name, c.claim_status, c.claim_age_days, c.billed_amount,
+    c.outstanding_amount
+FROM wc c JOIN payers p ON c.payer_id = p.payer_id JOIN facilities f ON c.facility_id = f.facility_id
+WHERE c.is_open AND c.claim_age_days > 90 AND c.outstanding_amount > 5000
+ORDER BY c.outstanding_amount DESC, c.claim_id LIMIT 25
+"""
+
+AGING_BY_FACILITY_SQL = f"""
+WITH {_OPEN_BALANCES.strip()}
+SELECT ob.facility_id, f.facility_name, f.region, sum(outstanding_amount) AS total_outstanding,
+    coalesce(sum(outstanding_amount) FILTER (WHERE claim_age_days > 90), 0) AS over_90_outstanding,
+    {_pct("coalesce(sum(outstanding_amount) FILTER (WHERE claim_age_days > 90), 0)", "sum(outstanding_amount)", cents=True)}
+        AS over_90_pct
+FROM ob JOIN facilities f ON ob.facility_id = f.facility_id
+GROUP BY ob.facility_id, f.facility_name, f.region
+"""
+
+AGING_TREND_SQL = """
+SELECT snapshot_date, aging_bucket, count(*) AS claim_count, sum(outstanding_amount) AS outstanding_amount
+FROM snap_facts GROUP BY snapshot_date, aging_bucket
+"""
+
+OVER_90_SHARE_TREND_SQL = f"""
+SELECT snapshot_date, sum(outstanding_amount) AS total_outstanding,
+    coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '90+'), 0) AS over_90_outstanding,
+    {_pct("coalesce(sum(outstanding_amount) FILTER (WHERE aging_bucket = '90+'), 0)", "sum(outstanding_amount)", cents=True)}
+        AS over_90_pct
+FROM snap_facts GROUP BY snapshot_date
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 
@@ -262,3 +263,101 @@ def denial_worklist(
         ),
         total,
     ).orderBy(F.col("denied_amount").desc(), "denial_id")
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+DENIAL_PARETO_SQL = f"""
+SELECT r.denial_category, r.denial_code, count(*) AS denial_count, sum(d.denied_amount) AS denied_amount,
+    {_pct("count(*)", "sum(count(*)) OVER ()")} AS pct_of_denials
+FROM denial_facts d JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY r.denial_category, r.denial_code
+"""
+
+DENIAL_RATE_BY_PAYER_SQL = f"""
+SELECT c.payer_id, p.payer_name, p.payer_type, count(*) AS total_claims,
+    count(*) FILTER (WHERE c.is_denied) AS denied_claims,
+    {_pct("count(*) FILTER (WHERE c.is_denied)", "count(*)")} AS denial_rate_pct
+FROM wc c LEFT JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name, p.payer_type
+"""
+
+DENIAL_RATE_BY_FACILITY_SQL = f"""
+SELECT c.facility_id, f.facility_name, f.facility_type, f.region, count(*) AS total_claims,
+    count(*) FILTER (WHERE c.is_denied) AS denied_claims,
+    {_pct("count(*) FILTER (WHERE c.is_denied)", "count(*)")} AS denial_rate_pct
+FROM wc c JOIN facilities f ON c.facility_id = f.facility_id
+GROUP BY c.facility_id, f.facility_name, f.facility_type, f.region
+"""
+
+DENIAL_RATE_BY_PROVIDER_SQL = f"""
+WITH per AS (
+    SELECT provider_id, count(*) AS total_claims, count(*) FILTER (WHERE is_denied) AS denied_claims
+    FROM wc GROUP BY provider_id HAVING count(*) >= 20)
+SELECT per.provider_id, d.provider_name, d.specialty, f.facility_name, per.total_claims, per.denied_claims,
+    {_pct("per.denied_claims", "per.total_claims")} AS denial_rate_pct
+FROM per JOIN directory d ON per.provider_id = d.provider_id JOIN facilities f ON d.facility_id = f.facility_id
+ORDER BY per.denied_claims / per.total_claims DESC, per.provider_id
+LIMIT 15
+"""
+
+DENIED_AMOUNT_BY_CATEGORY_SQL = """
+SELECT r.denial_category, count(*) AS denial_count, sum(d.denied_amount) AS denied_amount,
+    sum(d.recovered_amount) AS recovered_amount, sum(d.denied_amount) - sum(d.recovered_amount) AS net_at_risk
+FROM denial_facts d JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY r.denial_category
+"""
+
+PREVENTABLE_DENIALS_SQL = f"""
+SELECT count(*) AS total_denials, count(*) FILTER (WHERE r.preventable_flag) AS preventable_denials,
+    {_pct("count(*) FILTER (WHERE r.preventable_flag)", "count(*)")} AS preventable_pct,
+    sum(d.denied_amount) FILTER (WHERE r.preventable_flag) AS preventable_denied_amount
+FROM denial_facts d JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+"""
+
+APPEAL_FUNNEL_SQL = f"""
+SELECT count(*) AS total_denials,
+    count(*) FILTER (WHERE appeal_status <> 'Not Appealed') AS appeals_submitted,
+    count(*) FILTER (WHERE appeal_status = 'Appeal Resolved') AS appeals_resolved,
+    count(*) FILTER (WHERE appeal_status = 'Appeal Resolved'
+                     AND appeal_outcome IN ('Overturned', 'Partially Overturned')) AS appeals_won,
+    {_pct("count(*) FILTER (WHERE appeal_status = 'Appeal Resolved' AND appeal_outcome IN ('Overturned', 'Partially Overturned'))",
+          "count(*) FILTER (WHERE appeal_status = 'Appeal Resolved')")} AS appeal_success_pct
+FROM denial_facts
+"""
+
+RECOVERY_BY_PAYER_SQL = f"""
+SELECT c.payer_id, p.payer_name, count(*) AS denial_count, sum(d.denied_amount) AS denied_amount,
+    sum(d.recovered_amount) AS recovered_amount,
+    {_pct("sum(d.recovered_amount)", "sum(d.denied_amount)", cents=True)} AS recovery_rate_pct
+FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name
+"""
+
+MONTHLY_DENIALS_BY_CATEGORY_SQL = """
+SELECT CAST(year(d.denial_date) AS INTEGER) AS year, CAST(month(d.denial_date) AS INTEGER) AS month,
+    r.denial_category, count(*) AS denial_count, sum(d.denied_amount) AS denied_amount
+FROM denial_facts d JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY 1, 2, 3
+"""
+
+UNAPPEALED_DENIALS_SQL = """
+SELECT d.denial_id, d.claim_id, p.payer_name, r.denial_category, d.denial_date,
+    CAST(date_diff('day', d.denial_date, DATE '{as_of}') AS INTEGER) AS days_since_denial,
+    d.denied_amount, c.claim_status
+FROM denial_records d JOIN wc c ON d.claim_id = c.claim_id JOIN payers p ON c.payer_id = p.payer_id
+JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+WHERE d.appeal_status = 'Not Appealed' AND date_diff('day', d.denial_date, DATE '{as_of}') > 20
+"""
+
+DENIAL_WORKLIST_SQL = """
+WITH m AS (
+    SELECT d.denial_id, d.claim_id, d.denial_date, r.denial_code, r.denial_category, d.denied_amount,
+        d.appeal_status, d.appeal_outcome, d.recovered_amount, p.payer_name, f.facility_name, c.claim_status,
+        c.outstanding_amount
+    FROM denial_records d LEFT JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+    LEFT JOIN wc c ON d.claim_id = c.claim_id LEFT JOIN payers p ON c.payer_id = p.payer_id
+    LEFT JOIN facilities f ON c.facility_id = f.facility_id)
+SELECT *, (SELECT count(*) FROM m) AS total_matching FROM m
+ORDER BY denied_amount DESC, denial_id LIMIT 100
+"""

@@ -372,3 +372,212 @@ def provider_directory_upsert(providers: DataFrame, updates: DataFrame) -> DataF
     ).select(*PROVIDER_COLUMNS)
     kept = providers.select(*PROVIDER_COLUMNS).join(latest.select("provider_id"), "provider_id", "left_anti")
     return kept.unionByName(latest)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+# An independent statement of the warehouse derivations above, used by the
+# tests to check the Spark plans. Raw feeds are views named after the feeds.
+# {as_of} and {start} are ISO dates.
+
+WAREHOUSE_CTES_SQL = """
+current_claims AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC) AS rn
+        FROM claims) WHERE rn = 1
+),
+claim_base AS (
+    SELECT c.*,
+        CAST(round(c.billed_amount * least(t.allowed_ratio, 1.0), 2) AS DECIMAL(12,2)) AS allowed_amount,
+        CAST(date_diff('day', c.claim_submission_date, DATE '{as_of}') AS INTEGER) AS claim_age_days
+    FROM current_claims c LEFT JOIN payer_terms t ON c.payer_id = t.payer_id
+    WHERE c.claim_submission_date <= DATE '{as_of}'
+),
+claim_fin AS (
+    SELECT *,
+        CAST(CASE WHEN claim_status NOT IN ('Submitted','Under Review','Denied','Appealed','Partially Paid') THEN 0
+                  WHEN allowed_amount IS NULL THEN NULL
+                  ELSE greatest(allowed_amount - paid_amount - coalesce(patient_responsibility, 0), 0)
+             END AS DECIMAL(12,2)) AS outstanding_amount,
+        claim_status IN ('Submitted','Under Review','Denied','Appealed','Partially Paid') AS is_open,
+        paid_amount > 0 AS is_paid,
+        billed_amount >= 10000 AS is_high_value
+    FROM claim_base
+),
+latest_notice AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY claim_id
+                                     ORDER BY denial_date DESC, received_at DESC, notice_id DESC) AS rn
+        FROM denial_notices) WHERE rn = 1
+),
+denial_facts AS (
+    SELECT n.claim_id, n.notice_id, n.denial_reason_id,
+        CASE WHEN n.denial_date > DATE '{as_of}' THEN DATE '{as_of}' ELSE n.denial_date END AS denial_date,
+        CAST(CASE WHEN f.allowed_amount > 0 THEN f.allowed_amount ELSE f.billed_amount END AS DECIMAL(12,2))
+            AS denied_amount,
+        CASE WHEN n.appeal_submitted_date IS NULL THEN 'Not Appealed'
+             WHEN n.appeal_outcome IS NULL THEN 'Appeal Submitted'
+             ELSE 'Appeal Resolved' END AS appeal_status,
+        CASE WHEN n.appeal_submitted_date > DATE '{as_of}' THEN DATE '{as_of}'
+             ELSE n.appeal_submitted_date END AS appeal_submitted_date,
+        n.appeal_outcome,
+        CAST(CASE WHEN n.appeal_outcome = 'Overturned'
+                      THEN (CASE WHEN f.allowed_amount > 0 THEN f.allowed_amount ELSE f.billed_amount END)
+                  WHEN n.appeal_outcome = 'Partially Overturned' THEN coalesce(n.partial_recovery, 0)
+                  ELSE 0 END AS DECIMAL(12,2)) AS recovered_amount,
+        n.written_off
+    FROM claim_fin f JOIN latest_notice n ON f.claim_id = n.claim_id
+    WHERE f.is_denied
+),
+denial_records AS (
+    SELECT 'DEN-' || printf('%06d', row_number() OVER (ORDER BY denial_date, claim_id)) AS denial_id,
+        claim_id, notice_id, denial_reason_id, denial_date, denied_amount, appeal_status,
+        appeal_submitted_date, appeal_outcome, recovered_amount,
+        CAST(date_diff('day', denial_date, appeal_submitted_date) AS INTEGER) AS days_to_appeal,
+        written_off
+    FROM denial_facts
+),
+posted AS (
+    SELECT b.* EXCLUDE (claim_status, paid_amount),
+        CASE WHEN d.claim_id IS NULL THEN b.claim_status
+             WHEN d.appeal_status = 'Not Appealed' THEN CASE WHEN d.written_off THEN 'Closed' ELSE 'Denied' END
+             WHEN d.appeal_status = 'Appeal Submitted' THEN 'Appealed'
+             WHEN d.appeal_outcome = 'Overturned' THEN 'Paid'
+             WHEN d.appeal_outcome = 'Partially Overturned' THEN 'Partially Paid'
+             WHEN d.appeal_outcome = 'Upheld' THEN 'Closed'
+             ELSE b.claim_status END AS claim_status,
+        CAST(b.paid_amount + coalesce(d.recovered_amount, 0) AS DECIMAL(12,2)) AS paid_amount
+    FROM claim_base b LEFT JOIN denial_facts d ON b.claim_id = d.claim_id
+),
+wc AS (
+    SELECT claim_id, patient_id, provider_id, facility_id, payer_id, service_line_id, date_of_service,
+        claim_submission_date, claim_status, billed_amount, allowed_amount, paid_amount,
+        patient_responsibility,
+        CAST(CASE WHEN claim_status NOT IN ('Submitted','Under Review','Denied','Appealed','Partially Paid') THEN 0
+                  WHEN allowed_amount IS NULL THEN NULL
+                  ELSE greatest(allowed_amount - paid_amount - coalesce(patient_responsibility, 0), 0)
+             END AS DECIMAL(12,2)) AS outstanding_amount,
+        claim_age_days, is_denied, paid_amount > 0 AS is_paid,
+        claim_status IN ('Submitted','Under Review','Denied','Appealed','Partially Paid') AS is_open,
+        billed_amount >= 10000 AS is_high_value
+    FROM posted
+),
+pay_facts AS (
+    SELECT r.remit_id, r.claim_id,
+        CASE WHEN r.payment_date > DATE '{as_of}' THEN DATE '{as_of}' ELSE r.payment_date END AS payment_date,
+        c.payer_id, r.paid_amount, r.payment_method,
+        CAST(date_diff('day', c.claim_submission_date,
+             CASE WHEN r.payment_date > DATE '{as_of}' THEN DATE '{as_of}' ELSE r.payment_date END) AS INTEGER)
+            AS days_to_payment
+    FROM (SELECT DISTINCT remit_id, claim_id, payment_date, paid_amount, payment_method
+          FROM remittances WHERE paid_amount > 0) r
+    JOIN wc c ON r.claim_id = c.claim_id
+),
+payment_ledger AS (
+    SELECT 'PMT-' || printf('%06d', row_number() OVER (ORDER BY remit_id)) AS payment_id, *
+    FROM pay_facts
+),
+month_ends AS (
+    SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS snapshot_date
+    FROM range(date_trunc('month', DATE '{start}'), DATE '{as_of}' + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m)
+),
+snap_facts AS (
+    SELECT c.claim_id, e.snapshot_date, c.outstanding_amount,
+        CASE WHEN date_diff('day', c.claim_submission_date, e.snapshot_date) <= 30 THEN '0-30'
+             WHEN date_diff('day', c.claim_submission_date, e.snapshot_date) <= 60 THEN '31-60'
+             WHEN date_diff('day', c.claim_submission_date, e.snapshot_date) <= 90 THEN '61-90'
+             ELSE '90+' END AS aging_bucket
+    FROM wc c JOIN month_ends e
+      ON e.snapshot_date >= c.claim_submission_date
+     AND e.snapshot_date >= DATE '{start}' AND e.snapshot_date <= DATE '{as_of}'
+    WHERE c.is_open AND c.outstanding_amount > 0
+),
+ar_snapshots AS (
+    SELECT 'SNP-' || printf('%07d', row_number() OVER (ORDER BY snapshot_date, claim_id)) AS snapshot_id, *
+    FROM snap_facts
+),
+latest_update AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY provider_id
+            ORDER BY updated_at DESC, encode(provider_name) DESC, encode(npi_fake) DESC) AS rn
+        FROM (SELECT DISTINCT * FROM provider_updates)) WHERE rn = 1
+),
+directory AS (
+    SELECT provider_id, provider_name, specialty, facility_id, city, state, npi_fake FROM providers
+    WHERE provider_id NOT IN (SELECT provider_id FROM latest_update)
+    UNION ALL
+    SELECT provider_id, provider_name, specialty, facility_id, city, state, npi_fake FROM latest_update
+)
+"""
+
+
+def sql_pct(num: str, den: str, places: int = 2, factor: int = 100, cents: bool = False) -> str:
+    """SQL for factor x num / den rounded half away from zero, in exact integers."""
+    unit = 100 if cents else 1
+    n = f"CAST(({num}) * {unit} AS HUGEINT)"
+    d = f"CAST(({den}) * {unit} AS HUGEINT)"
+    scale = 10**places
+    q = f"((2 * {factor * scale} * abs({n}) + abs({d})) // (2 * abs({d})))"
+    return (
+        f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL THEN NULL "
+        f"ELSE CAST(sign({n}) * sign({d}) * {q} AS DOUBLE) / {scale}.0 END)"
+    )
+
+
+def sql_bucket(days: str) -> str:
+    return (
+        f"(CASE WHEN {days} <= 30 THEN '0-30' WHEN {days} <= 60 THEN '31-60' "
+        f"WHEN {days} <= 90 THEN '61-90' WHEN {days} IS NOT NULL THEN '90+' END)"
+    )
+
+
+def reference_sql(select_sql: str, as_of="2026-06-30", start="2025-01-01") -> str:
+    """A full DuckDB statement: the warehouse CTEs followed by `select_sql`."""
+    ctes = WAREHOUSE_CTES_SQL.replace("{as_of}", str(as_of)).replace("{start}", str(start))
+    body = select_sql.replace("{as_of}", str(as_of)).replace("{start}", str(start)).strip()
+    if body[:4].upper() == "WITH":
+        return "WITH " + ctes.strip() + ",\n" + body[4:].strip()
+    return "WITH " + ctes.strip() + "\n" + body
+
+
+CURRENT_CLAIMS_SQL = "SELECT * FROM current_claims"
+CLAIM_FINANCIALS_SQL = """
+SELECT claim_id, claim_status, billed_amount, allowed_amount, paid_amount, patient_responsibility,
+       outstanding_amount, claim_age_days, is_denied, is_paid, is_open, is_high_value
+FROM claim_fin
+"""
+CONTRACT_ALLOWED_AMOUNTS_SQL = """
+SELECT c.claim_id, c.payer_id, c.billed_amount, CAST(least(t.allowed_ratio, 1.0) AS DECIMAL(5,4)) AS ratio,
+       CAST(round(c.billed_amount * least(t.allowed_ratio, 1.0), 2) AS DECIMAL(12,2)) AS allowed_amount,
+       CAST(round(c.billed_amount * least(t.allowed_ratio, 1.0), 2) - coalesce(c.patient_responsibility, 0)
+            AS DECIMAL(12,2)) AS payer_portion
+FROM current_claims c LEFT JOIN payer_terms t ON c.payer_id = t.payer_id
+"""
+DENIAL_RECORDS_SQL = "SELECT * FROM denial_records"
+WAREHOUSE_CLAIMS_SQL = "SELECT * FROM wc"
+PAYMENT_LEDGER_SQL = """
+SELECT payment_id, remit_id, claim_id, payment_date, payer_id, paid_amount, payment_method, days_to_payment
+FROM payment_ledger
+"""
+AR_SNAPSHOTS_SQL = "SELECT snapshot_id, claim_id, snapshot_date, outstanding_amount, aging_bucket FROM ar_snapshots"
+PROVIDER_DIRECTORY_SQL = "SELECT * FROM directory"
+PATIENT_AGE_GROUPS_SQL = """
+SELECT patient_id, CAST(year(DATE '{as_of}') - birth_year AS INTEGER) AS age,
+    CASE WHEN year(DATE '{as_of}') - birth_year < 0 THEN NULL
+         WHEN year(DATE '{as_of}') - birth_year <= 17 THEN '0-17'
+         WHEN year(DATE '{as_of}') - birth_year <= 34 THEN '18-34'
+         WHEN year(DATE '{as_of}') - birth_year <= 49 THEN '35-49'
+         WHEN year(DATE '{as_of}') - birth_year <= 64 THEN '50-64'
+         WHEN birth_year IS NOT NULL THEN '65+' END AS age_group
+FROM patients
+"""
+CALENDAR_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year
+FROM (SELECT CAST(x AS DATE) AS d FROM range(
+        (SELECT least(DATE '{start}', coalesce(min(claim_submission_date), DATE '{start}')) FROM claims),
+        (SELECT greatest(DATE '{as_of}', coalesce(max(claim_submission_date), DATE '{as_of}')) FROM claims)
+            + INTERVAL 1 DAY,
+        INTERVAL 1 DAY) t(x))
+"""

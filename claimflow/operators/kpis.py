@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 
@@ -287,3 +288,86 @@ def monthly_claim_rollup(w: Warehouse) -> DataFrame:
             ),
         )
     )
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+EXECUTIVE_SUMMARY_SQL = f"""
+SELECT count(*) AS total_claims, sum(billed_amount) AS total_billed, sum(paid_amount) AS total_paid,
+    sum(outstanding_amount) FILTER (WHERE is_open) AS outstanding_ar,
+    sum(outstanding_amount) FILTER (WHERE is_open AND (is_denied OR claim_age_days > 60)) AS revenue_at_risk,
+    sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS ar_over_90,
+    {_pct("count(*) FILTER (WHERE is_denied)", "count(*)")} AS denial_rate_pct,
+    {_pct("count(*) FILTER (WHERE NOT is_denied AND claim_status IN ('Paid','Closed') AND is_paid)", "count(*)")}
+        AS clean_claim_rate_pct
+FROM wc
+"""
+
+MONTHLY_DENIAL_TREND_SQL = f"""
+SELECT CAST(year(claim_submission_date) AS INTEGER) AS year, CAST(month(claim_submission_date) AS INTEGER) AS month,
+    strftime(min(claim_submission_date), '%B') AS month_name,
+    strftime(min(claim_submission_date), '%b %Y') AS month_label,
+    count(*) AS total_claims, count(*) FILTER (WHERE is_denied) AS denied_claims,
+    {_pct("count(*) FILTER (WHERE is_denied)", "count(*)")} AS denial_rate_pct
+FROM wc GROUP BY 1, 2
+"""
+
+MONTHLY_BILLED_PAID_SQL = """
+SELECT CAST(year(claim_submission_date) AS INTEGER) AS year, CAST(month(claim_submission_date) AS INTEGER) AS month,
+    strftime(min(claim_submission_date), '%b %Y') AS month_label,
+    sum(billed_amount) AS billed, sum(paid_amount) AS paid
+FROM wc GROUP BY 1, 2
+"""
+
+OPEN_TASKS_BY_PRIORITY_SQL = """
+SELECT priority,
+    CASE priority WHEN 'Urgent' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 3 ELSE 4 END
+        AS priority_rank,
+    count(*) AS task_count
+FROM followup_tasks WHERE status IN ('Open', 'In Progress') GROUP BY priority
+"""
+
+OVERDUE_FOLLOWUPS_SQL = """
+WITH od AS (
+    SELECT t.task_id, t.claim_id, c.outstanding_amount FROM followup_tasks t JOIN wc c ON t.claim_id = c.claim_id
+    WHERE t.status IN ('Open', 'In Progress') AND t.due_date < DATE '{as_of}')
+SELECT (SELECT count(*) FROM od) AS overdue_tasks,
+    (SELECT sum(outstanding_amount) FROM od) AS overdue_outstanding,
+    (SELECT sum(o) FROM (SELECT claim_id, any_value(outstanding_amount) AS o FROM od GROUP BY claim_id))
+        AS overdue_outstanding_per_claim
+"""
+
+HIGH_PRIORITY_ACTIONS_SQL = """
+SELECT t.task_id, t.claim_id, t.task_type, t.priority, t.assigned_team, t.due_date, t.status,
+    c.claim_status, c.outstanding_amount, p.payer_name
+FROM followup_tasks t JOIN wc c ON t.claim_id = c.claim_id LEFT JOIN payers p ON c.payer_id = p.payer_id
+WHERE t.status IN ('Open', 'In Progress') AND t.priority IN ('Urgent', 'High')
+"""
+
+TASK_COMPLETION_SQL = f"""
+SELECT count(*) FILTER (WHERE status = 'Completed') AS completed_tasks,
+    {_pct("sum(date_diff('day', created_date, closed_date)) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)",
+          "count(*) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)", places=1, factor=1)}
+        AS avg_days_to_close
+FROM followup_tasks
+"""
+
+KPI_DIRECTION_SQL = f"""
+WITH m AS (
+    SELECT year(claim_submission_date) * 12 + month(claim_submission_date) AS idx,
+        {_pct("count(*) FILTER (WHERE is_denied)", "count(*)")} AS rate
+    FROM wc GROUP BY 1)
+SELECT coalesce((SELECT {_pct("sum(paid_amount)", "sum(billed_amount)", cents=True)} FROM wc), 0.0)
+        AS collection_rate_pct,
+    (SELECT CASE WHEN count(*) = 0 THEN NULL
+                 WHEN arg_max(rate, idx) <= arg_min(rate, idx) THEN 'improving' ELSE 'worsening' END FROM m)
+        AS denial_trend
+"""
+
+MONTHLY_CLAIM_ROLLUP_SQL = """
+SELECT CAST(year(claim_submission_date) AS INTEGER) AS year, CAST(month(claim_submission_date) AS INTEGER) AS month,
+    payer_id, facility_id, service_line_id, count(*) AS total_claims,
+    count(*) FILTER (WHERE is_denied) AS denied_claims, sum(billed_amount) AS billed, sum(paid_amount) AS paid,
+    coalesce(sum(outstanding_amount) FILTER (WHERE is_open), 0) AS open_outstanding
+FROM wc GROUP BY 1, 2, 3, 4, 5
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.operators import denials as D
 from claimflow.plans.warehouse import Warehouse
 
@@ -327,3 +328,88 @@ def payer_focus(w: Warehouse) -> DataFrame:
             )
         )
     return picks[0].unionByName(picks[1]).unionByName(picks[2])
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+PAYER_VOLUME_SQL = f"""
+SELECT c.payer_id, p.payer_name, p.payer_type, p.contract_type, count(*) AS total_claims,
+    sum(billed_amount) AS total_billed, sum(paid_amount) AS total_paid,
+    {_pct("sum(paid_amount)", "sum(billed_amount)", cents=True)} AS paid_to_billed_pct
+FROM wc c LEFT JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name, p.payer_type, p.contract_type
+"""
+
+PAYER_PAYMENT_SPEED_SQL = f"""
+SELECT l.payer_id, p.payer_name, count(*) AS payment_count,
+    {_pct("sum(days_to_payment)", "count(*)", places=1, factor=1)} AS avg_days_to_payment,
+    quantile_cont(days_to_payment, 0.5) AS median_days, quantile_cont(days_to_payment, 0.9) AS p90_days
+FROM pay_facts l LEFT JOIN payers p ON l.payer_id = p.payer_id
+GROUP BY l.payer_id, p.payer_name
+"""
+
+PAYER_DENIAL_BEHAVIOR_SQL = f"""
+WITH cnt AS (SELECT payer_id, count(*) AS total_claims, count(*) FILTER (WHERE is_denied) AS denied_claims
+             FROM wc GROUP BY payer_id),
+den AS (SELECT c.payer_id, sum(d.denied_amount) AS denied_amount, sum(d.recovered_amount) AS recovered_amount
+        FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id GROUP BY c.payer_id)
+SELECT cnt.payer_id, p.payer_name, cnt.total_claims, cnt.denied_claims,
+    {_pct("cnt.denied_claims", "cnt.total_claims")} AS denial_rate_pct, den.denied_amount, den.recovered_amount
+FROM cnt LEFT JOIN den ON cnt.payer_id = den.payer_id LEFT JOIN payers p ON cnt.payer_id = p.payer_id
+"""
+
+PAYER_OUTSTANDING_SQL = """
+SELECT c.payer_id, p.payer_name, count(*) FILTER (WHERE is_open) AS open_claims,
+    sum(outstanding_amount) FILTER (WHERE is_open) AS outstanding_ar,
+    sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS ar_over_90
+FROM wc c LEFT JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name
+"""
+
+_RISK_FACTORS = """
+f AS (
+    SELECT c.payer_id,
+        count(*) FILTER (WHERE c.is_denied) / count(*) AS denial_rate,
+        coalesce((SELECT avg(days_to_payment) FROM pay_facts l WHERE l.payer_id = c.payer_id), {lag}) AS avg_lag,
+        coalesce(CASE WHEN coalesce(sum(outstanding_amount) FILTER (WHERE is_open), 0) > 0
+             THEN CAST(sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS DOUBLE)
+                  / CAST(sum(outstanding_amount) FILTER (WHERE is_open) AS DOUBLE)
+             ELSE 0.0 END, 0.0) AS over_90_share
+    FROM wc c GROUP BY c.payer_id),
+s AS (
+    SELECT *, 0.5 * coalesce(CASE WHEN max(denial_rate) OVER () > 0 THEN denial_rate / max(denial_rate) OVER () ELSE 0.0 END, 0.0)
+            + 0.3 * coalesce(CASE WHEN max(avg_lag) OVER () > 0 THEN avg_lag / max(avg_lag) OVER () ELSE 0.0 END, 0.0)
+            + 0.2 * coalesce(CASE WHEN max(over_90_share) OVER () > 0 THEN over_90_share / max(over_90_share) OVER () ELSE 0.0 END, 0.0)
+            AS raw_score
+    FROM f)
+"""
+
+PAYER_RISK_RANKING_SQL = """
+WITH {factors}
+SELECT s.payer_id, p.payer_name, s.denial_rate, s.avg_lag, s.over_90_share, round(s.raw_score, 3) AS risk_score,
+    CAST(rank() OVER (ORDER BY s.raw_score DESC) AS INTEGER) AS risk_rank
+FROM s LEFT JOIN payers p ON s.payer_id = p.payer_id
+""".replace("{factors}", _RISK_FACTORS.replace("{lag}", "60.0").strip())
+
+PAYER_ESCALATIONS_SQL = f"""
+SELECT c.payer_id, p.payer_name, count(*) AS total_claims, count(*) FILTER (WHERE c.is_denied) AS denied_claims,
+    {_pct("count(*) FILTER (WHERE c.is_denied)", "count(*)")} AS denial_rate_pct
+FROM wc c LEFT JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name
+HAVING count(*) FILTER (WHERE c.is_denied) * 100 > 20 * count(*)
+"""
+
+PAYER_TOP_DENIAL_REASONS_SQL = """
+WITH g AS (
+    SELECT c.payer_id, r.denial_category, count(*) AS denial_count, sum(d.denied_amount) AS denied_amount
+    FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id
+    JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+    GROUP BY c.payer_id, r.denial_category),
+r AS (SELECT *, row_number() OVER (PARTITION BY payer_id ORDER BY denial_count DESC, denial_category) AS rn FROM g)
+SELECT r.payer_id, p.payer_name, CAST(rn AS INTEGER) AS reason_rank, denial_category, denial_count, denied_amount
+FROM r JOIN payers p ON r.payer_id = p.payer_id WHERE rn <= 3
+"""
+
+APPROX_PAYMENT_LAG_COUNTS_SQL = """
+SELECT payer_id, count(*) AS payment_count FROM pay_facts GROUP BY payer_id
+"""

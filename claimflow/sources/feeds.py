@@ -33,16 +33,20 @@ def _local(path: str) -> str | None:
     return path
 
 
-def dataset_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str | None:
-    """The path of a table's dataset in the folder, or None when it is absent."""
-    path = f"{folder.rstrip('/')}/{name}.{fmt}"
+def path_exists(spark: SparkSession, path: str) -> bool:
     local = _local(path)
     if local is not None:
-        return path if os.path.exists(local) else None
+        return os.path.exists(local)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return path if fs.exists(hpath) else None
+    return bool(fs.exists(hpath))
+
+
+def dataset_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str | None:
+    """The path of a table's dataset in the folder, or None when it is absent."""
+    path = f"{folder.rstrip('/')}/{name}.{fmt}"
+    return path if path_exists(spark, path) else None
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
