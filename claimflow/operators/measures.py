@@ -18,6 +18,7 @@ from claimflow import policy
 from claimflow.functions import columns as C
 from claimflow.operators import kpis as K
 from claimflow.operators import scoring as S
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 DEFAULT_BY = ("payer_id",)
@@ -368,3 +369,156 @@ def unappealed_by_payer(w: Warehouse) -> DataFrame:
         .select("payer_id", "payer_name", "unappealed_count", "unappealed_denied")
         .orderBy(F.col("unappealed_denied").desc(), "payer_id")
     )
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive,
+# for the default slicing by payer_id without a filter.
+
+FINANCIAL_MEASURES_SQL = """
+SELECT payer_id, sum(billed_amount) AS total_billed, sum(paid_amount) AS total_paid,
+    sum(outstanding_amount) FILTER (WHERE is_open) AS outstanding_ar,
+    sum(outstanding_amount) FILTER (WHERE is_open AND (is_denied OR claim_age_days > 60)) AS revenue_at_risk,
+    sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS ar_over_90,
+    CASE WHEN sum(billed_amount) = 0 THEN NULL
+         ELSE CAST(sum(paid_amount) AS DOUBLE) / CAST(sum(billed_amount) AS DOUBLE) END AS paid_to_billed
+FROM wc GROUP BY payer_id
+"""
+
+QUALITY_MEASURES_SQL = """
+SELECT c.payer_id, count(*) AS total_claims,
+    count(*) FILTER (WHERE is_denied) / count(*) AS denial_rate,
+    count(*) FILTER (WHERE NOT is_denied AND claim_status IN ('Paid', 'Closed') AND is_paid) / count(*)
+        AS clean_claim_rate,
+    any_value(l.lag) AS avg_days_to_payment
+FROM wc c LEFT JOIN (SELECT payer_id, avg(days_to_payment) AS lag FROM pay_facts GROUP BY payer_id) l
+    ON c.payer_id = l.payer_id
+GROUP BY c.payer_id
+"""
+
+DENIAL_MEASURES_SQL = """
+SELECT c.payer_id, sum(d.denied_amount) AS total_denied,
+    count(*) FILTER (WHERE coalesce(r.preventable_flag, false)) / count(*) AS preventable_denial_rate,
+    count(*) FILTER (WHERE d.appeal_status = 'Appeal Resolved') AS appeals_resolved,
+    CASE WHEN count(*) FILTER (WHERE d.appeal_status = 'Appeal Resolved') = 0 THEN NULL
+         ELSE count(*) FILTER (WHERE d.appeal_status = 'Appeal Resolved'
+                               AND d.appeal_outcome IN ('Overturned', 'Partially Overturned'))
+              / count(*) FILTER (WHERE d.appeal_status = 'Appeal Resolved') END AS appeal_success_rate,
+    sum(d.recovered_amount) AS recovered, sum(d.denied_amount) - sum(d.recovered_amount) AS net_denial_exposure
+FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id
+LEFT JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY c.payer_id
+"""
+
+TASK_MEASURES_SQL = """
+SELECT c.payer_id, count(*) FILTER (WHERE t.status IN ('Open', 'In Progress')) AS open_tasks,
+    count(*) FILTER (WHERE t.status IN ('Open', 'In Progress') AND t.due_date < DATE '{as_of}') AS overdue_tasks,
+    count(*) FILTER (WHERE t.status = 'Completed') AS completed_tasks,
+    avg(date_diff('day', t.created_date, t.closed_date))
+        FILTER (WHERE t.status = 'Completed' AND t.closed_date IS NOT NULL) AS avg_time_to_close
+FROM followup_tasks t JOIN wc c ON t.claim_id = c.claim_id
+GROUP BY c.payer_id
+"""
+
+DENIAL_RATE_MOM_SQL = """
+WITH m AS (
+    SELECT payer_id, CAST(year(claim_submission_date) AS INTEGER) AS year,
+        CAST(month(claim_submission_date) AS INTEGER) AS month,
+        count(*) FILTER (WHERE is_denied) / count(*) AS denial_rate
+    FROM wc WHERE claim_submission_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT m.payer_id, m.year, m.month, m.denial_rate, p.denial_rate AS prev_month_rate,
+    m.denial_rate - p.denial_rate AS rate_change
+FROM m LEFT JOIN m p ON m.payer_id = p.payer_id AND p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
+PAYER_RISK_MEASURE_SQL = """
+WITH f AS (
+    SELECT c.payer_id, count(*) FILTER (WHERE c.is_denied) / count(*) AS dr,
+        (SELECT avg(days_to_payment) FROM pay_facts l WHERE l.payer_id = c.payer_id) AS lag,
+        coalesce(CASE WHEN coalesce(sum(outstanding_amount) FILTER (WHERE is_open), 0) > 0
+             THEN CAST(sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS DOUBLE)
+                  / CAST(sum(outstanding_amount) FILTER (WHERE is_open) AS DOUBLE)
+             ELSE 0.0 END, 0.0) AS share
+    FROM wc c GROUP BY c.payer_id)
+SELECT payer_id,
+    0.5 * coalesce(CASE WHEN max(dr) OVER () > 0 THEN dr / max(dr) OVER () ELSE 0.0 END, 0.0)
+    + 0.3 * coalesce(CASE WHEN max(lag) OVER () > 0 THEN lag / max(lag) OVER () ELSE 0.0 END, 0.0)
+    + 0.2 * coalesce(CASE WHEN max(share) OVER () > 0 THEN share / max(share) OVER () ELSE 0.0 END, 0.0)
+        AS risk_score
+FROM f
+"""
+
+PRIORITY_MEASURES_SQL = """
+WITH {scored}
+SELECT payer_id, count(*) FILTER (WHERE tier = 'Critical') AS critical_claims,
+    count(*) FILTER (WHERE tier = 'High') AS high_claims,
+    sum(outstanding_amount) FILTER (WHERE tier IN ('Critical', 'High')) AS critical_high_outstanding,
+    avg(score) AS average_priority_score
+FROM scored WHERE is_open GROUP BY payer_id
+""".replace("{scored}", S.SCORED_CTE_SQL.strip())
+
+TOP_PAYERS_BY_DENIED_SQL = """
+SELECT c.payer_id, p.payer_name, count(*) AS denial_count, sum(d.denied_amount) AS total_denied
+FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id LEFT JOIN payers p ON c.payer_id = p.payer_id
+GROUP BY c.payer_id, p.payer_name ORDER BY total_denied DESC, c.payer_id LIMIT 5
+"""
+
+RISK_BY_FACILITY_SQL = """
+SELECT c.facility_id, f.facility_name, count(*) FILTER (WHERE c.is_open) AS open_claims,
+    coalesce(sum(c.outstanding_amount) FILTER (WHERE c.is_open AND (c.is_denied OR c.claim_age_days > 60)), 0)
+        AS revenue_at_risk
+FROM wc c JOIN facilities f ON c.facility_id = f.facility_id
+GROUP BY c.facility_id, f.facility_name
+"""
+
+CLAIM_STATUS_DISTRIBUTION_SQL = f"""
+SELECT claim_status, count(*) AS claim_count, sum(billed_amount) AS billed,
+    {_pct("count(*)", "sum(count(*)) OVER ()")} AS pct_of_claims
+FROM wc GROUP BY claim_status
+"""
+
+AR_OVERVIEW_SQL = """
+SELECT sum(outstanding_amount) FILTER (WHERE is_open) AS outstanding_ar,
+    sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS ar_over_90,
+    CASE WHEN coalesce(sum(outstanding_amount) FILTER (WHERE is_open), 0) = 0 THEN NULL
+         ELSE CAST(sum(outstanding_amount) FILTER (WHERE is_open AND claim_age_days > 90) AS DOUBLE)
+              / CAST(sum(outstanding_amount) FILTER (WHERE is_open) AS DOUBLE) END AS over_90_share,
+    count(*) FILTER (WHERE is_open) AS open_claims
+FROM wc
+"""
+
+UNAPPEALED_BY_PAYER_SQL = """
+SELECT c.payer_id, p.payer_name, count(*) AS unappealed_count, sum(d.denied_amount) AS unappealed_denied
+FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id JOIN payers p ON c.payer_id = p.payer_id
+WHERE d.appeal_status = 'Not Appealed'
+GROUP BY c.payer_id, p.payer_name
+"""
+
+DENIAL_REASON_DETAIL_SQL = """
+SELECT r.denial_reason_id, r.denial_category, r.denial_code, r.denial_description, count(*) AS denial_count,
+    sum(d.denied_amount) AS denied_amount, sum(d.recovered_amount) AS recovered_amount,
+    sum(d.denied_amount) - sum(d.recovered_amount) AS net_amount
+FROM denial_facts d JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY r.denial_reason_id, r.denial_category, r.denial_code, r.denial_description
+"""
+
+PREVENTABLE_MIX_BY_MONTH_SQL = """
+SELECT CAST(year(c.claim_submission_date) AS INTEGER) AS year, CAST(month(c.claim_submission_date) AS INTEGER) AS month,
+    count(*) FILTER (WHERE r.preventable_flag) AS preventable_denials,
+    count(*) FILTER (WHERE NOT r.preventable_flag) AS other_denials,
+    count(*) FILTER (WHERE r.preventable_flag) / count(*) AS preventable_share,
+    count(*) FILTER (WHERE NOT r.preventable_flag) / count(*) AS other_share
+FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+GROUP BY 1, 2
+"""
+
+TOP_CATEGORY_TREND_SQL = """
+WITH rec AS (
+    SELECT r.denial_category, c.claim_submission_date
+    FROM denial_facts d JOIN wc c ON d.claim_id = c.claim_id
+    JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id),
+top AS (SELECT denial_category FROM rec GROUP BY 1 ORDER BY count(*) DESC, denial_category LIMIT 4)
+SELECT denial_category, CAST(year(claim_submission_date) AS INTEGER) AS year,
+    CAST(month(claim_submission_date) AS INTEGER) AS month, count(*) AS denial_count
+FROM rec WHERE denial_category IN (SELECT denial_category FROM top)
+GROUP BY 1, 2, 3
+"""

@@ -413,3 +413,43 @@ FROM r JOIN payers p ON r.payer_id = p.payer_id WHERE rn <= 3
 APPROX_PAYMENT_LAG_COUNTS_SQL = """
 SELECT payer_id, count(*) AS payment_count FROM pay_facts GROUP BY payer_id
 """
+
+_SCORECARD_CTES = """
+{factors},
+card AS (
+    SELECT s.payer_id, p.payer_name, round(s.raw_score, 3) AS risk_score,
+        CAST(rank() OVER (ORDER BY round(s.raw_score, 3) DESC) AS INTEGER) AS risk_rank,
+        {rate} AS denial_rate_pct,
+        (SELECT {lag} FROM pay_facts l WHERE l.payer_id = s.payer_id) AS avg_days_to_payment,
+        (SELECT coalesce(sum(outstanding_amount) FILTER (WHERE is_open), 0) FROM wc c WHERE c.payer_id = s.payer_id)
+            AS outstanding_ar
+    FROM s LEFT JOIN payers p ON s.payer_id = p.payer_id
+    JOIN (SELECT payer_id, count(*) AS n, count(*) FILTER (WHERE is_denied) AS dn FROM wc GROUP BY payer_id) k
+        ON s.payer_id = k.payer_id)
+""".replace("{factors}", _RISK_FACTORS.replace("{lag}", "60.0").strip()).replace(
+    "{rate}", _pct("k.dn", "k.n")
+).replace("{lag}", _pct("sum(days_to_payment)", "count(*)", places=1, factor=1))
+
+PAYER_RISK_BANDS_SQL = """
+WITH {cards},
+alerts AS (SELECT payer_id FROM wc GROUP BY payer_id HAVING count(*) FILTER (WHERE is_denied) * 100 > 20 * count(*))
+SELECT payer_id, payer_name, risk_rank,
+    CASE WHEN risk_rank <= 2 THEN 'Escalate' WHEN risk_rank <= ceil(count(*) OVER () / 2) THEN 'Watch'
+         ELSE 'Healthy' END AS risk_band,
+    payer_id IN (SELECT payer_id FROM alerts) AS has_alert
+FROM card
+""".replace("{cards}", _SCORECARD_CTES.strip())
+
+PAYER_FOCUS_SQL = """
+WITH {cards}
+SELECT 'worst_denial_rate' AS focus, payer_id, payer_name, CAST(denial_rate_pct AS DOUBLE) AS value FROM (
+    SELECT * FROM card WHERE denial_rate_pct IS NOT NULL
+    ORDER BY denial_rate_pct DESC, risk_rank, payer_id LIMIT 1)
+UNION ALL
+SELECT 'slowest_payment', payer_id, payer_name, CAST(avg_days_to_payment AS DOUBLE) FROM (
+    SELECT * FROM card WHERE avg_days_to_payment IS NOT NULL
+    ORDER BY avg_days_to_payment DESC, risk_rank, payer_id LIMIT 1)
+UNION ALL
+SELECT 'largest_ar', payer_id, payer_name, CAST(outstanding_ar AS DOUBLE) FROM (
+    SELECT * FROM card WHERE outstanding_ar IS NOT NULL ORDER BY outstanding_ar DESC, risk_rank, payer_id LIMIT 1)
+""".replace("{cards}", _SCORECARD_CTES.strip())

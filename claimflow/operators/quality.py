@@ -502,3 +502,181 @@ def check_constraints(w: Warehouse) -> DataFrame:
                 )
             )
     return _union(rows).withColumn("passed", F.col("violations") == 0)
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+_WAREHOUSE_TABLES = (
+    ("payers", "payers"),
+    ("facilities", "facilities"),
+    ("denial_reasons", "denial_reasons"),
+    ("service_lines", "service_lines"),
+    ("providers", "directory"),
+    ("patients", "patients"),
+    ("claims", "wc"),
+    ("denials", "denial_records"),
+    ("payments", "payment_ledger"),
+    ("snapshots", "ar_snapshots"),
+)
+
+CHECK_ROW_COUNTS_SQL = (
+    "WITH cal AS (SELECT count(*) AS n FROM range(\n"
+    "    (SELECT least(DATE '{start}', coalesce(min(claim_submission_date), DATE '{start}')) FROM claims),\n"
+    "    (SELECT greatest(DATE '{as_of}', coalesce(max(claim_submission_date), DATE '{as_of}')) FROM claims)"
+    " + INTERVAL 1 DAY, INTERVAL 1 DAY))\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'row_count' AS check_name, '{name}' AS table_name, count(*) AS observed, count(*) >= 1 AS passed "
+        f"FROM {view}"
+        for name, view in _WAREHOUSE_TABLES
+    )
+    + "\nUNION ALL\nSELECT 'row_count', 'calendar', n, n >= 1 FROM cal"
+)
+
+CHECK_NULL_KEYS_SQL = """
+SELECT 'null_keys' AS check_name, 'claims' AS table_name,
+    count(*) FILTER (WHERE claim_id IS NULL) + count(*) FILTER (WHERE patient_id IS NULL)
+    + count(*) FILTER (WHERE provider_id IS NULL) + count(*) FILTER (WHERE facility_id IS NULL)
+    + count(*) FILTER (WHERE payer_id IS NULL) + count(*) FILTER (WHERE service_line_id IS NULL) AS observed
+FROM wc
+UNION ALL SELECT 'null_keys', 'denials', count(*) FILTER (WHERE denial_id IS NULL) + count(*) FILTER (WHERE claim_id IS NULL)
+    + count(*) FILTER (WHERE notice_id IS NULL) + count(*) FILTER (WHERE denial_reason_id IS NULL) FROM denial_records
+UNION ALL SELECT 'null_keys', 'payments', count(*) FILTER (WHERE payment_id IS NULL) + count(*) FILTER (WHERE remit_id IS NULL)
+    + count(*) FILTER (WHERE claim_id IS NULL) + count(*) FILTER (WHERE payer_id IS NULL) FROM payment_ledger
+UNION ALL SELECT 'null_keys', 'snapshots', count(*) FILTER (WHERE snapshot_id IS NULL) + count(*) FILTER (WHERE claim_id IS NULL)
+    FROM ar_snapshots
+UNION ALL SELECT 'null_keys', 'followup_tasks', count(*) FILTER (WHERE task_id IS NULL) + count(*) FILTER (WHERE claim_id IS NULL)
+    FROM followup_tasks
+UNION ALL SELECT 'null_keys', 'patients', count(*) FILTER (WHERE patient_id IS NULL) FROM patients
+UNION ALL SELECT 'null_keys', 'providers', count(*) FILTER (WHERE provider_id IS NULL) + count(*) FILTER (WHERE facility_id IS NULL)
+    FROM directory
+"""
+CHECK_NULL_KEYS_SQL = f"SELECT check_name, table_name, observed, observed = 0 AS passed FROM ({CHECK_NULL_KEYS_SQL})"
+
+CHECK_NEGATIVE_AMOUNTS_SQL = """
+SELECT check_name, table_name, observed, observed = 0 AS passed FROM (
+    SELECT 'negative_amounts' AS check_name, 'claims' AS table_name,
+        count(*) FILTER (WHERE billed_amount < 0) + count(*) FILTER (WHERE allowed_amount < 0)
+        + count(*) FILTER (WHERE paid_amount < 0) + count(*) FILTER (WHERE patient_responsibility < 0)
+        + count(*) FILTER (WHERE outstanding_amount < 0) AS observed FROM wc
+    UNION ALL SELECT 'negative_amounts', 'denials',
+        count(*) FILTER (WHERE denied_amount < 0) + count(*) FILTER (WHERE recovered_amount < 0) FROM denial_facts
+    UNION ALL SELECT 'negative_amounts', 'payments', count(*) FILTER (WHERE paid_amount < 0) FROM pay_facts
+    UNION ALL SELECT 'negative_amounts', 'snapshots', count(*) FILTER (WHERE outstanding_amount < 0) FROM snap_facts)
+"""
+
+_FK_PATHS = (
+    ("fk_patient_id", "claims", "wc", "patient_id", "patients", "patient_id"),
+    ("fk_provider_id", "claims", "wc", "provider_id", "directory", "provider_id"),
+    ("fk_facility_id", "claims", "wc", "facility_id", "facilities", "facility_id"),
+    ("fk_payer_id", "claims", "wc", "payer_id", "payers", "payer_id"),
+    ("fk_service_line_id", "claims", "wc", "service_line_id", "service_lines", "service_line_id"),
+    ("fk_facility_id", "providers", "directory", "facility_id", "facilities", "facility_id"),
+    ("fk_claim_id", "denials", "denial_facts", "claim_id", "wc", "claim_id"),
+    ("fk_denial_reason_id", "denials", "denial_facts", "denial_reason_id", "denial_reasons", "denial_reason_id"),
+    ("fk_claim_id", "payments", "pay_facts", "claim_id", "wc", "claim_id"),
+    ("fk_payer_id", "payments", "pay_facts", "payer_id", "payers", "payer_id"),
+    ("fk_claim_id", "snapshots", "snap_facts", "claim_id", "wc", "claim_id"),
+    ("fk_claim_id", "followup_tasks", "followup_tasks", "claim_id", "wc", "claim_id"),
+)
+
+CHECK_FOREIGN_KEYS_SQL = "SELECT check_name, table_name, observed, observed = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{check}' AS check_name, '{table}' AS table_name, count(*) AS observed FROM {child} c "
+    f"WHERE c.{key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pkey} = c.{key})"
+    for check, table, child, key, parent, pkey in _FK_PATHS
+) + ")"
+
+CHECK_DENIAL_CONSISTENCY_SQL = """
+SELECT check_name, 'denials' AS table_name, observed, observed = 0 AS passed FROM (
+    SELECT 'denial_on_non_denied' AS check_name, count(*) AS observed FROM denial_facts d
+        WHERE EXISTS (SELECT 1 FROM wc c WHERE c.claim_id = d.claim_id AND NOT c.is_denied)
+    UNION ALL SELECT 'denied_without_denial', count(*) FROM wc c
+        WHERE c.is_denied AND NOT EXISTS (SELECT 1 FROM denial_facts d WHERE d.claim_id = c.claim_id)
+    UNION ALL SELECT 'appealed_without_denial', count(*) FROM wc c
+        WHERE c.claim_status = 'Appealed' AND NOT EXISTS (SELECT 1 FROM denial_facts d WHERE d.claim_id = c.claim_id))
+"""
+
+CHECK_POSITIVE_PAYMENTS_SQL = """
+SELECT 'positive_payments' AS check_name, 'payments' AS table_name,
+    count(*) FILTER (WHERE paid_amount IS NULL OR paid_amount <= 0) AS observed,
+    count(*) FILTER (WHERE paid_amount IS NULL OR paid_amount <= 0) = 0 AS passed
+FROM pay_facts
+"""
+
+CHECK_PAYMENT_RECONCILIATION_SQL = """
+WITH d AS (
+    SELECT abs(c.paid_amount - coalesce(l.s, 0)) AS diff
+    FROM wc c LEFT JOIN (SELECT claim_id, sum(paid_amount) AS s FROM pay_facts GROUP BY claim_id) l
+        ON c.claim_id = l.claim_id)
+SELECT 'payment_reconciliation' AS check_name, 'payments' AS table_name,
+    count(*) FILTER (WHERE diff >= 0.02) AS observed, count(*) FILTER (WHERE diff >= 0.02) = 0 AS passed,
+    coalesce(max(diff), 0) AS max_abs_diff
+FROM d
+"""
+
+CHECK_UNPAID_WITH_PAYMENTS_SQL = """
+SELECT 'unpaid_with_payments' AS check_name, 'claims' AS table_name, count(*) AS observed, count(*) = 0 AS passed
+FROM wc c WHERE c.paid_amount <= 0 AND EXISTS (SELECT 1 FROM pay_facts l WHERE l.claim_id = c.claim_id)
+"""
+
+CHECK_AGING_MATH_SQL = """
+SELECT 'aging_math' AS check_name, 'snapshots' AS table_name, count(*) AS observed, count(*) = 0 AS passed
+FROM snap_facts s LEFT JOIN wc c ON s.claim_id = c.claim_id
+WHERE s.aging_bucket IS DISTINCT FROM (
+    CASE WHEN date_diff('day', c.claim_submission_date, s.snapshot_date) <= 30 THEN '0-30'
+         WHEN date_diff('day', c.claim_submission_date, s.snapshot_date) <= 60 THEN '31-60'
+         WHEN date_diff('day', c.claim_submission_date, s.snapshot_date) <= 90 THEN '61-90'
+         WHEN date_diff('day', c.claim_submission_date, s.snapshot_date) IS NOT NULL THEN '90+' END)
+"""
+
+CHECK_BUCKET_VOCABULARY_SQL = """
+WITH v AS (SELECT DISTINCT aging_bucket FROM snap_facts)
+SELECT check_name, 'snapshots' AS table_name, observed, observed = 0 AS passed FROM (
+    SELECT 'bucket_values_valid' AS check_name,
+        (SELECT count(*) FROM v WHERE aging_bucket IS NULL OR aging_bucket NOT IN ('0-30', '31-60', '61-90', '90+'))
+            AS observed
+    UNION ALL SELECT 'bucket_values_complete',
+        4 - (SELECT count(*) FROM v WHERE aging_bucket IN ('0-30', '31-60', '61-90', '90+')))
+"""
+
+CHECK_DATE_ORDER_SQL = """
+SELECT 'date_order' AS check_name, 'claims' AS table_name,
+    count(*) FILTER (WHERE claim_submission_date < date_of_service) AS observed,
+    count(*) FILTER (WHERE claim_submission_date < date_of_service) = 0 AS passed
+FROM wc
+"""
+
+CHECK_NO_FUTURE_ACTIVITY_SQL = """
+SELECT check_name, table_name, observed, observed = 0 AS passed FROM (
+    SELECT 'no_future_activity' AS check_name, 'claims' AS table_name,
+        count(*) FILTER (WHERE claim_submission_date > DATE '{as_of}') AS observed FROM current_claims
+    UNION ALL SELECT 'no_future_activity', 'remittances', count(DISTINCT remit_id) FROM remittances
+        WHERE payment_date > DATE '{as_of}')
+"""
+
+CHECK_STATUS_VOCABULARY_SQL = """
+WITH v AS (
+    SELECT DISTINCT claim_status FROM wc WHERE claim_status IS NOT NULL
+        AND claim_status NOT IN ('Submitted', 'Paid', 'Denied', 'Partially Paid', 'Under Review', 'Appealed', 'Closed'))
+SELECT 'status_vocabulary' AS check_name, 'claims' AS table_name, count(*) AS observed, count(*) = 0 AS passed,
+    coalesce(list(claim_status ORDER BY encode(claim_status)), []) AS invalid_values
+FROM v
+"""
+
+VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT check_name, table_name, observed, passed FROM ({q})"
+    for q in (
+        CHECK_ROW_COUNTS_SQL.replace("WITH cal AS", "SELECT * FROM (WITH cal AS", 1) + ")",
+        CHECK_NULL_KEYS_SQL,
+        CHECK_NEGATIVE_AMOUNTS_SQL,
+        CHECK_FOREIGN_KEYS_SQL,
+        CHECK_STATUS_VOCABULARY_SQL.replace("WITH v AS", "SELECT * FROM (WITH v AS", 1) + ")",
+        CHECK_DENIAL_CONSISTENCY_SQL,
+        CHECK_POSITIVE_PAYMENTS_SQL,
+        CHECK_PAYMENT_RECONCILIATION_SQL.replace("WITH d AS", "SELECT * FROM (WITH d AS", 1) + ")",
+        CHECK_UNPAID_WITH_PAYMENTS_SQL,
+        CHECK_AGING_MATH_SQL,
+        CHECK_BUCKET_VOCABULARY_SQL.replace("WITH v AS", "SELECT * FROM (WITH v AS", 1) + ")",
+        CHECK_DATE_ORDER_SQL,
+        CHECK_NO_FUTURE_ACTIVITY_SQL,
+    )
+)

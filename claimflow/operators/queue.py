@@ -327,3 +327,56 @@ def claim_timelines(w: Warehouse, claim_ids=None) -> DataFrame:
     return events.select(
         "claim_id", seq.cast("int").alias("seq"), "event_date", "kind", "title", "description"
     )
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+_QUEUE_CTES = (
+    S.SCORED_CTE_SQL.strip()
+    + ",\n"
+    + S.CLAIMS_VIEW_CTE_SQL.strip()
+    + """,
+qr AS (
+    SELECT cv.*, s.score AS priority_score, s.tier AS priority_tier, d.label AS top_driver
+    FROM cv JOIN scored s ON cv.claim_id = s.claim_id
+    LEFT JOIN drv d ON cv.claim_id = d.claim_id AND d.position = 1)"""
+)
+
+CLAIMS_QUEUE_SQL = """
+WITH {ctes}
+SELECT claim_id, payer_name, facility_name, provider_name, service_line_name, claim_status, date_of_service,
+    claim_submission_date, claim_age_days, aging_bucket, billed_amount, paid_amount, outstanding_amount, is_open,
+    denial_category, appeal_status, action_needed, task_priority, CAST(priority_score AS INTEGER) AS priority_score,
+    priority_tier, top_driver, (SELECT count(*) FROM qr) AS total_matching
+FROM qr ORDER BY priority_score DESC, outstanding_amount DESC NULLS LAST, claim_id LIMIT 50
+""".replace("{ctes}", _QUEUE_CTES)
+
+QUEUE_COUNTS_SQL = """
+WITH {ctes}
+SELECT count(*) AS in_view, count(*) FILTER (WHERE priority_tier IN ('Critical', 'High')) AS critical_high,
+    count(*) FILTER (WHERE claim_status = 'Denied') AS denied,
+    count(*) FILTER (WHERE aging_bucket = '90+' AND is_open) AS open_90_plus
+FROM qr
+""".replace("{ctes}", _QUEUE_CTES)
+
+QUEUE_FACETS_SQL = """
+WITH {ctes},
+present AS (
+    SELECT 'payer_name' AS facet, payer_name AS value FROM cv UNION SELECT 'claim_status', claim_status FROM cv
+    UNION SELECT 'denial_category', denial_category FROM cv UNION SELECT 'facility_name', facility_name FROM cv),
+fixed(facet, position, value) AS (VALUES
+    ('aging_bucket', 1, '0-30'), ('aging_bucket', 2, '31-60'), ('aging_bucket', 3, '61-90'), ('aging_bucket', 4, '90+'),
+    ('task_priority', 1, 'Urgent'), ('task_priority', 2, 'High'), ('task_priority', 3, 'Medium'),
+    ('task_priority', 4, 'Low'), ('priority_tier', 1, 'Critical'), ('priority_tier', 2, 'High'),
+    ('priority_tier', 3, 'Medium'), ('priority_tier', 4, 'Low'), ('priority_tier', 5, 'Monitor'))
+SELECT facet, CAST(row_number() OVER (PARTITION BY facet ORDER BY encode(value)) AS INTEGER) AS position, value
+FROM present WHERE value IS NOT NULL
+UNION ALL SELECT facet, position, value FROM fixed
+""".replace("{ctes}", _QUEUE_CTES)
+
+SCORED_CLAIMS_TABLE_SQL = """
+WITH {ctes}, {summary}
+SELECT qr.claim_id, payer_name, facility_name, claim_status, claim_age_days, aging_bucket, outstanding_amount,
+    is_open, denial_category, action_needed, CAST(priority_score AS INTEGER) AS priority_score, qr.priority_tier,
+    top_driver, summ.summary
+FROM qr JOIN summ ON qr.claim_id = summ.claim_id
+""".replace("{ctes}", _QUEUE_CTES).replace("{summary}", S.SUMMARY_CTES_SQL.strip())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimflow import policy
 from claimflow.functions import columns as C
 from claimflow.operators import scoring as S
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 MAX_RECOVERY_CLAIMS = 1000
@@ -246,3 +247,78 @@ def recovery_scenarios(
         ).alias("g")
     )
     return grid.select("g.*")
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+_SCORED = S.SCORED_CTE_SQL.strip()
+
+TIER_BREAKDOWN_SQL = """
+WITH {scored},
+spine(priority_tier, tier_order) AS (VALUES ('Critical', 1), ('High', 2), ('Medium', 3), ('Low', 4), ('Monitor', 5)),
+g AS (SELECT tier, count(*) AS n, sum(outstanding_amount) AS amt FROM scored WHERE is_open GROUP BY tier)
+SELECT s.priority_tier, s.tier_order, coalesce(g.n, 0) AS claim_count, coalesce(g.amt, 0) AS outstanding_amount
+FROM spine s LEFT JOIN g ON s.priority_tier = g.tier
+""".replace("{scored}", _SCORED)
+
+DRIVER_BREAKDOWN_SQL = """
+WITH {scored},
+per AS (SELECT category, label, count(*) AS n FROM drv WHERE is_open GROUP BY category, label),
+cat AS (
+    SELECT category, sum(n) AS claims,
+        arg_min(label, (-n, encode(label))) AS label
+    FROM per GROUP BY category)
+SELECT category, label, CAST(claims AS BIGINT) AS claims FROM cat ORDER BY claims DESC, category LIMIT 6
+""".replace("{scored}", _SCORED)
+
+_SELECTION = """
+sel AS (
+    SELECT *, row_number() OVER (ORDER BY score DESC, outstanding_amount DESC NULLS LAST, claim_id) AS rk
+    FROM scored WHERE is_open
+    QUALIFY rk <= {n}),
+base AS (
+    SELECT *, greatest(coalesce(outstanding_amount, 0),
+                       greatest(coalesce(d_amount, 0) - coalesce(d_recovered, 0), 0)) AS b FROM sel)
+"""
+
+RECOVERY_ESTIMATE_SQL = """
+WITH {scored}, {sel},
+agg AS (
+    SELECT count(*) AS n, coalesce(sum(billed_amount), 0) AS billed,
+        coalesce(sum(coalesce(outstanding_amount, 0)), 0) AS outstanding,
+        coalesce(sum(coalesce(d_amount, 0)), 0) AS denied, coalesce(sum(b), 0) AS base,
+        sum(score) AS score_sum
+    FROM base)
+SELECT 50 AS claim_count, 0.4 AS recovery_rate, n AS selected_claim_count, billed AS total_billed_amount,
+    outstanding AS total_outstanding_amount, denied AS total_denied_amount, base AS potential_recovery_base,
+    CAST(round(base * 0.4, 2) AS DECIMAL(22,2)) AS estimated_recoverable_revenue,
+    coalesce({avg}, 0.0) AS average_priority_score,
+    'If the team works the top ' || n || ' priority claims at a 40% recovery assumption, the estimated '
+        || 'recoverable revenue is $' || format('{{:,.0f}}', round_even(CAST(round(base * 0.4, 2) AS DECIMAL(22,2)), 0))
+        || ' from a $' || format('{{:,.0f}}', round_even(base, 0)) || ' at-risk base.' AS interpretation
+FROM agg
+""".replace("{scored}", _SCORED).replace("{sel}", _SELECTION.strip().replace("{n}", "50")).replace(
+    "{avg}", _pct("score_sum", "n", places=1, factor=1)
+).replace("{{", "{").replace("}}", "}")
+
+RECOVERY_PREVIEW_SQL = """
+WITH {scored}, {sel},
+top_label AS (SELECT claim_id, label FROM drv WHERE position = 1)
+SELECT CAST(b.rk AS INTEGER) AS rank, b.claim_id, p.payer_name, f.facility_name, b.claim_status,
+    b.outstanding_amount, CAST(coalesce(b.d_amount, 0) AS DECIMAL(12,2)) AS denied_amount,
+    CAST(b.score AS INTEGER) AS priority_score, b.tier AS priority_tier, t.label AS top_driver
+FROM base b LEFT JOIN payers p ON b.payer_id = p.payer_id LEFT JOIN facilities f ON b.facility_id = f.facility_id
+LEFT JOIN top_label t ON b.claim_id = t.claim_id
+WHERE b.rk <= 15
+""".replace("{scored}", _SCORED).replace("{sel}", _SELECTION.strip().replace("{n}", "50"))
+
+RECOVERY_SCENARIOS_SQL = """
+WITH {scored}, {sel},
+grid(claim_count, recovery_rate) AS (
+    VALUES (25, 0.3), (25, 0.4), (25, 0.5), (50, 0.3), (50, 0.4), (50, 0.5), (100, 0.3), (100, 0.4), (100, 0.5))
+SELECT g.claim_count, g.recovery_rate,
+    (SELECT count(*) FROM base WHERE rk <= g.claim_count) AS selected_claim_count,
+    (SELECT coalesce(sum(b), 0) FROM base WHERE rk <= g.claim_count) AS potential_recovery_base,
+    CAST(round((SELECT coalesce(sum(b), 0) FROM base WHERE rk <= g.claim_count) * CAST(g.recovery_rate AS DECIMAL(12,10)), 2)
+         AS DECIMAL(22,2)) AS estimated_recoverable_revenue
+FROM grid g
+""".replace("{scored}", _SCORED).replace("{sel}", _SELECTION.strip().replace("{n}", "100"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimflow import policy
 from claimflow.functions import columns as C
 from claimflow.functions.keys import assign_business_keys
+from claimflow.operators.derive import sql_pct as _pct
 from claimflow.operators import denials as D
 from claimflow.plans.warehouse import Warehouse
 
@@ -321,5 +322,110 @@ def team_performance(w: Warehouse) -> DataFrame:
     )
 
 
-def denied_records_by_payer(w: Warehouse) -> DataFrame:
-    return D.records_with_claims(w, "payer_id")
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+RULE_HIGH_VALUE_DENIAL_SQL = """
+SELECT c.claim_id, 'Review high-value denied claim' AS task_type, 'High' AS priority,
+    'Denials Team' AS assigned_team,
+    'Rule 1 — denied amount $' || format('{:,.2f}', d.denied_amount) || ' exceeds $5,000 threshold' AS reason
+FROM wc c JOIN denial_facts d ON c.claim_id = d.claim_id
+WHERE c.is_open AND d.denied_amount > 5000
+"""
+
+RULE_AGING_AR_SQL = """
+SELECT claim_id, 'Follow up on aging A/R claim' AS task_type,
+    CASE WHEN claim_age_days > 90 THEN 'High' ELSE 'Medium' END AS priority, 'AR Follow-up Team' AS assigned_team,
+    'Rule 2 — $' || format('{:,.2f}', outstanding_amount) || ' outstanding at ' || claim_age_days || ' days'
+        AS reason
+FROM wc WHERE is_open AND outstanding_amount > 1000 AND claim_age_days > 60
+"""
+
+RULE_MISSING_DOCUMENTATION_SQL = """
+SELECT c.claim_id, 'Request missing documentation' AS task_type, 'Medium' AS priority,
+    'Documentation Team' AS assigned_team, 'Rule 3 — denial category is Missing documentation' AS reason
+FROM wc c JOIN denial_facts d ON c.claim_id = d.claim_id
+JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+WHERE c.is_open AND r.denial_category = 'Missing documentation'
+"""
+
+RULE_APPEAL_DEADLINE_SQL = """
+SELECT c.claim_id, 'Appeal deadline approaching' AS task_type, 'Urgent' AS priority,
+    'Appeals Team' AS assigned_team,
+    'Rule 5 — denied ' || date_diff('day', d.denial_date, DATE '{as_of}') || ' days ago with no appeal filed'
+        AS reason
+FROM wc c JOIN denial_facts d ON c.claim_id = d.claim_id
+WHERE c.is_open AND d.appeal_status = 'Not Appealed' AND date_diff('day', d.denial_date, DATE '{as_of}') > 20
+"""
+
+PAYER_ALERT_GENERATION_SQL = f"""
+WITH g AS (
+    SELECT payer_id, count(*) AS total_claims, count(*) FILTER (WHERE is_denied) AS denied_claims,
+        coalesce(sum(outstanding_amount) FILTER (WHERE is_denied), 0) AS denied_outstanding_amount
+    FROM wc GROUP BY payer_id HAVING count(*) FILTER (WHERE is_denied) * 100 > 20 * count(*))
+SELECT 'ALT-' || printf('%04d', row_number() OVER (ORDER BY g.denied_claims / g.total_claims DESC, g.payer_id))
+        AS alert_id,
+    DATE '{{as_of}}' AS alert_date, 'Payer denial rate above threshold' AS alert_type, g.payer_id, p.payer_name,
+    p.payer_type, g.total_claims, g.denied_claims, {_pct("g.denied_claims", "g.total_claims")} AS denial_rate_pct,
+    20.0 AS threshold_pct, g.denied_outstanding_amount,
+    'Escalate to payer relations; schedule joint operating review' AS recommended_action
+FROM g LEFT JOIN payers p ON g.payer_id = p.payer_id
+"""
+
+FOLLOWUP_TASK_GENERATION_SQL = """
+WITH cand AS (
+    {r1} UNION ALL {r2} UNION ALL {r3} UNION ALL {r5}),
+fresh AS (
+    SELECT c.* FROM cand c ANTI JOIN followup_tasks t ON c.claim_id = t.claim_id AND c.task_type = t.task_type),
+last AS (SELECT coalesce(max(CAST(regexp_extract(task_id, '(\\d+)$', 1) AS BIGINT)), 0) AS n FROM followup_tasks),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY CASE priority WHEN 'Urgent' THEN 0 WHEN 'High' THEN 1
+                                      WHEN 'Medium' THEN 2 WHEN 'Low' THEN 3 ELSE 4 END, claim_id, task_type) AS rn
+    FROM fresh)
+SELECT task_id, claim_id, task_type, priority, assigned_team, created_date, due_date, status, closed_date, reason
+FROM followup_tasks
+UNION ALL
+SELECT 'TSK-' || printf('%06d', rn + (SELECT n FROM last)) AS task_id, claim_id, task_type, priority, assigned_team,
+    DATE '{as_of}' AS created_date,
+    CAST(DATE '{as_of}' + CAST(CASE priority WHEN 'Urgent' THEN 2 WHEN 'High' THEN 5 WHEN 'Medium' THEN 10
+                                         ELSE 15 END AS INTEGER) AS DATE) AS due_date,
+    'Open' AS status, CAST(NULL AS DATE) AS closed_date, reason
+FROM numbered
+""".replace("{r1}", RULE_HIGH_VALUE_DENIAL_SQL.strip()).replace("{r2}", RULE_AGING_AR_SQL.strip()).replace(
+    "{r3}", RULE_MISSING_DOCUMENTATION_SQL.strip()
+).replace("{r5}", RULE_APPEAL_DEADLINE_SQL.strip())
+
+TASK_WORKLIST_SQL = """
+WITH m AS (
+    SELECT t.task_id, t.claim_id, t.task_type, t.priority, t.assigned_team, t.due_date, t.status, p.payer_name,
+        c.outstanding_amount, (t.status IN ('Open', 'In Progress') AND t.due_date < DATE '{as_of}') AS is_overdue
+    FROM followup_tasks t LEFT JOIN wc c ON t.claim_id = c.claim_id LEFT JOIN payers p ON c.payer_id = p.payer_id)
+SELECT *, (SELECT count(*) FROM m) AS total_matching FROM m
+ORDER BY CASE priority WHEN 'Urgent' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 3 ELSE 4 END,
+    due_date NULLS LAST, task_id
+LIMIT 100
+"""
+
+TASK_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE status = 'Open') AS open_tasks,
+    count(*) FILTER (WHERE status = 'In Progress') AS in_progress_tasks,
+    count(*) FILTER (WHERE status = 'Completed') AS completed_tasks,
+    count(*) FILTER (WHERE status IN ('Open', 'In Progress') AND due_date < DATE '{{as_of}}') AS overdue_tasks,
+    coalesce({_pct("sum(date_diff('day', created_date, closed_date)) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)",
+          "count(*) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)", places=1, factor=1)}, 0.0)
+        AS avg_days_to_close
+FROM followup_tasks
+"""
+
+TASK_STATUS_MATRIX_SQL = "SELECT priority, status, count(*) AS task_count FROM followup_tasks GROUP BY priority, status"
+
+TEAM_PERFORMANCE_SQL = f"""
+SELECT assigned_team, count(*) FILTER (WHERE status = 'Open') AS open_tasks,
+    count(*) FILTER (WHERE status = 'In Progress') AS in_progress_tasks,
+    count(*) FILTER (WHERE status = 'Completed') AS completed_tasks,
+    count(*) FILTER (WHERE status = 'Cancelled') AS cancelled_tasks,
+    count(*) FILTER (WHERE status IN ('Open', 'In Progress') AND due_date < DATE '{{as_of}}') AS overdue_tasks,
+    {_pct("sum(date_diff('day', created_date, closed_date)) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)",
+          "count(*) FILTER (WHERE status = 'Completed' AND closed_date IS NOT NULL)", places=1, factor=1)}
+        AS avg_days_to_close
+FROM followup_tasks GROUP BY assigned_team
+"""

@@ -337,3 +337,149 @@ def claims_view(w: Warehouse) -> DataFrame:
         )
 
     return w.memo("claims_view", build)
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+SCORED_CTE_SQL = """
+si AS (
+    SELECT c.*, d.denied_amount AS d_amount, d.recovered_amount AS d_recovered, d.appeal_status AS d_status,
+        d.denial_date AS d_date, r.denial_category AS d_category, pr.n AS payer_n, pr.dn AS payer_dn
+    FROM wc c LEFT JOIN denial_facts d ON c.claim_id = d.claim_id
+    LEFT JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+    LEFT JOIN (SELECT payer_id, count(*) AS n, count(*) FILTER (WHERE is_denied) AS dn FROM wc GROUP BY payer_id) pr
+        ON c.payer_id = pr.payer_id),
+pts AS (
+    SELECT *,
+        CASE WHEN is_denied AND coalesce(d_amount, 0) > 5000 THEN 30
+             WHEN is_denied AND coalesce(d_amount, 0) >= 2500 THEN 20 ELSE 0 END AS p1,
+        CASE WHEN outstanding_amount > 1000 AND claim_age_days > 90 THEN 25
+             WHEN outstanding_amount > 1000 AND claim_age_days > 60 THEN 18
+             WHEN outstanding_amount > 1000 AND claim_age_days > 30 THEN 10 ELSE 0 END AS p2,
+        CASE WHEN payer_dn * 100 > 20 * payer_n THEN 15 WHEN payer_dn * 100 >= 15 * payer_n THEN 10 ELSE 0 END AS p3,
+        CASE WHEN is_denied AND d_status = 'Not Appealed' AND d_date IS NOT NULL
+                  AND date_diff('day', d_date, DATE '{as_of}') > 20 THEN 20
+             WHEN is_denied AND d_status = 'Not Appealed' AND d_date IS NOT NULL
+                  AND date_diff('day', d_date, DATE '{as_of}') >= 10 THEN 15 ELSE 0 END AS p4,
+        CASE WHEN NOT is_denied THEN 0
+             WHEN d_category = 'Timely filing' THEN 15 WHEN d_category = 'Medical necessity' THEN 12
+             WHEN d_category = 'Prior authorization required' THEN 10
+             WHEN d_category IN ('Missing documentation', 'Eligibility issue') THEN 8
+             WHEN d_category = 'Coding issue' THEN 6 ELSE 0 END AS p5,
+        CASE WHEN outstanding_amount > 10000 THEN 15 WHEN outstanding_amount >= 5000 THEN 10
+             WHEN outstanding_amount >= 1000 THEN 5 ELSE 0 END AS p6
+    FROM si),
+scored AS (
+    SELECT *, p1 + p2 + p3 + p4 + p5 + p6 AS raw_points, least(p1 + p2 + p3 + p4 + p5 + p6, 100) AS score,
+        CASE WHEN least(p1 + p2 + p3 + p4 + p5 + p6, 100) >= 80 THEN 'Critical'
+             WHEN least(p1 + p2 + p3 + p4 + p5 + p6, 100) >= 60 THEN 'High'
+             WHEN least(p1 + p2 + p3 + p4 + p5 + p6, 100) >= 40 THEN 'Medium'
+             WHEN least(p1 + p2 + p3 + p4 + p5 + p6, 100) >= 1 THEN 'Low' ELSE 'Monitor' END AS tier
+    FROM pts),
+drv AS (
+    SELECT claim_id, is_open, category, points, label, k,
+        row_number() OVER (PARTITION BY claim_id ORDER BY points DESC, k) AS position
+    FROM (
+        SELECT claim_id, is_open, 1 AS k, 'high_value_denial' AS category, p1 AS points,
+            CASE WHEN p1 = 30 THEN 'High-value denial above $5,000' ELSE 'Denial between $2,500 and $5,000' END
+                AS label FROM scored
+        UNION ALL SELECT claim_id, is_open, 2, 'aging', p2,
+            CASE WHEN p2 = 25 THEN 'Aged over 90 days with an open balance'
+                 WHEN p2 = 18 THEN 'Aged 61-90 days with an open balance'
+                 ELSE 'Aged 31-60 days with an open balance' END FROM scored
+        UNION ALL SELECT claim_id, is_open, 3, 'payer_risk', p3,
+            CASE WHEN p3 = 15 THEN 'Payer denial rate above 20%' ELSE 'Payer denial rate 15%-20%' END FROM scored
+        UNION ALL SELECT claim_id, is_open, 4, 'appeal_urgency', p4,
+            CASE WHEN p4 = 20 THEN 'Appeal window at risk — denied 20+ days, no appeal filed'
+                 ELSE 'Appeal deadline approaching — no appeal filed yet' END FROM scored
+        UNION ALL SELECT claim_id, is_open, 5, 'denial_category', p5, d_category || ' denial' FROM scored
+        UNION ALL SELECT claim_id, is_open, 6, 'exposure', p6,
+            CASE WHEN p6 = 15 THEN 'Open exposure above $10,000' WHEN p6 = 10 THEN 'Open exposure $5,000-$10,000'
+                 ELSE 'Open exposure $1,000-$5,000' END FROM scored) x
+    WHERE points > 0)
+"""
+
+PRIORITY_SCORES_SQL = """
+WITH {scored}
+SELECT s.claim_id, CAST(raw_points AS INTEGER) AS raw_points, CAST(score AS INTEGER) AS priority_score,
+    tier AS priority_tier, d.category AS top_driver_category
+FROM scored s LEFT JOIN drv d ON s.claim_id = d.claim_id AND d.position = 1
+""".replace("{scored}", SCORED_CTE_SQL.strip())
+
+PRIORITY_DRIVERS_SQL = """
+WITH {scored}
+SELECT claim_id, CAST(position AS INTEGER) AS position, category, CAST(points AS INTEGER) AS points, label FROM drv
+""".replace("{scored}", SCORED_CTE_SQL.strip())
+
+SUMMARY_CTES_SQL = """
+ph AS (
+    SELECT claim_id, list(CASE category
+            WHEN 'high_value_denial' THEN 'a high denied dollar amount'
+            WHEN 'aging' THEN 'aging accounts receivable'
+            WHEN 'payer_risk' THEN 'an elevated payer denial rate'
+            WHEN 'appeal_urgency' THEN 'appeal-deadline urgency'
+            WHEN 'denial_category' THEN 'a recoverable denial reason'
+            ELSE 'significant open financial exposure' END ORDER BY position) AS p
+    FROM drv WHERE position <= 4 GROUP BY claim_id),
+summ AS (
+    SELECT s.claim_id, s.tier AS priority_tier,
+        CASE WHEN ph.p IS NULL THEN 'No active risk factors — this claim is resolved or within normal timelines.'
+             ELSE 'This claim is ' || s.tier || ' priority because it combines ' ||
+                  CASE len(ph.p) WHEN 1 THEN ph.p[1]
+                                 WHEN 2 THEN ph.p[1] || ' and ' || ph.p[2]
+                                 ELSE array_to_string(ph.p[1:len(ph.p) - 1], ', ') || ', and ' || ph.p[len(ph.p)] END
+                  || '.' END AS summary
+    FROM scored s LEFT JOIN ph ON s.claim_id = ph.claim_id)
+"""
+
+PRIORITY_SUMMARIES_SQL = "WITH " + SCORED_CTE_SQL.strip() + ",\n" + SUMMARY_CTES_SQL.strip() + "\nSELECT * FROM summ"
+
+NEXT_BEST_ACTION_SQL = """
+WITH a AS (
+    SELECT c.claim_id,
+        CASE WHEN d.appeal_status = 'Not Appealed' THEN 'not_appealed'
+             WHEN d.appeal_status = 'Appeal Submitted' THEN 'appeal_pending'
+             WHEN c.claim_status = 'Partially Paid' THEN 'partially_paid'
+             WHEN c.is_open AND c.claim_age_days > 90 THEN 'escalate'
+             WHEN c.is_open AND c.claim_age_days > 60 THEN 'check_status'
+             WHEN c.is_open THEN 'monitor' ELSE 'resolved' END AS action_code
+    FROM wc c LEFT JOIN denial_facts d ON c.claim_id = d.claim_id)
+SELECT claim_id, action_code,
+    CASE action_code
+        WHEN 'not_appealed' THEN 'File an appeal immediately — no appeal is on record and payer appeal windows are typically 30–90 days from the denial date.'
+        WHEN 'appeal_pending' THEN 'Appeal is pending — follow up with the payer on appeal status.'
+        WHEN 'partially_paid' THEN 'Reconcile the partial payment against the allowed amount and bill the remaining balance or post the adjustment.'
+        WHEN 'escalate' THEN 'Escalate with the payer — claim has aged past 90 days. Verify claim status telephonically or via the payer portal.'
+        WHEN 'check_status' THEN 'Contact the payer for adjudication status before the claim ages further.'
+        WHEN 'monitor' THEN 'Monitor — claim is within normal adjudication timelines.'
+        ELSE 'No action needed — claim is resolved.' END AS advice
+FROM a
+"""
+
+TOP_OPEN_TASK_SQL = """
+SELECT claim_id, task_id, task_type AS action_needed, priority AS task_priority FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY
+        CASE priority WHEN 'Urgent' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 3 ELSE 4 END,
+        task_id) AS rn
+    FROM followup_tasks WHERE status IN ('Open', 'In Progress')) WHERE rn = 1
+"""
+
+CLAIMS_VIEW_CTE_SQL = """
+tot AS ({top}),
+cv AS (
+    SELECT c.claim_id, p.payer_name, f.facility_name, pr.provider_name, sl.service_line_name, c.claim_status,
+        c.date_of_service, c.claim_submission_date, c.claim_age_days,
+        CASE WHEN c.claim_age_days <= 30 THEN '0-30' WHEN c.claim_age_days <= 60 THEN '31-60'
+             WHEN c.claim_age_days <= 90 THEN '61-90' WHEN c.claim_age_days IS NOT NULL THEN '90+' END
+            AS aging_bucket,
+        c.billed_amount, c.allowed_amount, c.paid_amount, c.outstanding_amount, c.is_open, c.is_denied,
+        d.denial_id, r.denial_code, r.denial_category, d.denial_date, d.denied_amount, d.appeal_status,
+        d.recovered_amount, t.action_needed, t.task_priority
+    FROM wc c JOIN payers p ON c.payer_id = p.payer_id JOIN facilities f ON c.facility_id = f.facility_id
+    JOIN directory pr ON c.provider_id = pr.provider_id JOIN service_lines sl ON c.service_line_id = sl.service_line_id
+    LEFT JOIN denial_records d ON c.claim_id = d.claim_id
+    LEFT JOIN denial_reasons r ON d.denial_reason_id = r.denial_reason_id
+    LEFT JOIN tot t ON c.claim_id = t.claim_id)
+""".replace("{top}", TOP_OPEN_TASK_SQL.strip())
+
+CLAIMS_VIEW_SQL = "WITH " + CLAIMS_VIEW_CTE_SQL.strip() + "\nSELECT * FROM cv"

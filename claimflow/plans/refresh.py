@@ -197,3 +197,20 @@ def sample_extract(w: Warehouse, n: int = 50) -> DataFrame:
 
 def queue_page(w: Warehouse, **kwargs) -> DataFrame:
     return Q.claims_queue(w, **kwargs)
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+INCREMENTAL_CLAIM_MERGE_SQL = "SELECT * FROM current_claims"
+NIGHTLY_REFRESH_SQL = "SELECT * FROM wc"
+PROVIDER_DIRECTORY_UPSERT_SQL = "SELECT * FROM directory"
+
+SAMPLE_EXTRACT_SQL = """
+SELECT table_name, CAST(row_rank AS INTEGER) AS row_rank, key_value FROM (
+    SELECT 'claims' AS table_name, row_number() OVER (ORDER BY encode(claim_id)) AS row_rank, claim_id AS key_value
+        FROM wc
+    UNION ALL SELECT 'denials', row_number() OVER (ORDER BY encode(denial_id)), denial_id FROM denial_records
+    UNION ALL SELECT 'payments', row_number() OVER (ORDER BY encode(payment_id)), payment_id FROM payment_ledger
+    UNION ALL SELECT 'snapshots', row_number() OVER (ORDER BY encode(snapshot_id)), snapshot_id FROM ar_snapshots)
+WHERE row_rank <= 50
+"""

@@ -216,3 +216,18 @@ def table_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
             )
         )
     return reduce(DataFrame.unionByName, rows)
+
+
+# Reference SQL (DuckDB) over the raw feeds, registered as views by name.
+
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES
+)
+
+LOAD_RAW_FEEDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in REQUIRED_COLUMNS[name])}) AS rows_rejected, "
+    f"count(*) - count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in REQUIRED_COLUMNS[name])}) "
+    f"AS rows_accepted FROM {name}"
+    for name in RAW_TABLES
+)

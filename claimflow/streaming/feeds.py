@@ -158,3 +158,24 @@ def daily_cash_table(spark: SparkSession, sink_path: str) -> DataFrame:
         F.coalesce("reversals", zero).cast("decimal(22,2)").alias("reversals"),
         F.coalesce("net_amount", zero).cast("decimal(22,2)").alias("net_amount"),
     ).dropDuplicates(["payment_date", "payment_method"])
+
+
+# Reference SQL (DuckDB) for the final state of each stream over the whole feed.
+
+CLAIM_FEED_STREAM_UPSERT_SQL = "SELECT * FROM current_claims"
+
+REMITTANCE_STREAM_POSTING_SQL = """
+SELECT r.remit_id, r.claim_id, r.payment_date, r.paid_amount, r.payment_method, r.received_at,
+    CASE WHEN r.paid_amount > 0 THEN 'payment' WHEN r.paid_amount < 0 THEN 'reversal'
+         WHEN r.paid_amount = 0 THEN 'zero' END AS posting_status,
+    r.claim_id IN (SELECT claim_id FROM claims) AS known_claim
+FROM (SELECT DISTINCT * FROM remittances) r
+"""
+
+DAILY_CASH_POSTING_SQL = """
+SELECT payment_date, payment_method, count(*) AS remit_count,
+    coalesce(sum(paid_amount) FILTER (WHERE paid_amount > 0), 0) AS gross_payments,
+    coalesce(sum(paid_amount) FILTER (WHERE paid_amount < 0), 0) AS reversals,
+    coalesce(sum(paid_amount), 0) AS net_amount
+FROM (SELECT DISTINCT * FROM remittances) GROUP BY payment_date, payment_method
+"""
