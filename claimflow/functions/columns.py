@@ -134,13 +134,19 @@ def whole_dollar_text(amount: Column | str) -> Column:
     return F.format_number(col_or(amount), 0)
 
 
-def combine_rows(*frames):
-    """Put one-row aggregates side by side (equi-join on a constant key)."""
-    keyed = [f.withColumn("_row", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for other in keyed[1:]:
-        out = out.join(F.broadcast(other), "_row")
-    return out.drop("_row")
+def combine_rows(base, *one_row_frames):
+    """Attach the columns of one-row aggregates to every row of `base`.
+
+    Each aggregate becomes a scalar subquery, which Spark evaluates once and
+    inlines as a value, so no join (and no cross product) is planned.
+    """
+    out = base
+    names = list(base.columns)
+    for i, frame in enumerate(one_row_frames):
+        packed = f"_scalar{i}"
+        out = out.withColumn(packed, frame.select(F.struct(*frame.columns).alias(packed)).scalar())
+        names.extend(F.col(f"{packed}.{c}").alias(c) for c in frame.columns)
+    return out.select(*[F.col(n) if isinstance(n, str) else n for n in names])
 
 
 def dec_lit(value, precision: int = 38, scale: int = 10) -> Column:

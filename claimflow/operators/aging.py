@@ -19,29 +19,39 @@ def open_balances(w: Warehouse) -> DataFrame:
     )
 
 
-def bucket_spine(spark) -> DataFrame:
-    rows = [(name, i) for i, name in enumerate(policy.AGING_BUCKETS, start=1)]
-    return spark.createDataFrame(rows, "aging_bucket string, bucket_order int")
-
-
 def aging_buckets(w: Warehouse, dense: bool = True) -> DataFrame:
-    grouped = open_balances(w).groupBy("aging_bucket").agg(
-        F.count(F.lit(1)).alias("claim_count"), F.sum("outstanding_amount").alias("outstanding_amount")
-    )
-    if dense:
-        grouped = bucket_spine(w.spark).join(grouped, "aging_bucket", "left").select(
-            "aging_bucket",
-            "bucket_order",
-            F.coalesce("claim_count", F.lit(0)).cast("long").alias("claim_count"),
-            F.coalesce("outstanding_amount", F.lit(0)).cast("decimal(22,2)").alias("outstanding_amount"),
-        )
-    else:
-        grouped = grouped.withColumn("bucket_order", C.bucket_order("aging_bucket"))
-    total = F.sum("outstanding_amount").over(Window.partitionBy())
-    share = C.pct(F.col("outstanding_amount"), total, scale=2)
+    """One global aggregate of per-bucket counts and sums, exploded to one row per bucket."""
+    bucket = F.col("aging_bucket")
+    amount = F.col("outstanding_amount")
+    per_bucket = []
+    for i, name in enumerate(policy.AGING_BUCKETS):
+        per_bucket += [
+            F.count_if(bucket == name).alias(f"_n{i}"),
+            F.coalesce(F.sum(F.when(bucket == name, amount)), F.lit(0)).cast("decimal(22,2)").alias(f"_a{i}"),
+        ]
+    totals = open_balances(w).agg(*per_bucket, F.sum(amount).alias("_total"))
+    rows = totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("bucket_order"),
+                        F.lit(name).alias("aging_bucket"),
+                        F.col(f"_n{i}").alias("claim_count"),
+                        F.col(f"_a{i}").alias("outstanding_amount"),
+                    )
+                    for i, name in enumerate(policy.AGING_BUCKETS)
+                ]
+            )
+        ).alias("b"),
+        "_total",
+    ).select("b.*", "_total")
+    share = C.pct("outstanding_amount", "_total", scale=2)
     if dense:
         share = F.coalesce(share, F.lit(0.0))
-    return grouped.select(
+    else:
+        rows = rows.where(F.col("claim_count") > 0)
+    return rows.select(
         "aging_bucket", "claim_count", "outstanding_amount", share.alias("pct_of_ar"), "bucket_order"
     ).orderBy("bucket_order").drop("bucket_order")
 

@@ -23,14 +23,18 @@ from claimflow.sources.schemas import CLAIM_COLUMNS, PROVIDER_COLUMNS
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest `order` tuple.
 
-    Ties on the whole tuple must be identical rows (exact re-deliveries).
+    Ties on the whole tuple must be identical rows (exact re-deliveries). Each
+    column is its own ``max_by`` aggregate, so a report that needs few columns
+    lets Catalyst drop the others from the aggregate and from the file scan.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest]
-    ).select(*df.columns)
+    rank = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    values = [
+        (F.max(c) if c == order[0] and len(order) == 1 else F.max_by(c, rank)).alias(c)
+        for c in df.columns
+        if c not in keys
+    ]
+    return df.groupBy(*keys).agg(*values).select(*df.columns)
 
 
 def current_claims(claims: DataFrame) -> DataFrame:
@@ -130,44 +134,74 @@ def latest_notices(notices: DataFrame) -> DataFrame:
     return latest_by_key(notices, "claim_id", ["denial_date", "received_at", "notice_id"])
 
 
-def denial_facts(base: DataFrame, notices: DataFrame, as_of) -> DataFrame:
-    """One denial record per denied claim with a notice, without its business key."""
-    denied = base.where(F.col("is_denied")).select("claim_id", "allowed_amount", "billed_amount")
-    latest = latest_notices(notices)
-    joined = denied.join(latest, "claim_id")
-    denial_date = C.cap_date("denial_date", as_of)
-    appeal_date = C.cap_date("appeal_submitted_date", as_of)
+NOTICE_FIELDS = (
+    "notice_id",
+    "denial_reason_id",
+    "denial_date",
+    "appeal_submitted_date",
+    "appeal_outcome",
+    "partial_recovery",
+    "written_off",
+)
+
+
+def claims_with_notice(base: DataFrame, notices: DataFrame) -> DataFrame:
+    """Claims with the fields of their latest denial notice (prefixed ``_n_``), if any.
+
+    Both sides are aggregated on claim_id, so this left join reuses their
+    partitioning; warehouse claims and denial records are projections of it,
+    so the claim feed is collapsed once for both.
+    """
+    latest = latest_notices(notices).select(
+        "claim_id", *[F.col(c).alias(f"_n_{c}") for c in NOTICE_FIELDS]
+    )
+    return base.join(latest, "claim_id", "left")
+
+
+def _has_record():
+    return F.col("is_denied") & F.col("_n_notice_id").isNotNull()
+
+
+def _record_columns(as_of) -> dict[str, F.Column]:
+    """Denial record fields computed from a claims_with_notice row."""
+    denial_date = C.cap_date("_n_denial_date", as_of)
+    appeal_date = C.cap_date("_n_appeal_submitted_date", as_of)
+    outcome = F.col("_n_appeal_outcome")
     denied_amount = (
         F.when(F.col("allowed_amount") > 0, F.col("allowed_amount"))
         .otherwise(F.col("billed_amount"))
         .cast("decimal(12,2)")
     )
     status = (
-        F.when(F.col("appeal_submitted_date").isNull(), F.lit(policy.NOT_APPEALED))
-        .when(F.col("appeal_outcome").isNull(), F.lit(policy.APPEAL_SUBMITTED))
+        F.when(F.col("_n_appeal_submitted_date").isNull(), F.lit(policy.NOT_APPEALED))
+        .when(outcome.isNull(), F.lit(policy.APPEAL_SUBMITTED))
         .otherwise(F.lit(policy.APPEAL_RESOLVED))
     )
     recovered = (
-        F.when(F.col("appeal_outcome") == policy.OVERTURNED, denied_amount)
-        .when(
-            F.col("appeal_outcome") == policy.PARTIALLY_OVERTURNED,
-            F.coalesce(F.col("partial_recovery"), F.lit(0)),
-        )
+        F.when(outcome == policy.OVERTURNED, denied_amount)
+        .when(outcome == policy.PARTIALLY_OVERTURNED, F.coalesce(F.col("_n_partial_recovery"), F.lit(0)))
         .otherwise(F.lit(0))
         .cast("decimal(12,2)")
     )
-    return joined.select(
-        "claim_id",
-        "notice_id",
-        "denial_reason_id",
-        denial_date.alias("denial_date"),
-        denied_amount.alias("denied_amount"),
-        status.alias("appeal_status"),
-        appeal_date.alias("appeal_submitted_date"),
-        "appeal_outcome",
-        recovered.alias("recovered_amount"),
-        C.days_between(appeal_date, denial_date).alias("days_to_appeal"),
-        "written_off",
+    return {
+        "notice_id": F.col("_n_notice_id"),
+        "denial_reason_id": F.col("_n_denial_reason_id"),
+        "denial_date": denial_date,
+        "denied_amount": denied_amount,
+        "appeal_status": status,
+        "appeal_submitted_date": appeal_date,
+        "appeal_outcome": outcome,
+        "recovered_amount": recovered,
+        "days_to_appeal": C.days_between(appeal_date, denial_date),
+        "written_off": F.col("_n_written_off"),
+    }
+
+
+def denial_facts(joined: DataFrame, as_of) -> DataFrame:
+    """One denial record per denied claim with a notice, without its business key."""
+    cols = _record_columns(as_of)
+    return joined.where(_has_record()).select(
+        "claim_id", *[expr.alias(name) for name, expr in cols.items()]
     )
 
 
@@ -216,34 +250,25 @@ WAREHOUSE_CLAIM_COLUMNS = (
 )
 
 
-def warehouse_claims(base: DataFrame, facts: DataFrame) -> DataFrame:
+def warehouse_claims(joined: DataFrame, as_of) -> DataFrame:
     """Post appeal outcomes to claims, then recompute status, paid, flags and balance."""
-    outcome = facts.select(
-        "claim_id",
-        F.lit(True).alias("_has_denial"),
-        F.col("appeal_status").alias("_appeal_status"),
-        F.col("appeal_outcome").alias("_outcome"),
-        F.col("recovered_amount").alias("_recovered"),
-        F.col("written_off").alias("_written_off"),
-    )
-    posted = base.join(outcome, "claim_id", "left")
-    has = F.col("_has_denial").isNotNull()
+    rec = _record_columns(as_of)
+    has = _has_record()
+    appeal_status, outcome = rec["appeal_status"], rec["appeal_outcome"]
     status = (
         F.when(~has, F.col("claim_status"))
         .when(
-            F.col("_appeal_status") == policy.NOT_APPEALED,
-            F.when(F.col("_written_off"), F.lit("Closed")).otherwise(F.lit("Denied")),
+            appeal_status == policy.NOT_APPEALED,
+            F.when(F.col("_n_written_off"), F.lit("Closed")).otherwise(F.lit("Denied")),
         )
-        .when(F.col("_appeal_status") == policy.APPEAL_SUBMITTED, F.lit("Appealed"))
-        .when(F.col("_outcome") == policy.OVERTURNED, F.lit("Paid"))
-        .when(F.col("_outcome") == policy.PARTIALLY_OVERTURNED, F.lit("Partially Paid"))
-        .when(F.col("_outcome") == policy.UPHELD, F.lit("Closed"))
+        .when(appeal_status == policy.APPEAL_SUBMITTED, F.lit("Appealed"))
+        .when(outcome == policy.OVERTURNED, F.lit("Paid"))
+        .when(outcome == policy.PARTIALLY_OVERTURNED, F.lit("Partially Paid"))
+        .when(outcome == policy.UPHELD, F.lit("Closed"))
         .otherwise(F.col("claim_status"))
     )
-    paid = F.when(has, F.col("paid_amount") + F.col("_recovered")).otherwise(F.col("paid_amount"))
-    updated = posted.withColumns(
-        {"claim_status": status, "paid_amount": paid.cast("decimal(12,2)")}
-    )
+    paid = F.when(has, F.col("paid_amount") + rec["recovered_amount"]).otherwise(F.col("paid_amount"))
+    updated = joined.withColumns({"claim_status": status, "paid_amount": paid.cast("decimal(12,2)")})
     return with_claim_flags(updated).select(*WAREHOUSE_CLAIM_COLUMNS)
 
 

@@ -24,26 +24,33 @@ def open_scored(w: Warehouse) -> DataFrame:
     return S.scored_claims(w).where(F.col("is_open"))
 
 
-def tier_spine(spark) -> DataFrame:
-    rows = [(t, i) for i, t in enumerate(policy.PRIORITY_TIERS, start=1)]
-    return spark.createDataFrame(rows, "priority_tier string, tier_order int")
-
-
 def tier_breakdown_of(spark, scored: DataFrame) -> DataFrame:
-    grouped = scored.groupBy("priority_tier").agg(
-        F.count(F.lit(1)).alias("claim_count"), F.sum("outstanding_amount").alias("_amt")
-    )
-    return (
-        tier_spine(spark)
-        .join(grouped, "priority_tier", "left")
-        .select(
-            "priority_tier",
-            "tier_order",
-            F.coalesce("claim_count", F.lit(0)).cast("long").alias("claim_count"),
-            F.coalesce("_amt", F.lit(0)).cast("decimal(22,2)").alias("outstanding_amount"),
-        )
-        .orderBy("tier_order")
-    )
+    """All five tiers from one global aggregate, zero-filled, Critical first."""
+    tier = F.col("priority_tier")
+    cols = []
+    for i, name in enumerate(policy.PRIORITY_TIERS):
+        cols += [
+            F.count_if(tier == name).alias(f"_n{i}"),
+            F.coalesce(F.sum(F.when(tier == name, F.col("outstanding_amount"))), F.lit(0))
+            .cast("decimal(22,2)")
+            .alias(f"_a{i}"),
+        ]
+    totals = scored.agg(*cols)
+    return totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("priority_tier"),
+                        F.lit(i + 1).alias("tier_order"),
+                        F.col(f"_n{i}").alias("claim_count"),
+                        F.col(f"_a{i}").alias("outstanding_amount"),
+                    )
+                    for i, name in enumerate(policy.PRIORITY_TIERS)
+                ]
+            )
+        ).alias("t")
+    ).select("t.*").orderBy("tier_order")
 
 
 def tier_breakdown(w: Warehouse) -> DataFrame:

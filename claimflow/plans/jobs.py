@@ -336,8 +336,11 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_constraints(warehouse(spark, folder))
 
 
+CORE_TABLES = ("claims", "denial_facts", "payment_facts", "snapshot_facts")
+
+
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validation_report(warehouse(spark, folder))
+    return quality.validation_report(warehouse(spark, folder).checkpoint(*CORE_TABLES))
 
 
 # Rules and tasks --------------------------------------------------------------

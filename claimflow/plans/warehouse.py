@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import policy
 from claimflow.operators import derive
-from claimflow.sources.feeds import read_tables
+from claimflow.sources.feeds import MissingTablesError, dataset_path, read_table
+from claimflow.sources.schemas import OPTIONAL_TABLES
 from claimflow.sources.schemas import RAW_TABLES
 
 
@@ -28,6 +29,38 @@ def as_date(d: _dt.date | str | None, default: _dt.date) -> _dt.date:
     return d
 
 
+class LazyTables(dict):
+    """Raw tables by name, each read (with its declared schema) on first use."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str], fmt: str):
+        super().__init__()
+        self._spark, self._paths, self._fmt = spark, dict(paths), fmt
+
+    def __contains__(self, name) -> bool:
+        return name in self._paths or super().__contains__(name)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._paths:
+            raise KeyError(name)
+        df = read_table(self._spark, self._paths[name], name, self._fmt)
+        self[name] = df
+        return df
+
+    def get(self, name, default=None):
+        return self[name] if name in self else default
+
+    def keys(self):
+        return list(self._paths)
+
+    def __iter__(self):
+        return iter(self._paths)
+
+    def copy_with(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        merged = {name: self[name] for name in self._paths}
+        merged.update(tables)
+        return merged
+
+
 class Warehouse:
     """Raw tables by name, the reporting date and memoised derived tables."""
 
@@ -39,7 +72,7 @@ class Warehouse:
         start: _dt.date | str | None = None,
     ):
         self.spark = spark
-        self.raw = dict(tables)
+        self.raw = tables if isinstance(tables, LazyTables) else dict(tables)
         self.as_of = as_date(as_of, policy.DEFAULT_AS_OF)
         self.start = as_date(start, policy.DEFAULT_START)
         self._memo: dict[str, DataFrame] = {}
@@ -55,12 +88,38 @@ class Warehouse:
         fmt: str = "parquet",
         names: tuple[str, ...] = RAW_TABLES,
     ) -> Warehouse:
-        return cls(spark, read_tables(spark, folder, names=names, fmt=fmt), as_of=as_of, start=start)
+        paths, missing = {}, []
+        for name in names:
+            path = dataset_path(spark, folder, name, fmt)
+            if path is not None:
+                paths[name] = path
+            elif name not in OPTIONAL_TABLES:
+                missing.append(name)
+        if missing:
+            raise MissingTablesError(missing, folder)
+        return cls(spark, LazyTables(spark, paths, fmt), as_of=as_of, start=start)
+
+    def checkpoint(self, *keys: str) -> Warehouse:
+        """Write derived tables once to the session's checkpoint folder and read them back.
+
+        Jobs that combine many reports call this so every branch of their plan
+        reads the stored rows instead of re-deriving them, and a lost executor
+        only re-reads files instead of replaying the whole lineage.
+        """
+        from claimflow.session import checkpoint_root
+
+        checkpoint_root(self.spark)
+        for key in keys:
+            self._memo[key] = getattr(self, key).checkpoint(eager=True)
+        return self
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """A new warehouse with some raw tables replaced (derived tables rebuilt)."""
-        merged = dict(self.raw)
-        merged.update(tables)
+        if isinstance(self.raw, LazyTables):
+            merged = self.raw.copy_with(tables)
+        else:
+            merged = dict(self.raw)
+            merged.update(tables)
         return Warehouse(self.spark, merged, as_of=self.as_of, start=self.start)
 
     def with_as_of(self, as_of) -> Warehouse:
@@ -138,14 +197,18 @@ class Warehouse:
     def financials(self) -> DataFrame:
         return self.memo("financials", lambda: derive.claim_financials(self.claim_base))
 
+    @property
+    def claims_with_notice(self) -> DataFrame:
+        return self.memo(
+            "claims_with_notice",
+            lambda: derive.claims_with_notice(self.claim_base, self.table("denial_notices")),
+        )
+
     @property
     def denial_facts(self) -> DataFrame:
         """Denial records without their business key (enough for most reports)."""
         return self.memo(
-            "denial_facts",
-            lambda: derive.denial_facts(
-                self.claim_base, self.table("denial_notices"), self.as_of
-            ),
+            "denial_facts", lambda: derive.denial_facts(self.claims_with_notice, self.as_of)
         )
 
     @property
@@ -156,7 +219,7 @@ class Warehouse:
     def claims(self) -> DataFrame:
         """The warehouse claims fact, appeal outcomes posted."""
         return self.memo(
-            "claims", lambda: derive.warehouse_claims(self.claim_base, self.denial_facts)
+            "claims", lambda: derive.warehouse_claims(self.claims_with_notice, self.as_of)
         )
 
     @property
