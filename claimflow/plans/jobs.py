@@ -23,10 +23,19 @@ from claimflow.streaming import feeds as streams
 DEFAULT_MERGE_CUTOFF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
 
+# Derived facts that jobs combining many reports store once before branching.
+CORE_TABLES = ("claims", "denial_facts", "payment_facts", "snapshot_facts")
+
+
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_folder(spark, folder)
 
 
+def stored_warehouse(spark: SparkSession, folder: str, *keys: str) -> Warehouse:
+    """The warehouse with the given derived facts written once and read back."""
+    return warehouse(spark, folder).checkpoint(*(keys or CORE_TABLES))
+
+
 # Sources and sinks ------------------------------------------------------------
 
 
@@ -39,7 +48,7 @@ def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.warehouse_export(spark, warehouse(spark, folder), work_dir(spark, "export"), "csv")
+    return refresh.warehouse_export(spark, stored_warehouse(spark, folder), work_dir(spark, "export"), "csv")
 
 
 def read_from_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +150,7 @@ def task_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_snapshot(warehouse(spark, folder))
+    return kpis.kpi_snapshot(stored_warehouse(spark, folder, "claims", "denial_facts", "payment_facts"))
 
 
 def kpi_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,11 +345,8 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_constraints(warehouse(spark, folder))
 
 
-CORE_TABLES = ("claims", "denial_facts", "payment_facts", "snapshot_facts")
-
-
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validation_report(warehouse(spark, folder).checkpoint(*CORE_TABLES))
+    return quality.validation_report(stored_warehouse(spark, folder))
 
 
 # Rules and tasks --------------------------------------------------------------
@@ -367,7 +373,8 @@ def payer_alert_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def followup_task_generation(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.followup_task_generation(spark, warehouse(spark, folder), work_dir(spark, "tasks"))
+    w = stored_warehouse(spark, folder, "claims", "denial_facts")
+    return refresh.followup_task_generation(spark, w, work_dir(spark, "tasks"))
 
 
 def task_worklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,11 +421,12 @@ def next_best_action(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_claims_table(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.scored_claims_table(spark, warehouse(spark, folder), work_dir(spark, "scored"))
+    w = stored_warehouse(spark, folder, "claims", "denial_facts")
+    return refresh.scored_claims_table(spark, w, work_dir(spark, "scored"))
 
 
 def claims_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claims_queue(warehouse(spark, folder))
+    return Q.claims_queue(stored_warehouse(spark, folder, "claims", "denial_facts"))
 
 
 def queue_facets(spark: SparkSession, folder: str) -> DataFrame:

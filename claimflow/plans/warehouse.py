@@ -110,7 +110,8 @@ class Warehouse:
 
         checkpoint_root(self.spark)
         for key in keys:
-            self._memo[key] = getattr(self, key).checkpoint(eager=True)
+            df = self._memo[key] if key in self._memo else getattr(self, key)
+            self._memo[key] = df.checkpoint(eager=True)
         return self
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
