@@ -34,14 +34,21 @@ def global_rank(
     order: list[Column | str],
     rank_col: str = "row_rank",
     partitions: int | None = None,
+    owner: list | None = None,
 ) -> DataFrame:
-    """Add the 1-based rank of each row in `order`; the order must be total."""
+    """Add the 1-based rank of each row in `order`; the order must be total.
+
+    The persisted sorted slices are appended to `owner` (when given) so the
+    caller can release them once the result has been used.
+    """
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
         df.repartitionByRange(_partitions(df, partitions), *keys)
         .sortWithinPartitions(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if owner is not None:
+        owner.append(ranged)
     numbered = ranged.withColumn("_kid", F.monotonically_increasing_id()).withColumn(
         "_kpart", F.shiftright(F.col("_kid"), _LOW_BITS)
     )
@@ -76,9 +83,10 @@ def assign_business_keys(
     order: list[Column | str],
     start_after: Column | int = 0,
     partitions: int | None = None,
+    owner: list | None = None,
 ) -> DataFrame:
     """Number rows 1.. in `order` (after `start_after`) as prefix-padded keys."""
-    ranked = global_rank(df, order, rank_col="_krank", partitions=partitions)
+    ranked = global_rank(df, order, rank_col="_krank", partitions=partitions, owner=owner)
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return ranked.withColumn(
         key_col, format_key(prefix, F.col("_krank") + base, width)

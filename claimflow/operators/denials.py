@@ -156,6 +156,11 @@ def appeal_funnel(w: Warehouse) -> DataFrame:
     )
 
 
+def total_recovered(w: Warehouse) -> DataFrame:
+    """Sum of recovered_amount over all denial records."""
+    return w.denial_facts.agg(F.sum("recovered_amount").alias("total_recovered"))
+
+
 def records_with_claims(w: Warehouse, *claim_cols: str) -> DataFrame:
     return w.denial_facts.join(w.claims.select("claim_id", *claim_cols), "claim_id")
 

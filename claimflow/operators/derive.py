@@ -221,9 +221,9 @@ DENIAL_COLUMNS = (
 )
 
 
-def denial_records(facts: DataFrame) -> DataFrame:
+def denial_records(facts: DataFrame, owner: list | None = None) -> DataFrame:
     """Denial facts numbered DEN-000001.. by (denial_date, claim_id)."""
-    keyed = assign_business_keys(facts, "denial_id", "DEN-", 6, ["denial_date", "claim_id"])
+    keyed = assign_business_keys(facts, "denial_id", "DEN-", 6, ["denial_date", "claim_id"], owner=owner)
     return keyed.select(*DENIAL_COLUMNS)
 
 
@@ -305,8 +305,8 @@ def payment_facts(claims: DataFrame, remittances: DataFrame, as_of) -> DataFrame
     )
 
 
-def payment_ledger(facts: DataFrame) -> DataFrame:
-    keyed = assign_business_keys(facts, "payment_id", "PMT-", 6, ["remit_id"])
+def payment_ledger(facts: DataFrame, owner: list | None = None) -> DataFrame:
+    keyed = assign_business_keys(facts, "payment_id", "PMT-", 6, ["remit_id"], owner=owner)
     return keyed.select(*PAYMENT_COLUMNS)
 
 
@@ -345,8 +345,8 @@ def snapshot_facts(claims: DataFrame, start, as_of) -> DataFrame:
 SNAPSHOT_COLUMNS = ("snapshot_id", "claim_id", "snapshot_date", "outstanding_amount", "aging_bucket")
 
 
-def ar_snapshots(facts: DataFrame) -> DataFrame:
-    keyed = assign_business_keys(facts, "snapshot_id", "SNP-", 7, ["snapshot_date", "claim_id"])
+def ar_snapshots(facts: DataFrame, owner: list | None = None) -> DataFrame:
+    keyed = assign_business_keys(facts, "snapshot_id", "SNP-", 7, ["snapshot_date", "claim_id"], owner=owner)
     return keyed.select(*SNAPSHOT_COLUMNS)
 
 
@@ -388,15 +388,31 @@ def patient_age_groups(patients: DataFrame, as_of) -> DataFrame:
     return patients.select("patient_id", age.alias("age"), band.alias("age_group"))
 
 
+def upsert_dimension(current: DataFrame, updates: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
+    """Insert new keys and replace existing ones; rows of keys absent from the updates stay.
+
+    With `order`, the update with the greatest order tuple wins per key; exact
+    repeated update rows count once.
+    """
+    columns = current.columns
+    extra = [c for c in (order or []) if c not in columns]
+    latest = latest_by_key(updates.select(*columns, *extra), key, order) if order else updates
+    latest = latest.select(*columns)
+    kept = current.select(*columns).join(latest.select(key), key, "left_anti")
+    return kept.unionByName(latest)
+
+
 def provider_directory_upsert(providers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace changed providers by their latest change, insert new ones, keep the rest."""
-    latest = latest_by_key(
+    """Replace changed providers by their latest change, insert new ones, keep the rest.
+
+    Ties on updated_at go to the greatest provider_name, then npi_fake (binary order).
+    """
+    return upsert_dimension(
+        providers.select(*PROVIDER_COLUMNS),
         updates.select(*PROVIDER_COLUMNS, "updated_at"),
         "provider_id",
         ["updated_at", "provider_name", "npi_fake"],
-    ).select(*PROVIDER_COLUMNS)
-    kept = providers.select(*PROVIDER_COLUMNS).join(latest.select("provider_id"), "provider_id", "left_anti")
-    return kept.unionByName(latest)
+    )
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------

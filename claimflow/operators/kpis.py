@@ -63,6 +63,52 @@ def executive_summary(w: Warehouse) -> DataFrame:
     )
 
 
+def _summary_column(w: Warehouse, name: str) -> DataFrame:
+    return executive_summary(w).select(name)
+
+
+def total_billed(w: Warehouse) -> DataFrame:
+    """Sum of billed_amount over the warehouse claims."""
+    return _summary_column(w, "total_billed")
+
+
+def total_paid(w: Warehouse) -> DataFrame:
+    """Sum of the claims' paid_amount (appeal recoveries included)."""
+    return _summary_column(w, "total_paid")
+
+
+def outstanding_ar(w: Warehouse) -> DataFrame:
+    """Outstanding balance of open claims."""
+    return _summary_column(w, "outstanding_ar")
+
+
+def revenue_at_risk(w: Warehouse) -> DataFrame:
+    """Outstanding on open claims that are denied or older than 60 days, each claim once."""
+    return _summary_column(w, "revenue_at_risk")
+
+
+def ar_over_90(w: Warehouse) -> DataFrame:
+    """Outstanding on open claims older than 90 days."""
+    return _summary_column(w, "ar_over_90")
+
+
+def denial_rate(w: Warehouse) -> DataFrame:
+    """Percentage of claims denied, overturned denials included."""
+    return _summary_column(w, "denial_rate_pct")
+
+
+def clean_claim_rate(w: Warehouse) -> DataFrame:
+    """Percentage of claims paid or closed, paid, and never denied."""
+    return _summary_column(w, "clean_claim_rate_pct")
+
+
+def avg_days_to_payment(w: Warehouse) -> DataFrame:
+    """Mean days from submission to payment per ledger row, to one place."""
+    return w.payment_facts.agg(
+        C.mean_rounded(F.sum("days_to_payment"), F.count("days_to_payment"), 1).alias("avg_days_to_payment")
+    )
+
+
 def _with_month(df: DataFrame, date_col: str = "claim_submission_date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
 

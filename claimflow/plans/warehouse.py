@@ -147,6 +147,7 @@ class Warehouse:
             self._persisted.append(df)
 
     def release(self) -> None:
+        """Unpersist every cached intermediate this warehouse created."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
@@ -214,7 +215,7 @@ class Warehouse:
 
     @property
     def denials(self) -> DataFrame:
-        return self.memo("denials", lambda: derive.denial_records(self.denial_facts))
+        return self.memo("denials", lambda: derive.denial_records(self.denial_facts, self._persisted))
 
     @property
     def claims(self) -> DataFrame:
@@ -232,7 +233,7 @@ class Warehouse:
 
     @property
     def payments(self) -> DataFrame:
-        return self.memo("payments", lambda: derive.payment_ledger(self.payment_facts))
+        return self.memo("payments", lambda: derive.payment_ledger(self.payment_facts, self._persisted))
 
     @property
     def snapshot_facts(self) -> DataFrame:
@@ -242,7 +243,7 @@ class Warehouse:
 
     @property
     def snapshots(self) -> DataFrame:
-        return self.memo("snapshots", lambda: derive.ar_snapshots(self.snapshot_facts))
+        return self.memo("snapshots", lambda: derive.ar_snapshots(self.snapshot_facts, self._persisted))
 
     @property
     def providers(self) -> DataFrame:
