@@ -57,7 +57,7 @@ def claim_feed_stream_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = derive.current_claims(batch)
-        latest.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
+        latest.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
 
     query = (
         stream.writeStream.foreachBatch(upsert)
@@ -75,6 +75,16 @@ def current_claims_table(spark: SparkSession, table_path: str) -> DataFrame:
     return derive.current_claims(stored.select(*CLAIM_COLUMNS))
 
 
+POSTED_SCHEMA = (
+    "remit_id string, claim_id string, payment_date date, paid_amount decimal(12,2), "
+    "payment_method string, received_at timestamp, posting_status string, known_claim boolean"
+)
+CASH_REVISION_SCHEMA = (
+    "payment_date date, payment_method string, remit_count bigint, gross_payments decimal(22,2), "
+    "reversals decimal(22,2), net_amount decimal(22,2), _batch bigint"
+)
+
+
 def classify_remittance() -> F.Column:
     amount = F.col("paid_amount")
     return F.when(amount > 0, F.lit("payment")).when(amount < 0, F.lit("reversal")).when(
@@ -112,7 +122,7 @@ def remittance_stream_posting(
         .start()
     )
     _run(query)
-    return spark.read.parquet(sink_path)
+    return spark.read.schema(POSTED_SCHEMA).parquet(sink_path)
 
 
 def daily_cash_posting(
@@ -132,7 +142,7 @@ def daily_cash_posting(
     )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(sink_path)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_path)
 
     query = (
         totals.writeStream.outputMode("update")
@@ -146,7 +156,7 @@ def daily_cash_posting(
 
 
 def daily_cash_table(spark: SparkSession, sink_path: str) -> DataFrame:
-    revisions = spark.read.parquet(sink_path)
+    revisions = spark.read.schema(CASH_REVISION_SCHEMA).parquet(sink_path)
     newest = F.max("_batch").over(Window.partitionBy("payment_date", "payment_method"))
     latest = revisions.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest"))
     zero = F.lit(0).cast("decimal(22,2)")
