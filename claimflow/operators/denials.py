@@ -17,11 +17,6 @@ from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
 
-def _with_reason(w: Warehouse, records: DataFrame) -> DataFrame:
-    """Records joined to a known reason; NULL or unknown reasons drop out."""
-    return records.join(w.denial_reasons, "denial_reason_id")
-
-
 def _rate_columns(total: str = "total_claims", denied: str = "denied_claims"):
     return C.pct(denied, total).alias("denial_rate_pct")
 

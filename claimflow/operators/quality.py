@@ -106,10 +106,16 @@ def check_negative_amounts(w: Warehouse) -> DataFrame:
     return _union(rows)
 
 
-def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
-    parent_key = parent_key or key
-    keys = parent.select(F.col(parent_key).alias(key)).distinct()
-    return child.select(key).where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+def _orphan_count(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    """Number of child rows whose non-NULL key has no parent row.
+
+    Child keys are counted first (partial aggregation on the map side), so the
+    anti join sees one row per distinct key: a hot key such as a large provider
+    group never lands in one join task.
+    """
+    keys = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    parents = parent.select(key).where(F.col(key).isNotNull())
+    return keys.join(parents, key, "left_anti").agg(F.sum("_rows").alias("observed"))
 
 
 def check_foreign_keys(w: Warehouse) -> DataFrame:
@@ -130,14 +136,7 @@ def check_foreign_keys(w: Warehouse) -> DataFrame:
     if w.tasks is not None:
         paths.append(("claim_id", "followup_tasks", w.tasks, claims))
     return _union(
-        [
-            _row(
-                _orphans(child, key, parent).agg(F.count(F.lit(1)).alias("observed")),
-                f"fk_{key}",
-                table,
-            )
-            for key, table, child, parent in paths
-        ]
+        [_row(_orphan_count(child, key, parent), f"fk_{key}", table) for key, table, child, parent in paths]
     )
 
 

@@ -17,7 +17,6 @@ from claimflow import policy
 from claimflow.functions import columns as C
 from claimflow.functions.keys import assign_business_keys
 from claimflow.operators.derive import sql_pct as _pct
-from claimflow.operators import denials as D
 from claimflow.plans.warehouse import Warehouse
 
 TASK_COLUMNS = ("claim_id", "task_type", "priority", "assigned_team", "reason")

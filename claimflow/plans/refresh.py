@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import derive, quality, rules, scoring
-from claimflow.operators import queue as Q
 from claimflow.plans.warehouse import Warehouse
 from claimflow.sources import store
 from claimflow.sources.schemas import CLAIM_COLUMNS
@@ -63,7 +62,7 @@ def nightly_refresh(
     report is always written under ``<publish_root>/_validation``.
     """
     materialise(spark, w, stage_root, ("claims", "denial_facts", "payment_facts", "snapshot_facts"))
-    staged = {name: df for name, df in nightly_tables(w).items()}
+    staged = nightly_tables(w)
     version = store.new_version()
     paths = {}
     for name, df in staged.items():
@@ -195,10 +194,6 @@ def sample_extract(w: Warehouse, n: int = 50) -> DataFrame:
     return out
 
 
-def queue_page(w: Warehouse, **kwargs) -> DataFrame:
-    return Q.claims_queue(w, **kwargs)
-
-
 # Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
 
 INCREMENTAL_CLAIM_MERGE_SQL = "SELECT * FROM current_claims"

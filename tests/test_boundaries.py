@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from builders import AS_OF, by_key, claim, days_before, notice, remit, task, warehouse
+from builders import AS_OF, by_key, claim, notice, remit, task, warehouse
 
 from claimflow.operators import aging, kpis, measures, payers, quality, recovery, rules, scoring
 
