@@ -197,11 +197,10 @@ def _record_columns(as_of) -> dict[str, F.Column]:
     }
 
 
-def denial_facts(joined: DataFrame, as_of) -> DataFrame:
+def denial_facts(posted: DataFrame) -> DataFrame:
     """One denial record per denied claim with a notice, without its business key."""
-    cols = _record_columns(as_of)
-    return joined.where(_has_record()).select(
-        "claim_id", *[expr.alias(name) for name, expr in cols.items()]
+    return posted.where(F.col("_r_notice_id").isNotNull()).select(
+        "claim_id", *[F.col(f"_r_{name}").alias(name) for name in RECORD_FIELDS]
     )
 
 
@@ -250,8 +249,27 @@ WAREHOUSE_CLAIM_COLUMNS = (
 )
 
 
-def warehouse_claims(joined: DataFrame, as_of) -> DataFrame:
-    """Post appeal outcomes to claims, then recompute status, paid, flags and balance."""
+RECORD_FIELDS = (
+    "notice_id",
+    "denial_reason_id",
+    "denial_date",
+    "denied_amount",
+    "appeal_status",
+    "appeal_submitted_date",
+    "appeal_outcome",
+    "recovered_amount",
+    "days_to_appeal",
+    "written_off",
+)
+
+
+def posted_claims(joined: DataFrame, as_of) -> DataFrame:
+    """Claims with appeal outcomes posted, recomputed flags, and their denial record.
+
+    The record's fields ride along as ``_r_`` columns (NULL without a record), so
+    warehouse claims, denial records and the score inputs are all projections of
+    one row per claim and never need to be joined back together.
+    """
     rec = _record_columns(as_of)
     has = _has_record()
     appeal_status, outcome = rec["appeal_status"], rec["appeal_outcome"]
@@ -268,8 +286,16 @@ def warehouse_claims(joined: DataFrame, as_of) -> DataFrame:
         .otherwise(F.col("claim_status"))
     )
     paid = F.when(has, F.col("paid_amount") + rec["recovered_amount"]).otherwise(F.col("paid_amount"))
-    updated = joined.withColumns({"claim_status": status, "paid_amount": paid.cast("decimal(12,2)")})
-    return with_claim_flags(updated).select(*WAREHOUSE_CLAIM_COLUMNS)
+    records = {f"_r_{name}": F.when(has, expr) for name, expr in rec.items()}
+    updated = joined.withColumns(records).withColumns(
+        {"claim_status": status, "paid_amount": paid.cast("decimal(12,2)")}
+    )
+    return with_claim_flags(updated)
+
+
+def warehouse_claims(posted: DataFrame) -> DataFrame:
+    """The warehouse claims fact: appeal outcomes posted, status, paid, flags and balance."""
+    return posted.select(*WAREHOUSE_CLAIM_COLUMNS)
 
 
 PAYMENT_COLUMNS = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators import derive
 from claimflow.plans.warehouse import Warehouse
 
 
@@ -30,21 +31,30 @@ def payer_rates(w: Warehouse) -> DataFrame:
 
 
 def score_inputs(w: Warehouse) -> DataFrame:
-    """Warehouse claims with their denial record, reason category and payer rate."""
+    """Warehouse claims with their denial record, reason category and payer rate.
+
+    Built from the posted claims, where each claim already carries its record,
+    so no claim-to-denial join is needed.
+    """
 
     def build():
-        denial = w.denial_facts.join(
-            w.denial_reasons.select("denial_reason_id", "denial_category"), "denial_reason_id", "left"
-        ).select(
-            "claim_id",
-            F.col("denied_amount").alias("_denied"),
-            F.col("recovered_amount").alias("_recovered"),
-            F.col("appeal_status").alias("_appeal_status"),
-            F.col("denial_date").alias("_denial_date"),
-            F.col("denial_category").alias("_category"),
-            F.lit(True).alias("_has_denial"),
+        reasons = w.denial_reasons.select(
+            F.col("denial_reason_id").alias("_r_denial_reason_id"), F.col("denial_category").alias("_category")
+        )
+        rows = w.posted.select(
+            *derive.WAREHOUSE_CLAIM_COLUMNS,
+            "_r_denial_reason_id",
+            F.col("_r_denied_amount").alias("_denied"),
+            F.col("_r_recovered_amount").alias("_recovered"),
+            F.col("_r_appeal_status").alias("_appeal_status"),
+            F.col("_r_denial_date").alias("_denial_date"),
+            F.col("_r_notice_id").isNotNull().alias("_has_denial"),
+        )
+        return (
+            rows.join(reasons, "_r_denial_reason_id", "left")
+            .drop("_r_denial_reason_id")
+            .join(payer_rates(w), "payer_id", "left")
         )
-        return w.claims.join(denial, "claim_id", "left").join(payer_rates(w), "payer_id", "left")
 
     return w.memo("score_inputs", build)
 

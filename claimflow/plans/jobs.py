@@ -24,7 +24,7 @@ DEFAULT_MERGE_CUTOFF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
 
 # Derived facts that jobs combining many reports store once before branching.
-CORE_TABLES = ("claims", "denial_facts", "payment_facts", "snapshot_facts")
+CORE_TABLES = ("posted", "payment_facts", "snapshot_facts")
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -150,7 +150,7 @@ def task_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_snapshot(stored_warehouse(spark, folder, "claims", "denial_facts", "payment_facts"))
+    return kpis.kpi_snapshot(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def kpi_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +373,7 @@ def payer_alert_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def followup_task_generation(spark: SparkSession, folder: str) -> DataFrame:
-    w = stored_warehouse(spark, folder, "claims", "denial_facts")
+    w = stored_warehouse(spark, folder, "posted")
     return refresh.followup_task_generation(spark, w, work_dir(spark, "tasks"))
 
 
@@ -421,12 +421,12 @@ def next_best_action(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_claims_table(spark: SparkSession, folder: str) -> DataFrame:
-    w = stored_warehouse(spark, folder, "claims", "denial_facts")
+    w = stored_warehouse(spark, folder, "posted")
     return refresh.scored_claims_table(spark, w, work_dir(spark, "scored"))
 
 
 def claims_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claims_queue(stored_warehouse(spark, folder, "claims", "denial_facts"))
+    return Q.claims_queue(stored_warehouse(spark, folder, "posted"))
 
 
 def queue_facets(spark: SparkSession, folder: str) -> DataFrame:

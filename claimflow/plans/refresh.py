@@ -61,7 +61,7 @@ def nightly_refresh(
     Returns (warehouse claims, validation report, published). The validation
     report is always written under ``<publish_root>/_validation``.
     """
-    materialise(spark, w, stage_root, ("claims", "denial_facts", "payment_facts", "snapshot_facts"))
+    materialise(spark, w, stage_root, ("posted", "payment_facts", "snapshot_facts"))
     staged = nightly_tables(w)
     version = store.new_version()
     paths = {}

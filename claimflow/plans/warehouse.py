@@ -206,12 +206,15 @@ class Warehouse:
             lambda: derive.claims_with_notice(self.claim_base, self.table("denial_notices")),
         )
 
+    @property
+    def posted(self) -> DataFrame:
+        """Claims with outcomes posted and their denial record as ``_r_`` columns."""
+        return self.memo("posted", lambda: derive.posted_claims(self.claims_with_notice, self.as_of))
+
     @property
     def denial_facts(self) -> DataFrame:
         """Denial records without their business key (enough for most reports)."""
-        return self.memo(
-            "denial_facts", lambda: derive.denial_facts(self.claims_with_notice, self.as_of)
-        )
+        return self.memo("denial_facts", lambda: derive.denial_facts(self.posted))
 
     @property
     def denials(self) -> DataFrame:
@@ -221,7 +224,7 @@ class Warehouse:
     def claims(self) -> DataFrame:
         """The warehouse claims fact, appeal outcomes posted."""
         return self.memo(
-            "claims", lambda: derive.warehouse_claims(self.claims_with_notice, self.as_of)
+            "claims", lambda: derive.warehouse_claims(self.posted)
         )
 
     @property
