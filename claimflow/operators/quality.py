@@ -49,10 +49,18 @@ def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def _countable_tables(w: Warehouse) -> dict[str, DataFrame]:
+    """The warehouse tables for counting: keyed facts are counted before numbering,
+    which has the same rows and skips the ranking pass."""
+    tables = warehouse_tables(w)
+    tables.update({"denials": w.denial_facts, "payments": w.payment_facts, "snapshots": w.snapshot_facts})
+    return tables
+
+
 def check_row_counts(w: Warehouse, minimums: dict[str, int] | None = None) -> DataFrame:
     minimums = minimums or {}
     rows = []
-    for name, df in warehouse_tables(w).items():
+    for name, df in _countable_tables(w).items():
         minimum = int(minimums.get(name, 1))
         rows.append(
             df.agg(F.count(F.lit(1)).alias("observed")).select(
@@ -73,11 +81,13 @@ def _null_id_count(df: DataFrame) -> F.Column:
 
 
 def check_null_keys(w: Warehouse) -> DataFrame:
+    # The generated keys (denial_id, payment_id, snapshot_id) are formatted from a
+    # row rank and cannot be NULL, so their facts are checked before numbering.
     tables = {
         "claims": w.claims,
-        "denials": w.denials,
-        "payments": w.payments,
-        "snapshots": w.snapshots,
+        "denials": w.denial_facts,
+        "payments": w.payment_facts,
+        "snapshots": w.snapshot_facts,
     }
     if w.tasks is not None:
         tables["followup_tasks"] = w.tasks

@@ -33,7 +33,7 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 def stored_warehouse(spark: SparkSession, folder: str, *keys: str) -> Warehouse:
     """The warehouse with the given derived facts written once and read back."""
-    return warehouse(spark, folder).checkpoint(*(keys or CORE_TABLES))
+    return warehouse(spark, folder).materialize(*(keys or CORE_TABLES))
 
 
 # Sources and sinks ------------------------------------------------------------
@@ -271,15 +271,15 @@ def payer_top_denial_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payer_scorecards(spark: SparkSession, folder: str) -> DataFrame:
-    return payers.payer_scorecards(warehouse(spark, folder))
+    return payers.payer_scorecards(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def payer_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return payers.payer_risk_bands(warehouse(spark, folder))
+    return payers.payer_risk_bands(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def payer_focus(spark: SparkSession, folder: str) -> DataFrame:
-    return payers.payer_focus(warehouse(spark, folder))
+    return payers.payer_focus(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def approx_payment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,19 +430,19 @@ def claims_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def queue_facets(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.queue_facets(warehouse(spark, folder))
+    return Q.queue_facets(stored_warehouse(spark, folder, "posted"))
 
 
 def queue_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.queue_counts(warehouse(spark, folder))
+    return Q.queue_counts(stored_warehouse(spark, folder, "posted"))
 
 
 def claim_details(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claim_details(warehouse(spark, folder))
+    return Q.claim_details(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def claim_timelines(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claim_timelines(warehouse(spark, folder))
+    return Q.claim_timelines(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
 def tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,7 +454,7 @@ def driver_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_insights(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.priority_insights(warehouse(spark, folder))
+    return recovery.priority_insights(stored_warehouse(spark, folder, "posted"))
 
 
 def recovery_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,7 +462,7 @@ def recovery_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recovery_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.recovery_preview(warehouse(spark, folder))
+    return recovery.recovery_preview(stored_warehouse(spark, folder, "posted"))
 
 
 def recovery_scenarios(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,19 +99,22 @@ class Warehouse:
             raise MissingTablesError(missing, folder)
         return cls(spark, LazyTables(spark, paths, fmt), as_of=as_of, start=start)
 
-    def checkpoint(self, *keys: str) -> Warehouse:
-        """Write derived tables once to the session's checkpoint folder and read them back.
+    def materialize(self, *keys: str) -> Warehouse:
+        """Write derived tables once as Parquet below the checkpoint folder and read them back.
 
         Jobs that combine many reports call this so every branch of their plan
-        reads the stored rows instead of re-deriving them, and a lost executor
-        only re-reads files instead of replaying the whole lineage.
+        reads the stored rows (with column pruning and filter push-down) instead
+        of re-deriving them, and a lost executor only re-reads files instead of
+        replaying the lineage.
         """
-        from claimflow.session import checkpoint_root
+        from claimflow.session import work_dir
 
-        checkpoint_root(self.spark)
+        root = work_dir(self.spark, "stored-facts")
         for key in keys:
             df = self._memo[key] if key in self._memo else getattr(self, key)
-            self._memo[key] = df.checkpoint(eager=True)
+            path = f"{root}/{key}"
+            df.write.mode("errorifexists").parquet(path)
+            self._memo[key] = self.spark.read.parquet(path)
         return self
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
