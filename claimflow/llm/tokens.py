@@ -50,31 +50,33 @@ def piece(key: str) -> str:
 
 
 class Library:
-    """The tokenizers library for many short strings at a time."""
+    """The tokenizers library for many short strings at a time.
 
-    def __init__(self, path: str):
+    Strings are joined and encoded together. What stands between them must be one token that
+    takes nothing from its neighbours: by default a special token, at which the library cuts
+    before all else; words without white space can have a cheaper one between spaces.
+    """
+
+    def __init__(self, path: str, between: str | None = None):
         self.tokenizer = Tokenizer.from_file(path)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, mark = min(special.items())
-        self.mark = mark.content
-        self.special = [x.content for x in special.values()]
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.between = between or self.special[0]
+        self.mark = self.between.strip()
+        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, without begin or end tokens.
-
-        Texts are joined by a special token, at which the library cuts before all else.
-        """
+        """The ids of each text, without begin or end tokens."""
         plain = [x for x in texts if self.mark not in x]
-        joined = self.tokenizer.encode(self.mark.join(plain), add_special_tokens=False).ids if plain else []
+        joined = self.tokenizer.encode(self.between.join(plain), add_special_tokens=False).ids if plain else []
         found = np.array(joined, np.uint32)
-        cuts = np.flatnonzero(found == self.mark_id)
-        parts = iter(np.split(found, cuts))
-        for k, text in enumerate(texts):
+        cuts = np.flatnonzero(found == self.mark_id).tolist()
+        parts = zip([0, *(x + 1 for x in cuts)], [*cuts, len(found)], strict=True)
+        for text in texts:
             if self.mark in text:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
             else:
-                part = next(parts)
-                yield part[1:] if len(part) and part[0] == self.mark_id else part
+                start, stop = next(parts)
+                yield found[start:stop]
 
 
 class WordTable:
@@ -101,4 +103,4 @@ class WordTable:
 @lru_cache(maxsize=1)
 def bare_word_table(path: str) -> WordTable:
     """One table for all tasks of a Python worker."""
-    return WordTable(bare_words, Library(path).ids)
+    return WordTable(bare_words, Library(path, " \x01 ").ids)
