@@ -115,11 +115,12 @@ def drop_recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     line together. Null texts stay null. Documents may end up empty; they are not removed here.
     """
     dropped = recurring_lines(docs, least).groupBy("row_key").agg(F.collect_set("line").alias("_dropped"))
+    # The lists of dropped lines grow with the corpus, so they are never broadcast.
     stays = lambda _, i: ~F.array_contains("_dropped", i)
     rest = F.array_join(F.filter(F.split("text", "\n", -1), stays), "\n")
     return (
         docs.withColumn("_key", row_key())
-        .join(stored(dropped, "dropped-lines").withColumnRenamed("row_key", "_key"), "_key", "left")
+        .join(stored(dropped, "dropped-lines").withColumnRenamed("row_key", "_key").hint("merge"), "_key", "left")
         .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest))
         .withColumn("dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0)))
         .drop("_key", "_dropped")
