@@ -153,7 +153,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return (
         measures(docs)
         .select("*", *_keys())
-        .join(lost, same, "left")
+        .join(lost.hint("merge"), same, "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
         .withColumn(
             "kept", F.expr(f"not base_failed and 100 * (n_words - removed_words) >= {KEPT_PERCENT} * n_words")
