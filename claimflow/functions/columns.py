@@ -156,3 +156,10 @@ def dec_lit(value, precision: int = 38, scale: int = 10) -> Column:
 def month_label(d: Column | str) -> Column:
     """'Jan 2025' style label of a date's month."""
     return F.date_format(col_or(d), "MMM yyyy")
+
+
+def page_limit(limit: int, most: int) -> int:
+    """The rows asked for; more than a page can have is an error, not a shorter page."""
+    if not 0 <= int(limit) <= most:
+        raise ValueError(f"limit must lie between 0 and {most}")
+    return int(limit)

@@ -9,17 +9,17 @@ form a table with one row per partition, whose running sum is the offset of
 each partition. That table is bounded by the partition count, not the data, so
 broadcasting it is safe.
 
-The sorted slices are persisted (memory, spilling to disk) so that the count
-pass and the numbering pass read the same partitions; a lost block is rebuilt
-from the same shuffle, with the same range bounds, so numbering is repeatable.
+The sorted slices are written once to a new shared folder with each row's place, and both the
+count pass and the numbering pass read that copy. Every run sorts its own input anew.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import work_dir
+
 _LOW_BITS = 33
 
 
@@ -34,24 +34,18 @@ def global_rank(
     order: list[Column | str],
     rank_col: str = "row_rank",
     partitions: int | None = None,
-    owner: list | None = None,
 ) -> DataFrame:
-    """Add the 1-based rank of each row in `order`; the order must be total.
-
-    The persisted sorted slices are appended to `owner` (when given) so the
-    caller can release them once the result has been used.
-    """
+    """Add the 1-based rank of each row in `order`; the order must be total."""
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
+    path = f"{work_dir(df.sparkSession, 'ranked')}/slices"
+    (
         df.repartitionByRange(_partitions(df, partitions), *keys)
         .sortWithinPartitions(*keys)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if owner is not None:
-        owner.append(ranged)
-    numbered = ranged.withColumn("_kid", F.monotonically_increasing_id()).withColumn(
-        "_kpart", F.shiftright(F.col("_kid"), _LOW_BITS)
+        .withColumn("_kid", F.monotonically_increasing_id())
+        .withColumn("_kpart", F.shiftright(F.col("_kid"), _LOW_BITS))
+        .write.parquet(path)
     )
+    numbered = df.sparkSession.read.parquet(path)
     counts = numbered.groupBy("_kpart").agg(F.count(F.lit(1)).alias("_kn"))
     offsets = counts.select(
         "_kpart",
@@ -83,10 +77,9 @@ def assign_business_keys(
     order: list[Column | str],
     start_after: Column | int = 0,
     partitions: int | None = None,
-    owner: list | None = None,
 ) -> DataFrame:
     """Number rows 1.. in `order` (after `start_after`) as prefix-padded keys."""
-    ranked = global_rank(df, order, rank_col="_krank", partitions=partitions, owner=owner)
+    ranked = global_rank(df, order, rank_col="_krank", partitions=partitions)
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return ranked.withColumn(
         key_col, format_key(prefix, F.col("_krank") + base, width)

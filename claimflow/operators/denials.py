@@ -223,7 +223,7 @@ def denial_worklist(
     offset: int = 0,
 ) -> DataFrame:
     """A filtered page of denials, largest first, with the total match count."""
-    limit = max(0, min(int(limit), policy.MAX_LIST_PAGE))
+    limit = C.page_limit(limit, policy.MAX_LIST_PAGE)
     offset = max(0, int(offset))
     rows = (
         w.denials.join(

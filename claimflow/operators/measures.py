@@ -93,7 +93,12 @@ def quality_measures(w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None) -
         claims.select("claim_id", *by), "claim_id"
     )
     lag = _group(pays, by).agg(F.avg("days_to_payment").alias("avg_days_to_payment"))
-    joined = per_group.join(lag, by, "left") if by else C.combine_rows(per_group, lag)
+    if by:
+        # A missing attribute is a group of its own, with its own payments.
+        same = [per_group[c].eqNullSafe(lag[c]) for c in by]
+        joined = per_group.join(lag, same, "left").select(per_group["*"], lag["avg_days_to_payment"])
+    else:
+        joined = C.combine_rows(per_group, lag)
     return joined.select(
         *by,
         "total_claims",

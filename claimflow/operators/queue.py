@@ -113,7 +113,7 @@ def claims_queue(
     offset: int = 0,
 ) -> DataFrame:
     filters = filters or QueueFilters()
-    limit = max(0, min(int(limit), policy.MAX_QUEUE_PAGE))
+    limit = C.page_limit(limit, policy.MAX_QUEUE_PAGE)
     offset = max(0, int(offset))
     rows = queue_rows(w).where(filters.condition())
     order = queue_order(sort)

@@ -132,7 +132,9 @@ def priority_insights(w: Warehouse, k: int = 6) -> DataFrame:
 
 def recovery_selection(w: Warehouse, claim_count: int = 50) -> DataFrame:
     """The top open claims by score, then balance, then claim id, with their rank."""
-    n = max(1, min(int(claim_count), MAX_RECOVERY_CLAIMS))
+    n = int(claim_count)
+    if not 1 <= n <= MAX_RECOVERY_CLAIMS:
+        raise ValueError(f"claim_count must lie between 1 and {MAX_RECOVERY_CLAIMS}")
     order = [
         F.col("priority_score").desc(),
         F.col("outstanding_amount").desc_nulls_last(),

@@ -239,7 +239,7 @@ def task_worklist(
     limit: int = 100,
     offset: int = 0,
 ) -> DataFrame:
-    limit = max(0, min(int(limit), policy.MAX_LIST_PAGE))
+    limit = C.page_limit(limit, policy.MAX_LIST_PAGE)
     offset = max(0, int(offset))
     tasks = w.tasks.withColumn("is_overdue", C.is_overdue_task(w.as_of))
     if status:

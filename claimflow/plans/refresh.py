@@ -175,10 +175,10 @@ def sample_extract(w: Warehouse, n: int = 50) -> DataFrame:
 
     parts = []
     for table, df, key in (
-        ("claims", w.claims, "claim_id"),
-        ("denials", w.denials, "denial_id"),
-        ("payments", w.payments, "payment_id"),
-        ("snapshots", w.snapshots, "snapshot_id"),
+        ("warehouse_claims", w.claims, "claim_id"),
+        ("denial_records", w.denials, "denial_id"),
+        ("payment_ledger", w.payments, "payment_id"),
+        ("ar_snapshots", w.snapshots, "snapshot_id"),
     ):
         first = df.select(F.col(key).alias("key_value")).orderBy(F.col("key_value").cast("binary")).limit(n)
         parts.append(
@@ -202,10 +202,10 @@ PROVIDER_DIRECTORY_UPSERT_SQL = "SELECT * FROM directory"
 
 SAMPLE_EXTRACT_SQL = """
 SELECT table_name, CAST(row_rank AS INTEGER) AS row_rank, key_value FROM (
-    SELECT 'claims' AS table_name, row_number() OVER (ORDER BY encode(claim_id)) AS row_rank, claim_id AS key_value
+    SELECT 'warehouse_claims' AS table_name, row_number() OVER (ORDER BY encode(claim_id)) AS row_rank, claim_id AS key_value
         FROM wc
-    UNION ALL SELECT 'denials', row_number() OVER (ORDER BY encode(denial_id)), denial_id FROM denial_records
-    UNION ALL SELECT 'payments', row_number() OVER (ORDER BY encode(payment_id)), payment_id FROM payment_ledger
-    UNION ALL SELECT 'snapshots', row_number() OVER (ORDER BY encode(snapshot_id)), snapshot_id FROM ar_snapshots)
+    UNION ALL SELECT 'denial_records', row_number() OVER (ORDER BY encode(denial_id)), denial_id FROM denial_records
+    UNION ALL SELECT 'payment_ledger', row_number() OVER (ORDER BY encode(payment_id)), payment_id FROM payment_ledger
+    UNION ALL SELECT 'ar_snapshots', row_number() OVER (ORDER BY encode(snapshot_id)), snapshot_id FROM ar_snapshots)
 WHERE row_rank <= 50
 """

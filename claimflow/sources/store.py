@@ -52,7 +52,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             .option("encoding", "UTF-8")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     elif fmt == "parquet":
