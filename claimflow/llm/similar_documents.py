@@ -5,8 +5,9 @@ if they share a shingle among their first, rarest ones, their prefixes. Sets of
 and equal prefix form a group that enters the join once. Within the groups that share a
 prefix shingle, every member is compared with one leader, so a family of thousands of
 copies costs as many comparisons as it has members. The pairs which these comparisons
-leave open are then narrowed by size, by the place of the shared shingle and by the
-triangle inequality of the Jaccard distance, expanded to the members, and compared too.
+leave open are then narrowed by size, by the place of the shared shingle, by the triangle
+inequality of the Jaccard distance and by a sketch of each set, which shows how many
+shingles two sets do not share at least. What remains is compared too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from claimflow.llm.tables import documents, histogram, histogram_rows, stored
 from claimflow.llm.words import mixed, shingle_sets, slices, windows, words
 
 COUNTERS = 1 << 20
+#: A sketch has so many numbers of 64 bits; each bit tells whether an odd number of shingles falls on it.
+SKETCH = 16
 SHINGLE_WORDS = 5
 PERCENT = 80
 
@@ -49,7 +52,9 @@ def similar_documents_report(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(documents(spark, folder))
 
 
-_PREFIX_ROW = "doc_id long, text_hash long, n_shingles long, set_id long, group_id long, prefix array<long>"
+_PREFIX_ROW = (
+    "doc_id long, text_hash long, n_shingles long, set_id long, group_id long, prefix array<long>, sketch array<long>"
+)
 
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -71,7 +76,7 @@ def _prefixes(common, width: int, percent: int):
         counts = common.value
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, set_ids, group_ids, prefixes = [], [], [], []
+                sizes, set_ids, group_ids, prefixes, sketches = [], [], [], [], []
                 for shingles in shingle_sets(part.column("text"), width):
                     n = len(shingles)
                     sizes.append(n)
@@ -80,6 +85,7 @@ def _prefixes(common, width: int, percent: int):
                     prefix = shingles[rank[: n - -(-percent * n // 100) + 1]] if n else shingles
                     group_ids.append(_digest(np.append(prefix, np.uint64(n))))
                     prefixes.append(prefix)
+                    sketches.append(_sketch(shingles))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.record_batch(
                     [
@@ -91,8 +97,9 @@ def _prefixes(common, width: int, percent: int):
                         pa.ListArray.from_arrays(
                             pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64))
                         ),
+                        pa.array(sketches, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "text_hash", "n_shingles", "set_id", "group_id", "prefix"],
+                    names=["doc_id", "text_hash", "n_shingles", "set_id", "group_id", "prefix", "sketch"],
                 )
 
     return rows
@@ -103,16 +110,25 @@ def _digest(values: np.ndarray) -> np.uint64:
     return mixed(np.array([np.sum(mixed(values), dtype=np.uint64) + np.uint64(len(values))], np.uint64))[0]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits in which two sets differ number no more than the shingles that only one of them has."""
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set_ids that connect all sets which similar pairs connect."""
     members = sets.groupBy("set_id").agg(
-        F.min("group_id").alias("group_id"), F.min("n_shingles").alias("n"), F.min("doc_id").alias("doc_id")
+        F.min("group_id").alias("group_id"),
+        F.min("n_shingles").alias("n"),
+        F.min("doc_id").alias("doc_id"),
+        *(F.min(F.col("sketch")[i]).alias(f"sketch_{i}") for i in range(SKETCH)),
     )
     groups = sets.groupBy("group_id").agg(
         F.min("set_id").alias("leader"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")
     )
     members = stored(
-        members.join(groups.select("group_id", "leader"), "group_id").select("set_id", "leader", "n", "doc_id"),
+        members.join(groups.select("group_id", "leader"), "group_id").drop("group_id"),
         "shingle-groups",
     )
     entries = groups.select("leader", "n", F.posexplode("prefix").alias("place", "shingle"))
@@ -145,6 +161,12 @@ def _may_reach(n: str, place: str, other_n: str, other_place: str, percent: int)
     return (100 + percent) * F.least(n - place, other_n - other_place) >= percent * (n + other_n)
 
 
+def _sketches_may_reach(percent: int) -> Column:
+    """Whether the bits in which two sketches differ leave room for enough common shingles."""
+    bits = " + ".join(f"bit_count(sketch_{i} ^ other_sketch_{i})" for i in range(SKETCH))
+    return F.expr(f"{100 + percent} * ({bits}) <= {100 - percent} * (n + other_n)")
+
+
 def _similar(percent: int) -> Column:
     return F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
 
@@ -153,6 +175,7 @@ def _open_pairs(
     shared: DataFrame, members: DataFrame, compared: DataFrame, parts: DataFrame, percent: int
 ) -> DataFrame:
     """Pairs in one block or group, not yet connected, which the head's distances do not rule out."""
+    sketch = [f"sketch_{i}" for i in range(SKETCH)]
     far = (100 - percent) / 100 + 1e-9
     distance = F.expr("1 - common / (n_a + n_b - common)")
     known = compared.select("a", "b", distance.alias("distance"))
@@ -164,7 +187,7 @@ def _open_pairs(
             known.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), F.col("distance").alias("off")),
             ["leader", "set_id"],
             "left",
-        ).select("leader", "set_id", "n", F.coalesce("off", F.lit(0.0)).alias("off")),
+        ).select("leader", "set_id", "n", F.coalesce("off", F.lit(0.0)).alias("off"), *sketch),
         "set_id",
         "part",
     )
@@ -201,6 +224,7 @@ def _open_pairs(
             (F.col("distance") - F.col("off")).alias("least"),
             (F.col("distance") + F.col("off")).alias("most"),
             "head",
+            *sketch,
         )
     )
     grouped = own.join(loose.select("leader").distinct(), "leader", "left_semi").select(
@@ -212,6 +236,7 @@ def _open_pairs(
         F.col("off").alias("least"),
         F.col("off").alias("most"),
         F.col("leader").alias("head"),
+        *sketch,
     )
     placed = stored(of(placed.union(grouped), "head", "head_part"), "open-blocks")
     x = reduce(lambda df, c: df.withColumnRenamed(c, f"other_{c}"), placed.columns, placed).where(
@@ -223,7 +248,7 @@ def _open_pairs(
     once = F.expr("part = head_part or set_id < other_set_id")
     return (
         placed.join(x, (F.col("block") == F.col("other_block")) & (F.col("part") != F.col("other_part")) & once & apart)
-        .where(_may_reach("n", "place", "other_n", "other_place", percent))
+        .where(_may_reach("n", "place", "other_n", "other_place", percent) & _sketches_may_reach(percent))
         .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
         .distinct()
     )
