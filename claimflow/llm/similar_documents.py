@@ -5,15 +5,14 @@ if they share a shingle among their first, rarest ones, their prefixes. Sets of
 and equal prefix form a group that enters the join once. Within the groups that share a
 prefix shingle, every member is compared with one leader, so a family of thousands of
 copies costs as many comparisons as it has members. The pairs which these comparisons
-leave open are then narrowed by size, by the place of the shared shingle, by the triangle
-inequality of the Jaccard distance and by a sketch of each set, which shows how many
-shingles two sets do not share at least. What remains is compared too.
+leave open are then expanded to the members and compared too. Before any comparison, pairs
+are narrowed by size, by the place of the shared shingle and by a sketch of each set, which
+shows how many shingles two sets do not share at least.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ from claimflow.llm.words import mixed, shingle_sets, slices, windows, words
 
 COUNTERS = 1 << 20
 #: A sketch has so many numbers of 64 bits; each bit tells whether an odd number of shingles falls on it.
-SKETCH = 16
+SKETCH = 8
+SKETCHES = [f"sketch_{i}" for i in range(SKETCH)]
 SHINGLE_WORDS = 5
 PERCENT = 80
 
@@ -122,7 +122,7 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         F.min("group_id").alias("group_id"),
         F.min("n_shingles").alias("n"),
         F.min("doc_id").alias("doc_id"),
-        *(F.min(F.col("sketch")[i]).alias(f"sketch_{i}") for i in range(SKETCH)),
+        *(F.min(F.col("sketch")[i]).alias(name) for i, name in enumerate(SKETCHES)),
     )
     groups = sets.groupBy("group_id").agg(
         F.min("set_id").alias("leader"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")
@@ -132,27 +132,33 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         "shingle-groups",
     )
     entries = groups.select("leader", "n", F.posexplode("prefix").alias("place", "shingle"))
-    blocks = entries.groupBy("shingle").agg(
+    # Most shingles occur once. They leave before anything but their number is gathered.
+    repeated = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = stored(entries.join(repeated, "shingle"), "repeated-shingles")
+    heads = shared.groupBy("shingle").agg(
         F.min("leader").alias("head"),
         F.min_by("n", "leader").alias("head_n"),
         F.min_by("place", "leader").alias("head_place"),
-        F.count(F.lit(1)).alias("size"),
     )
-    shared = stored(entries.join(blocks.where("size > 1"), "shingle").where("leader != head"), "shared-shingles")
-    near_head = _may_reach("n", "place", "head_n", "head_place", percent)
+    shared = stored(shared.join(heads, "shingle"), "shared-shingles")
     pairs = (
-        shared.where(near_head)
+        shared.where(_may_reach("n", "place", "head_n", "head_place", percent) & (F.col("leader") != F.col("head")))
         .select(F.col("head").alias("a"), F.col("leader").alias("b"))
         .union(members.where("set_id != leader").select("leader", "set_id"))
         .distinct()
     )
-    compared = stored(_compare(docs, members, pairs, width), "compared-leaders")
-    linked = compared.where(_similar(percent)).select("a", "b")
+    own = members.select(F.col("set_id").alias("a"), "n", *SKETCHES)
+    pairs = pairs.join(own, "a").join(_other(own), F.col("b") == F.col("other_a")).where(_sketches_may_reach(percent))
+    linked = stored(_similar_pairs(docs, members, pairs.select("a", "b"), width, percent), "linked-leaders")
     parts = stored(smallest_reachable(linked), "leader-components")
-    rest = stored(_open_pairs(shared, members, compared, parts, percent), "open-pairs")
+    rest = stored(_open_pairs(shared, members, parts, percent), "open-pairs")
     if rest.isEmpty():
         return linked
-    return linked.union(_compare(docs, members, rest, width).where(_similar(percent)).select("a", "b"))
+    return linked.union(_similar_pairs(docs, members, rest, width, percent))
+
+
+def _other(df: DataFrame) -> DataFrame:
+    return df.select([F.col(x).alias(f"other_{x}") for x in df.columns])
 
 
 def _may_reach(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
@@ -163,99 +169,49 @@ def _may_reach(n: str, place: str, other_n: str, other_place: str, percent: int)
 
 def _sketches_may_reach(percent: int) -> Column:
     """Whether the bits in which two sketches differ leave room for enough common shingles."""
-    bits = " + ".join(f"bit_count(sketch_{i} ^ other_sketch_{i})" for i in range(SKETCH))
+    bits = " + ".join(f"bit_count({x} ^ other_{x})" for x in SKETCHES)
     return F.expr(f"{100 + percent} * ({bits}) <= {100 - percent} * (n + other_n)")
 
 
-def _similar(percent: int) -> Column:
-    return F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
-
-
-def _open_pairs(
-    shared: DataFrame, members: DataFrame, compared: DataFrame, parts: DataFrame, percent: int
-) -> DataFrame:
-    """Pairs in one block or group, not yet connected, which the head's distances do not rule out."""
-    sketch = [f"sketch_{i}" for i in range(SKETCH)]
-    far = (100 - percent) / 100 + 1e-9
-    distance = F.expr("1 - common / (n_a + n_b - common)")
-    known = compared.select("a", "b", distance.alias("distance"))
-    of = lambda df, column, name: df.join(
-        parts.select(F.col("node").alias(column), F.col("root").alias(name)), column, "left"
-    ).withColumn(name, F.coalesce(name, column))
-    own = of(
-        members.join(
-            known.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), F.col("distance").alias("off")),
-            ["leader", "set_id"],
-            "left",
-        ).select("leader", "set_id", "n", F.coalesce("off", F.lit(0.0)).alias("off"), *sketch),
-        "set_id",
-        "part",
-    )
-    own = stored(own, "group-members")
-    in_blocks = of(
-        of(shared.select("shingle", "leader", "head", "place"), "leader", "leader_part"), "head", "head_part"
-    )
-    loose = own.join(own.select(F.col("set_id").alias("leader"), F.col("part").alias("leader_part")), "leader").where(
-        "part != leader_part"
-    )
+def _open_pairs(shared: DataFrame, members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one block or group that are not yet connected and could be similar."""
+
+    def with_part(df: DataFrame, column: str, name: str) -> DataFrame:
+        roots = parts.select(F.col("node").alias(column), F.col("root").alias(name))
+        return df.join(roots, column, "left").withColumn(name, F.coalesce(name, column))
+
+    own = stored(with_part(members.drop("doc_id"), "set_id", "part"), "group-members")
+    leaders = own.where("set_id = leader").select("leader", F.col("part").alias("leader_part"))
+    loose = own.join(leaders, "leader").where("part != leader_part").select("leader").distinct()
     # Blocks in which all belong together with the head, members included, are done.
+    in_blocks = with_part(shared.select("shingle", "leader", "head"), "leader", "leader_part")
+    in_blocks = with_part(in_blocks, "head", "head_part")
     unsettled = (
         in_blocks.where("leader_part != head_part")
         .select("shingle")
-        .union(shared.join(loose.select("leader").distinct(), "leader", "left_semi").select("shingle"))
+        .union(shared.join(loose, "leader", "left_semi").select("shingle"))
         .distinct()
     )
-    in_blocks = in_blocks.join(unsettled, "shingle", "left_semi").join(
-        known.select(F.col("a").alias("head"), F.col("b").alias("leader"), "distance"), ["head", "leader"], "left"
-    )
-    heads = shared.join(unsettled, "shingle", "left_semi").select(
-        "shingle", F.col("head").alias("leader"), F.col("head_place").alias("place"), F.lit(0.0).alias("distance"), "head"
-    )
-    placed = (
-        in_blocks.select("shingle", "leader", "place", "distance", "head")
-        .union(heads.distinct())
-        .join(own, "leader")
-        .select(
-            F.col("shingle").alias("block"),
-            "set_id",
-            "n",
-            "place",
-            "part",
-            (F.col("distance") - F.col("off")).alias("least"),
-            (F.col("distance") + F.col("off")).alias("most"),
-            "head",
-            *sketch,
-        )
-    )
-    grouped = own.join(loose.select("leader").distinct(), "leader", "left_semi").select(
-        F.col("leader").alias("block"),
-        "set_id",
-        "n",
-        F.lit(0).alias("place"),
-        "part",
-        F.col("off").alias("least"),
-        F.col("off").alias("most"),
-        F.col("leader").alias("head"),
-        *sketch,
-    )
-    placed = stored(of(placed.union(grouped), "head", "head_part"), "open-blocks")
-    x = reduce(lambda df, c: df.withColumnRenamed(c, f"other_{c}"), placed.columns, placed).where(
-        "other_part != other_head_part"
-    )
-    apart = F.coalesce(
-        (F.col("least") - F.col("other_most") <= far) & (F.col("other_least") - F.col("most") <= far), F.lit(True)
-    )
+    columns = ["leader", "place", "head"]
+    in_blocks = shared.join(unsettled, "shingle", "left_semi").select(F.col("shingle").alias("block"), *columns)
+    in_groups = loose.withColumns({"block": F.col("leader"), "place": F.lit(0), "head": F.col("leader")})
+    in_groups = in_groups.select("block", *columns)
+    placed = with_part(in_blocks.union(in_groups).join(own, "leader").drop("leader"), "head", "head_part").drop("head")
+    placed = stored(placed, "open-blocks")
     once = F.expr("part = head_part or set_id < other_set_id")
     return (
-        placed.join(x, (F.col("block") == F.col("other_block")) & (F.col("part") != F.col("other_part")) & once & apart)
+        placed.join(
+            _other(placed).where("other_part != other_head_part"),
+            (F.col("block") == F.col("other_block")) & (F.col("part") != F.col("other_part")) & once,
+        )
         .where(_may_reach("n", "place", "other_n", "other_place", percent) & _sketches_may_reach(percent))
         .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
         .distinct()
     )
 
 
-def _compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """Sizes and common shingles of pairs of sets, made anew from the texts that take part."""
+def _similar_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of sets that are similar, by shingles made anew from the texts that take part."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = stored(wanted.join(members.select("set_id", "doc_id"), "set_id"), "wanted-sets")
@@ -279,13 +235,9 @@ def _compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int)
     return (
         pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .select(
-            "a",
-            "b",
-            F.size("of_a").alias("n_a"),
-            F.size("of_b").alias("n_b"),
-            F.size(F.array_intersect("of_a", "of_b")).alias("common"),
-        )
+        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+        .where(F.expr(f"100 * common >= {percent} * (size(of_a) + size(of_b) - common)"))
+        .select("a", "b")
     )
 
 

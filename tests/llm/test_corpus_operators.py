@@ -75,6 +75,28 @@ def test_similar_documents(docs, rows, empty):
     assert similar_documents.similar_documents(empty).count() == 0
 
 
+def test_families_of_near_copies_that_only_chains_connect(spark):
+    """Each text differs from the next by one word, and far ones are not similar to the first."""
+    chains = [[f"c{c}w{k}" for k in range(120)] for c in range(3)]
+    rows = []
+    for c, text in enumerate(chains):
+        for step in range(40):
+            text[(37 * step) % 120] = f"new{c}x{step}"
+            rows.append((1000 * c + step, " ".join(text)))
+    random.Random(3).shuffle(rows)
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(k, k - k % 1000) for k, _ in rows}
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    pick = np.random.default_rng(1)
+    for size in (1, 30, 300, 5000):
+        values = pick.integers(0, 1 << 63, size + 40, dtype=np.uint64)
+        a, b = similar_documents._sketch(values[:size]), similar_documents._sketch(values[size // 9 :])
+        differing = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert differing <= size // 9 + 40
+
+
 def test_token_counts(docs, rows, empty):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     count = lambda text: len(library.encode(text or "", add_special_tokens=False).ids)
