@@ -103,7 +103,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids, doc_ids, sizes, sums, rare, times = [], [], [], [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                     found = Counter(split(text or ""))
-                    unknown = found.keys() - table.keys()
+                    unknown = [x for x in found if x not in table]
                     ids += [row_id] * (1 + len(unknown))
                     doc_ids += [doc_id] * (1 + len(unknown))
                     sizes += [len((text or "").encode())] + [0] * len(unknown)
