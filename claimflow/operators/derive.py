@@ -11,7 +11,7 @@ exchange. Small reference tables are joined by Spark's size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow import policy
@@ -441,6 +441,28 @@ def provider_directory_upsert(providers: DataFrame, updates: DataFrame) -> DataF
     )
 
 
+def provider_history(providers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that a provider's directory entry has held, with its validity period.
+
+    The entry as first given has no start, the last one no end. Changes at the same time
+    count once, by the rule of `provider_directory_upsert`.
+    """
+    changes = latest_by_key(
+        updates.select(*PROVIDER_COLUMNS, "updated_at"), ["provider_id", "updated_at"], ["provider_name", "npi_fake"]
+    )
+    first = providers.select(*PROVIDER_COLUMNS).distinct().withColumn("updated_at", F.lit(None).cast("timestamp"))
+    in_time = Window.partitionBy("provider_id").orderBy(F.col("updated_at").asc_nulls_first())
+    following = F.lead("updated_at").over(in_time)
+    return first.unionByName(changes).select(
+        "provider_id",
+        F.row_number().over(in_time).alias("version"),
+        *[c for c in PROVIDER_COLUMNS if c != "provider_id"],
+        F.col("updated_at").alias("valid_from"),
+        following.alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 # An independent statement of the warehouse derivations above, used by the
 # tests to check the Spark plans. Raw feeds are views named after the feeds.
@@ -648,3 +670,20 @@ FROM (SELECT CAST(x AS DATE) AS d FROM range(
             + INTERVAL 1 DAY,
         INTERVAL 1 DAY) t(x))
 """
+
+PROVIDER_HISTORY_SQL = """
+WITH changes AS (
+    SELECT * FROM provider_updates
+    QUALIFY row_number() OVER (PARTITION BY provider_id, updated_at ORDER BY provider_name DESC, npi_fake DESC) = 1),
+states AS (
+    SELECT DISTINCT provider_id, provider_name, specialty, facility_id, city, state, npi_fake,
+        CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM providers
+    UNION ALL
+    SELECT provider_id, provider_name, specialty, facility_id, city, state, npi_fake, updated_at FROM changes),
+periods AS (
+    SELECT *, row_number() OVER p AS version, lead(valid_from) OVER p AS valid_to
+    FROM states WINDOW p AS (PARTITION BY provider_id ORDER BY valid_from NULLS FIRST))
+SELECT provider_id, version, provider_name, specialty, facility_id, city, state, npi_fake, valid_from, valid_to,
+    valid_to IS NULL AS is_current
+FROM periods
+"""

@@ -243,6 +243,33 @@ def priority_measures(w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None)
 # Report tables --------------------------------------------------------------
 
 
+def recoverable_revenue_measure(
+    w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None, claim_count: int = 50, recovery_rate: float = 0.40
+) -> DataFrame:
+    """Revenue recoverable per slice by working its top open claims, ties with the last one included.
+
+    As ties count, each slice takes whole scores. Only sums per score are ranked, so a slice
+    of any size needs no sorting of its claims.
+    """
+    by = list(by)
+    claims = _filtered(w, where).where(F.col("is_open")).select("claim_id", *by)
+    scores = S.scored_claims(w).select("claim_id", "priority_score", F.col("outstanding_amount").alias("_balance"))
+    levels = claims.join(scores, "claim_id").groupBy(*by, "priority_score").agg(
+        F.count(F.lit(1)).alias("_claims"),
+        F.sum(F.greatest(F.coalesce("_balance", F.lit(0)), F.lit(0))).alias("_base"),
+    )
+    higher = Window.partitionBy(*by).orderBy(F.desc("priority_score")).rowsBetween(Window.unboundedPreceding, -1)
+    taken = levels.withColumn("_above", F.coalesce(F.sum("_claims").over(higher), F.lit(0))).where(
+        F.col("_above") < claim_count
+    )
+    return taken.groupBy(*by).agg(
+        F.sum("_claims").alias("selected_claim_count"), F.sum("_base").cast("decimal(22,2)").alias("at_risk_base")
+    ).withColumn(
+        "estimated_recoverable_revenue",
+        F.round(F.col("at_risk_base") * C.dec_lit(recovery_rate, 12, 10), 2).cast("decimal(22,2)"),
+    )
+
+
 def top_payers_by_denied(w: Warehouse, k: int = 5) -> DataFrame:
     records = w.denial_facts.join(w.claims.select("claim_id", "payer_id"), "claim_id")
     grouped = records.groupBy("payer_id").agg(
@@ -527,3 +554,14 @@ SELECT denial_category, CAST(year(claim_submission_date) AS INTEGER) AS year,
 FROM rec WHERE denial_category IN (SELECT denial_category FROM top)
 GROUP BY 1, 2, 3
 """
+
+RECOVERABLE_REVENUE_MEASURE_SQL = """
+WITH {scored},
+ranked AS (
+    SELECT wc.payer_id, greatest(coalesce(wc.outstanding_amount, 0), 0) AS balance,
+        rank() OVER (PARTITION BY wc.payer_id ORDER BY s.score DESC) AS place
+    FROM wc JOIN scored s ON wc.claim_id = s.claim_id WHERE wc.is_open)
+SELECT payer_id, count(*) AS selected_claim_count, sum(balance) AS at_risk_base,
+    round(sum(balance) * 0.40, 2) AS estimated_recoverable_revenue
+FROM ranked WHERE place <= 50 GROUP BY payer_id
+""".replace("{scored}", S.SCORED_CTE_SQL.strip())

@@ -8,6 +8,8 @@ then run over one row per payer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -330,6 +332,42 @@ def payer_focus(w: Warehouse) -> DataFrame:
     return picks[0].unionByName(picks[1]).unionByName(picks[2])
 
 
+LEAST_SHORTFALL = Decimal("0.02")
+
+
+def underpaid_claims(w: Warehouse) -> DataFrame:
+    """Settled claims whose payer has sent less than its contracted portion, reversals counted."""
+    settled = w.claims.where("claim_status = 'Paid' or (claim_status = 'Closed' and not is_denied)")
+    received = (
+        w.table("remittances")
+        .select("claim_id", "remit_id", "paid_amount")
+        .dropDuplicates(["claim_id", "remit_id"])
+        .groupBy("claim_id")
+        .agg(F.sum("paid_amount").cast("decimal(22,2)").alias("received_amount"))
+    )
+    none = F.lit(0).cast("decimal(22,2)")
+    expected = F.col("allowed_amount") - F.coalesce("patient_responsibility", F.lit(0))
+    return (
+        settled.join(received, "claim_id", "left")
+        .withColumn("received_amount", F.coalesce("received_amount", none))
+        .withColumn("expected_amount", expected.cast("decimal(22,2)"))
+        .withColumn("shortfall_amount", (F.col("expected_amount") - F.col("received_amount")).cast("decimal(22,2)"))
+        .where(F.col("shortfall_amount") >= F.lit(LEAST_SHORTFALL))
+        .join(w.payers.select("payer_id", "payer_name"), "payer_id", "left")
+        .select(
+            "claim_id",
+            "payer_id",
+            "payer_name",
+            "claim_submission_date",
+            "is_denied",
+            "patient_responsibility",
+            "expected_amount",
+            "received_amount",
+            "shortfall_amount",
+        )
+    )
+
+
 # Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
 
 PAYER_VOLUME_SQL = f"""
@@ -453,3 +491,18 @@ UNION ALL
 SELECT 'largest_ar', payer_id, payer_name, CAST(outstanding_ar AS DOUBLE) FROM (
     SELECT * FROM card WHERE outstanding_ar IS NOT NULL ORDER BY outstanding_ar DESC, risk_rank, payer_id LIMIT 1)
 """.replace("{cards}", _SCORECARD_CTES.strip())
+
+UNDERPAID_CLAIMS_SQL = """
+WITH received AS (
+    SELECT claim_id, sum(paid_amount) AS amount
+    FROM (SELECT DISTINCT claim_id, remit_id, paid_amount FROM remittances) GROUP BY claim_id),
+settled AS (
+    SELECT wc.*, allowed_amount - coalesce(patient_responsibility, 0) AS expected_amount,
+        coalesce(received.amount, 0) AS received_amount
+    FROM wc LEFT JOIN received ON wc.claim_id = received.claim_id
+    WHERE claim_status = 'Paid' OR (claim_status = 'Closed' AND NOT is_denied))
+SELECT claim_id, s.payer_id, payer_name, claim_submission_date, is_denied, patient_responsibility, expected_amount,
+    received_amount, expected_amount - received_amount AS shortfall_amount
+FROM settled s LEFT JOIN payers p ON s.payer_id = p.payer_id
+WHERE expected_amount - received_amount >= 0.02
+"""

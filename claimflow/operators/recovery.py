@@ -203,6 +203,30 @@ def recovery_estimate(w: Warehouse, claim_count: int = 50, recovery_rate: float
     )
 
 
+def recovery_workload(w: Warehouse, claim_count: int = 50, k: int = 6) -> DataFrame:
+    """The recovery selection by priority tier, and its `k` main drivers."""
+    selected = recovery_selection(w, claim_count)
+    tiers = tier_breakdown_of(w.spark, selected).select(
+        F.lit("tier").alias("kind"),
+        F.col("priority_tier").alias("name"),
+        F.col("tier_order").alias("position"),
+        F.lit(None).cast("string").alias("label"),
+        "claim_count",
+        "outstanding_amount",
+    )
+    drivers = driver_breakdown_of(S.priority_drivers(w).join(selected.select("claim_id"), "claim_id", "left_semi"), k)
+    return tiers.unionByName(
+        drivers.select(
+            F.lit("driver").alias("kind"),
+            F.col("category").alias("name"),
+            F.row_number().over(Window.orderBy(F.desc("claims"), "category")).alias("position"),
+            "label",
+            F.col("claims").alias("claim_count"),
+            F.lit(None).cast("decimal(22,2)").alias("outstanding_amount"),
+        )
+    )
+
+
 def recovery_preview(w: Warehouse, claim_count: int = 50, rows: int = 15) -> DataFrame:
     sel = recovery_selection(w, claim_count).where(F.col("rank") <= rows)
     view = S.claims_view(w).select("claim_id", "payer_name", "facility_name")

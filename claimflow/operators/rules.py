@@ -194,6 +194,13 @@ ALERT_COLUMNS = (
 )
 
 
+ALERT_SCHEMA = (
+    "alert_id string, alert_date date, alert_type string, payer_id int, payer_name string, payer_type string, "
+    "total_claims bigint, denied_claims bigint, denial_rate_pct double, threshold_pct double, "
+    "denied_outstanding_amount decimal(22,2), recommended_action string"
+)
+
+
 def payer_alert_generation(w: Warehouse, threshold: float = policy.RULE4_DENIAL_RATE) -> DataFrame:
     """Rule 4: one alert per payer whose denial rate is strictly above the threshold."""
     counts = w.claims.groupBy("payer_id").agg(

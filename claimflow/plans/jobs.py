@@ -110,6 +110,10 @@ def provider_directory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.provider_directory_upsert(spark, warehouse(spark, folder), work_dir(spark, "providers"))
 
 
+def provider_history(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.provider_history(spark, warehouse(spark, folder), work_dir(spark, "provider-history"))
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "warehouse")
     claims, _report, _published = refresh.nightly_refresh(
@@ -282,6 +286,10 @@ def payer_focus(spark: SparkSession, folder: str) -> DataFrame:
     return payers.payer_focus(stored_warehouse(spark, folder, "posted", "payment_facts"))
 
 
+def underpaid_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return payers.underpaid_claims(warehouse(spark, folder))
+
+
 def approx_payment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return payers.approx_payment_lag_quantiles(warehouse(spark, folder))
 
@@ -346,7 +354,8 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validation_report(stored_warehouse(spark, folder))
+    report = quality.validation_report(stored_warehouse(spark, folder))
+    return refresh.stored_validation(spark, report, work_dir(spark, "validation"))[0]
 
 
 # Rules and tasks --------------------------------------------------------------
@@ -372,6 +381,12 @@ def payer_alert_generation(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.payer_alert_generation(spark, warehouse(spark, folder), work_dir(spark, "alerts"))
 
 
+def stored_payer_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "alerts")
+    refresh.payer_alert_generation(spark, warehouse(spark, folder), root)
+    return refresh.stored_payer_alerts(spark, root)
+
+
 def followup_task_generation(spark: SparkSession, folder: str) -> DataFrame:
     w = stored_warehouse(spark, folder, "posted")
     return refresh.followup_task_generation(spark, w, work_dir(spark, "tasks"))
@@ -461,6 +476,10 @@ def recovery_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.recovery_estimate(warehouse(spark, folder))
 
 
+def recovery_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.recovery_workload(stored_warehouse(spark, folder, "posted"))
+
+
 def recovery_preview(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.recovery_preview(stored_warehouse(spark, folder, "posted"))
 
@@ -500,6 +519,10 @@ def priority_measures(spark: SparkSession, folder: str) -> DataFrame:
     return measures.priority_measures(warehouse(spark, folder))
 
 
+def recoverable_revenue_measure(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.recoverable_revenue_measure(stored_warehouse(spark, folder, "posted"))
+
+
 def top_payers_by_denied(spark: SparkSession, folder: str) -> DataFrame:
     return measures.top_payers_by_denied(warehouse(spark, folder))
 

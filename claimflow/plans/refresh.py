@@ -58,18 +58,19 @@ def nightly_refresh(
 ) -> tuple[DataFrame, DataFrame, bool]:
     """Build, validate and (only when every check passes) publish the warehouse.
 
-    Returns (warehouse claims, validation report, published). The validation
-    report is always written under ``<publish_root>/_validation``.
+    Returns (warehouse claims, validation report, published). The report and its
+    verdict are always written under ``<publish_root>/_validation``, so a failed run
+    is marked there by FAIL. Its tables are written but stay out of every manifest.
     """
     materialise(spark, w, stage_root, ("posted", "payment_facts", "snapshot_facts"))
     staged = nightly_tables(w)
     version = store.new_version()
     paths = {}
     for name, df in staged.items():
-        path = store.table_version_path(stage_root, name, version)
+        path = store.table_version_path(publish_root, name, version)
         store.write_dataset(df, path, "parquet")
         paths[name] = path
-    # Validate the staged copies so the checks read exactly what would be published.
+    # Validate the written copies so the checks read exactly what would be published.
     stored = {name: spark.read.parquet(p) for name, p in paths.items()}
     checked = Warehouse(spark, w.raw, as_of=w.as_of, start=w.start)
     checked._memo.update(
@@ -87,13 +88,19 @@ def nightly_refresh(
     )
     report = quality.validation_report(checked, minimums=minimums)
     report_path = store.table_version_path(publish_root, "_validation", version)
-    store.write_dataset(report, report_path, "parquet")
-    report = spark.read.parquet(report_path)
-    passed = report.agg(F.coalesce(F.bool_and("passed"), F.lit(True)).alias("ok")).first()["ok"]
+    report, passed = stored_validation(spark, report, report_path)
     if passed:
         entries = [(name, "parquet", p, stored[name].count()) for name, p in paths.items()]
         store.write_manifest(spark, publish_root, version, entries)
-    return stored["claims"], report, bool(passed)
+    return stored["claims"], report, passed
+
+
+def stored_validation(spark: SparkSession, report: DataFrame, folder: str) -> tuple[DataFrame, bool]:
+    """Write the report and its verdict to `folder`; return the stored rows and whether all passed."""
+    store.write_dataset(report, f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    store.write_dataset(quality.verdict(report), f"{folder}/verdict")
+    return report, spark.read.parquet(f"{folder}/verdict").first()["verdict"] == "PASS"
 
 
 def warehouse_export(spark: SparkSession, w: Warehouse, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -169,6 +176,18 @@ def payer_alert_generation(spark: SparkSession, w: Warehouse, root: str) -> Data
     return store_table(spark, rules.payer_alert_generation(w), root, "payer_alerts")
 
 
+def stored_payer_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that the last run stored under `root`, as stored; without any, no rows."""
+    if "payer_alerts" in store.published_paths(spark, root):
+        return store.read_published(spark, root, "payer_alerts")
+    return spark.createDataFrame([], rules.ALERT_SCHEMA)
+
+
+def provider_history(spark: SparkSession, w: Warehouse, root: str) -> DataFrame:
+    history = derive.provider_history(w.table("providers"), w.table("provider_updates"))
+    return store_table(spark, history, root, "provider_history")
+
+
 def sample_extract(w: Warehouse, n: int = 50) -> DataFrame:
     """The n smallest keys (binary order) of each warehouse fact, as a review sample."""
     from pyspark.sql import Window

@@ -8,7 +8,6 @@ local folder is made and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,10 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Streams remember every remittance, which is more than executor memory holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -44,6 +47,12 @@ def build_session(
     return spark
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark uses for `path`, and the path as it takes it."""
+    resolved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), resolved
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; a new local one only when none is set."""
     sc = spark.sparkContext
@@ -63,8 +72,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a storing job, under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs, resolved = file_system(spark, path)
+    fs.mkdirs(resolved)
     return path

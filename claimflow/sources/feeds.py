@@ -7,13 +7,13 @@ or a directory of part files) or ``<folder>/<name>.csv``.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimflow.session import file_system
 from claimflow.sources.schemas import OPTIONAL_TABLES, RAW_SCHEMAS, RAW_TABLES, REQUIRED_COLUMNS
 
 
@@ -25,22 +25,9 @@ class MissingTablesError(FileNotFoundError):
         super().__init__(f"missing required tables in {folder}: {', '.join(self.missing)}")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, resolved = file_system(spark, path)
+    return bool(fs.exists(resolved))
 
 
 def dataset_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str | None:
@@ -57,10 +44,22 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV read as text, then cast with try_cast so a bad value becomes NULL."""
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", True).option("encoding", "UTF-8").csv(path)
-    return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    """CSV read as text, then cast with try_cast so a bad value becomes NULL.
+
+    Columns are found by their names in the header, in any order; absent ones are NULL.
+    """
+    raw = _csv_text(spark, path)
+    return raw.select(
+        *[
+            (_typed(f.name, f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text; an empty field is NULL and a quoted empty one is empty text."""
+    return spark.read.csv(path, header=True, encoding="UTF-8", nullValue="\0")
 
 
 def _typed(name: str, dtype: T.DataType):
@@ -102,15 +101,11 @@ def read_tables(
 
 def _raw_text(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
     """The feed with every column as stored (text for CSV), for rejection tests."""
-    schema = RAW_SCHEMAS[name]
-    if fmt == "csv":
-        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        return spark.read.schema(text).option("header", True).csv(path)
-    return spark.read.parquet(path)
+    return _csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
 
 
 def validate_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The feed typed, with a `_reject_reason` column (NULL when the row is accepted)."""
+    """The feed typed, with `_reject_reason` (NULL when the row is accepted) and the row as stored in `_raw`."""
     schema = RAW_SCHEMAS[name]
     raw = _raw_text(spark, path, name, fmt)
     raw_cols = set(raw.columns)
@@ -132,7 +127,7 @@ def validate_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet
         if field.name in REQUIRED_COLUMNS[name]:
             reasons.append(F.when(value.isNull() & ~bad_type, F.lit(f"missing value: {field.name}")))
     reason = F.concat_ws("; ", *reasons)
-    return raw.select(*typed_cols, F.when(reason != "", reason).alias("_reject_reason"))
+    return raw.select(*typed_cols, F.when(reason != "", reason).alias("_reject_reason"), F.struct("*").alias("_raw"))
 
 
 def load_raw_feeds(
@@ -164,9 +159,7 @@ def load_raw_feeds(
         df.where(F.col("_reject_reason").isNotNull()).select(
             F.lit(name).alias("table_name"),
             F.col("_reject_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "_reject_reason"])).alias(
-                "row_json"
-            ),
+            F.to_json("_raw").alias("row_json"),
         )
         for name, df in checked.items()
     ]
@@ -200,7 +193,7 @@ def load_raw_feeds(
 def accepted_rows(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The feed's accepted rows only, typed."""
     df = validate_feed(spark, path, name, fmt)
-    return df.where(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    return df.where(F.col("_reject_reason").isNull()).drop("_reject_reason", "_raw")
 
 
 def table_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

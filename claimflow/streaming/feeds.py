@@ -19,12 +19,11 @@ last committed micro-batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators import derive
+from claimflow.session import file_system
 from claimflow.sources.schemas import CLAIM_COLUMNS, RAW_SCHEMAS
 
 
@@ -33,10 +32,9 @@ def read_feed_stream(spark: SparkSession, path: str, table: str, max_files: int
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    fs, resolved = file_system(spark, path)
+    if fs.exists(resolved) and fs.getFileStatus(resolved).isFile():
+        return reader.option("pathGlobFilter", resolved.getName()).parquet(resolved.getParent().toString())
     return reader.parquet(path)
 
 
@@ -77,7 +75,7 @@ def current_claims_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 POSTED_SCHEMA = (
     "remit_id string, claim_id string, payment_date date, paid_amount decimal(12,2), "
-    "payment_method string, received_at timestamp, posting_status string, known_claim boolean"
+    "payment_method string, received_at timestamp, posting_status string"
 )
 CASH_REVISION_SCHEMA = (
     "payment_date date, payment_method string, remit_count bigint, gross_payments decimal(22,2), "
@@ -100,10 +98,9 @@ def remittance_stream_posting(
     checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Post each distinct remittance once, classified, with a known-claim flag."""
+    """Post each distinct remittance once, classified; return all that is posted."""
     stream = read_feed_stream(spark, feed_path, "remittances", max_files).dropDuplicates(["remit_id"])
-    known = known_claims.select("claim_id").distinct().withColumn("_known", F.lit(True))
-    posted = stream.join(known, "claim_id", "left").select(
+    posted = stream.select(
         "remit_id",
         "claim_id",
         "payment_date",
@@ -111,7 +108,6 @@ def remittance_stream_posting(
         "payment_method",
         "received_at",
         classify_remittance().alias("posting_status"),
-        F.coalesce(F.col("_known"), F.lit(False)).alias("known_claim"),
     )
     query = (
         posted.writeStream.format("parquet")
@@ -122,7 +118,16 @@ def remittance_stream_posting(
         .start()
     )
     _run(query)
-    return spark.read.schema(POSTED_SCHEMA).parquet(sink_path)
+    return posted_remittances(spark, sink_path, known_claims)
+
+
+def posted_remittances(spark: SparkSession, sink_path: str, known_claims: DataFrame) -> DataFrame:
+    """The posted lines; `known_claim` is as of now, for a claim may arrive after its money."""
+    known = known_claims.select("claim_id").distinct().withColumn("_known", F.lit(True))
+    posted = spark.read.schema(POSTED_SCHEMA).parquet(sink_path)
+    return posted.join(known, "claim_id", "left").select(
+        *posted.columns, F.coalesce("_known", F.lit(False)).alias("known_claim")
+    )
 
 
 def daily_cash_posting(
