@@ -2,9 +2,12 @@
 
 A tree of fixed depth sorts lines as a log parser does: first by their number of words, then
 by their leading words, where a word with a digit counts as a variable. In a leaf that enough
-documents reach, the words that enough documents have at the same place are constant and all
-others are variable; a line's template is its constants in their places. Lines whose template
-recurs are dropped, but for the first document that has it.
+documents reach, a line has two templates, each made of constant words in their places. In the
+narrow one, all words are constant that enough lines have there. The wide one takes only the
+line's most frequent words. It counts if most lines with the rarest of them have the others
+too, so the values of a field stay variable however often each of them occurs, and common
+words that meet by chance make no template. Lines whose template recurs are dropped, but for
+the first document that has it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ LEADING_WORDS = 3
 DOCUMENTS = 10
 #: A template needs this share of constant words.
 CONSTANT_PERCENT = 60
+#: A wide template is in this share of the lines that have its rarest constant word.
+TOGETHER_PERCENT = 50
 VARIABLE = 1
 
 
@@ -77,30 +82,48 @@ def recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
         placed.groupBy("leaf", "place", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") >= least) & (F.col("word") != VARIABLE))
-        .select("leaf", "place", "word", F.lit(1).alias("constant"))
     )
-    # A template is told by a sum of hashes, so no line's words need to be gathered again.
-    templates = (
+    frequent = (
         placed.join(stored(constants, "constant-words"), ["leaf", "place", "word"])
         .groupBy("leaf", "row_key", "line")
-        .agg(F.expr("bit_xor(xxhash64(place, word))").alias("constants"), F.count(F.lit(1)).alias("n_constant"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", F.xxhash64("place", "word").alias("word"))), asc=False).alias("found"))
     )
+    # The wide template ends with the word that completes the share, and those as frequent.
+    needed = F.expr(f"cast(ceil({CONSTANT_PERCENT} * n_words / 100) as int)")
+    wide = F.expr("transform(filter(found, x -> x.n >= rarest), x -> x.word)")
     found = (
-        lines.select("leaf", "row_key", "doc_id", "line", F.size("words").alias("n"))
-        .join(templates, ["leaf", "row_key", "line"])
-        .where(F.expr(f"100 * n_constant >= {CONSTANT_PERCENT} * n"))
-        .select("row_key", "doc_id", "line", F.xxhash64("leaf", "constants").alias("template"))
+        lines.select("leaf", "row_key", "doc_id", "line", F.size("words").alias("n_words"))
+        .join(frequent, ["leaf", "row_key", "line"])
+        .where(F.size("found") >= needed)
+        .withColumn("rarest", F.get("found", needed - 1)["n"])
+        .select(
+            "row_key",
+            "doc_id",
+            "line",
+            F.xxhash64("leaf", F.sort_array("found.word")).alias("narrow"),
+            F.xxhash64("leaf", F.sort_array(wide), F.lit("wide")).alias("wide"),
+            "rarest",
+        )
     )
     found = stored(found, "line-templates")
+    narrow = found.select("row_key", "doc_id", "line", F.col("narrow").alias("template"), F.lit(0).alias("rarest"))
+    wide = found.select("row_key", "doc_id", "line", F.col("wide").alias("template"), "rarest")
+    templates = narrow.union(wide)
     recurring = (
-        found.groupBy("template", "row_key")
-        .agg(F.min("doc_id").alias("doc_id"))
+        templates.groupBy("template", "row_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("lines"), F.max("rarest").alias("rarest"))
         .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "row_key")).alias("first"))
-        .where(F.col("documents") >= least)
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.min(F.struct("doc_id", "row_key")).alias("first"),
+            F.sum("lines").alias("lines"),
+            F.max("rarest").alias("rarest"),
+        )
+        .where((F.col("documents") >= least) & F.expr(f"100 * lines >= {TOGETHER_PERCENT} * rarest"))
+        .select("template", "documents", "first")
     )
     return (
-        found.join(stored(recurring, "recurring-templates"), "template")
+        templates.join(stored(recurring, "recurring-templates"), "template")
         .where(F.col("row_key") != F.col("first.row_key"))
         .select("row_key", "line", "template", "documents")
         .distinct()

@@ -229,6 +229,21 @@ def test_recurring_templates_are_dropped_but_once(spark):
     assert found[50]["text"] is None and found[51]["text"] == ""
 
 
+def test_fields_of_a_template_stay_variable_when_each_value_is_frequent(spark):
+    """20 names and 20 sections occur 20 times each, but every pair of them only once."""
+    line = lambda k: f"This article was written by {'abcdefghijklmnopqrst'[k % 20]}na for {'abcdefghijklmnopqrst'[k // 20]}ews readers"
+    rows = [(k, f"own{k}\n{line(k)}") for k in range(400)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {k: f"own{k}" if k else rows[0][1] for k in range(400)}
+
+
+def test_common_words_that_meet_by_chance_are_no_template(spark):
+    pick = random.Random(6)
+    rows = [(k, "one of the " + " ".join(pick.choice("abcdefgh") for _ in range(9))) for k in range(600)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r["dropped_lines"] for r in found)
+
+
 def test_license_notices(spark):
     notice = " ".join(licenses.NOTICES["mit"].split())
     changed = notice.replace("free of charge", "at no charge").replace("persons", "people")
