@@ -7,7 +7,8 @@ narrow one, all words are constant that enough lines have there. The wide one ta
 line's most frequent words. It counts if most lines with the rarest of them have the others
 too, so the values of a field stay variable however often each of them occurs, and common
 words that meet by chance make no template. Lines whose template recurs are dropped, but for
-the first document that has it.
+the first document that has it. A long line needs no template: two documents with the same
+words in it are enough, as it can't be in both by chance.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ CONSTANT_PERCENT = 60
 #: A wide template is in this share of the lines that have its rarest constant word.
 TOGETHER_PERCENT = 50
 VARIABLE = 1
+#: From so many words on, a line recurs if two documents have it.
+LONG_WORDS = 50
 
 
 def parsed_lines(docs: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
-    """Each line with words: row_key, doc_id, its number in the text, leaf, and hashes of its words."""
+    """Each line with words: row_key, doc_id, its number in the text, leaf, size, and hashes of all and each of its words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,19 +54,24 @@ def parsed_lines(docs: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
                 for i in range(leading):
                     word = np.where(sizes > i, hashes[np.minimum(begins + i, n - 1)], np.uint64(0))
                     leaf = mixed(leaf + word * np.uint64(2 * i + 3))
+                in_line = (np.arange(n) - np.repeat(begins, sizes)).astype(np.uint64)
+                whole = np.add.reduceat(mixed(found.hashes + mixed(in_line + np.uint64(1))), begins)
                 yield pa.record_batch(
                     [
                         part.column("row_key").take(pa.array(owner[begins])),
                         part.column("doc_id").take(pa.array(owner[begins])),
                         pa.array((of_word.line[begins] - of_word.first_line[owner[begins]]).astype(np.int32)),
                         pa.array(leaf.view(np.int64)),
+                        pa.array(sizes.astype(np.int32)),
+                        pa.array(whole.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.r_[begins, n], pa.int32()), pa.array(hashes.view(np.int64))),
                     ],
-                    names=["row_key", "doc_id", "line", "leaf", "words"],
+                    names=["row_key", "doc_id", "line", "leaf", "n_words", "whole", "words"],
                 )
 
     keyed = docs.select(row_key().alias("row_key"), "doc_id", "text")
-    return keyed.mapInArrow(rows, "row_key long, doc_id long, line int, leaf long, words array<long>")
+    kinds = "row_key long, doc_id long, line int, leaf long, n_words int, whole long, words array<long>"
+    return keyed.mapInArrow(rows, kinds)
 
 
 def row_key() -> Column:
@@ -74,7 +82,8 @@ def row_key() -> Column:
 def recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     """row_key and line number of the lines to drop, with the template and its number of documents."""
     lines = parsed_lines(docs)
-    leaves = lines.select("leaf", "row_key").distinct().groupBy("leaf").count().where(F.col("count") >= least)
+    places = stored(lines.drop("words"), "lines")
+    leaves = places.select("leaf", "row_key").distinct().groupBy("leaf").count().where(F.col("count") >= least)
     leaves = stored(leaves.select("leaf"), "leaves")
     lines = stored(lines.join(leaves, "leaf"), "lines-of-leaves")
     placed = lines.select("leaf", "row_key", "line", F.posexplode("words").alias("place", "word"))
@@ -92,7 +101,7 @@ def recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     needed = F.expr(f"cast(ceil({CONSTANT_PERCENT} * n_words / 100) as int)")
     wide = F.expr("transform(filter(found, x -> x.n >= rarest), x -> x.word)")
     found = (
-        lines.select("leaf", "row_key", "doc_id", "line", F.size("words").alias("n_words"))
+        lines.select("leaf", "row_key", "doc_id", "line", "n_words")
         .join(frequent, ["leaf", "row_key", "line"])
         .where(F.size("found") >= needed)
         .withColumn("rarest", F.get("found", needed - 1)["n"])
@@ -126,12 +135,30 @@ def recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
         templates.join(stored(recurring, "recurring-templates"), "template")
         .where(F.col("row_key") != F.col("first.row_key"))
         .select("row_key", "line", "template", "documents")
+        .union(_long_lines(places))
         .distinct()
     )
 
 
+def _long_lines(places: DataFrame) -> DataFrame:
+    """The long lines that an earlier document has word for word, with the line's hash as template."""
+    long = places.where(F.col("n_words") >= LONG_WORDS).select("row_key", "doc_id", "line", F.col("whole").alias("template"))
+    recurring = (
+        long.groupBy("template", "row_key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "row_key")).alias("first"))
+        .where("documents > 1")
+    )
+    return (
+        long.join(stored(recurring, "recurring-long-lines"), "template")
+        .where(F.col("row_key") != F.col("first.row_key"))
+        .select("row_key", "line", "template", "documents")
+    )
+
+
 def drop_recurring_lines(docs: DataFrame, least: int = DOCUMENTS) -> DataFrame:
-    """`docs` without the lines whose template recurs in `least` documents or more.
+    """`docs` without the lines whose template recurs in `least` documents, or long ones in two.
 
     All columns stay; `dropped_lines` is added. The first document with a template, by doc_id,
     keeps it. Rows that are alike in doc_id and text are one document and all keep or lose a

@@ -244,6 +244,13 @@ def test_common_words_that_meet_by_chance_are_no_template(spark):
     assert not any(r["dropped_lines"] for r in found)
 
 
+def test_a_long_line_is_dropped_from_the_second_document_on(spark):
+    long, short = " ".join(f"word{k}" for k in range(60)), "a short line that two documents have"
+    rows = [(k, f"own{k}\n{long}\n{short}") for k in (1, 2)] + [(3, long.replace("word30", "word31"))]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: f"own2\n{short}", 3: rows[2][1]}
+
+
 def test_license_notices(spark):
     notice = " ".join(licenses.NOTICES["mit"].split())
     changed = notice.replace("free of charge", "at no charge").replace("persons", "people")
