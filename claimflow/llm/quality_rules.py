@@ -1,7 +1,7 @@
 """Rules on a document's words and lines, and on lines that its host repeats everywhere.
 
 Each document is measured by itself. Then its lines are normalised, hashed and counted over
-the documents of their host. A line that more than a share of a host's documents have is
+the documents of their host. A line that many of a host's documents have, or most of them, is
 furniture such as a menu or a notice: it is removed from all of them but the first, and a
 document that loses most of its words that way is rejected.
 """
@@ -17,9 +17,11 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
 REPEATED_PERCENT = 20
-#: A line is removed if more than this many documents of a host have it, and more than this share.
+#: A line is removed if more than this many documents of a host have it, however large the host.
 LINE_DOCUMENTS = 20
-LINE_PERCENT = 10
+#: In a smaller host, more than this share is enough, from this many documents on.
+SHARE_PERCENT = 75
+SHARE_DOCUMENTS = 3
 #: A document is rejected if fewer than this share of its words stay.
 KEPT_PERCENT = 50
 
@@ -97,7 +99,7 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame) -> DataFrame:
-    """Normalised lines above the limits: host, line hash, documents with it, the first of them.
+    """Normalised lines above either limit: host, line hash, documents with it, the first of them.
 
     A document counts once for each of its lines. Hosts are hashed too; null is a host.
     """
@@ -108,9 +110,9 @@ def frequent_lines(docs: DataFrame) -> DataFrame:
         docs.select(host, F.col("doc_id"), F.explode(hashes).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n") > LINE_DOCUMENTS)
+        .where(F.col("n") >= SHARE_DOCUMENTS)
         .join(of_host, "host")
-        .where(F.expr(f"100 * n > {LINE_PERCENT} * host_documents"))
+        .where(F.expr(f"n > {LINE_DOCUMENTS} or 100 * n > {SHARE_PERCENT} * host_documents"))
         .select("host", "line", "n", "first_id")
     )
 

@@ -168,6 +168,15 @@ def test_lines_of_a_host_are_removed_from_all_but_the_first(spark):
     assert sorted(r["doc_id"] for r in found if not r["removed_words"]) == [0]
 
 
+def test_a_repeated_line_is_removed_from_large_and_small_hosts(spark):
+    pick = random.Random(7)
+    own = lambda k: " ".join("".join(pick.choices("abcdefghijklmnop", k=9)) for _ in range(20))
+    rows = [(k, f"home about\n{own(k)}" if k < 25 else own(k), "large") for k in range(400)]
+    rows += [(1000 + k, f"home about\n{own(k)}", "small") for k in range(5)]
+    found = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["removed_words"]} == {*range(1, 25), *range(1001, 1005)}
+
+
 def test_nearest_vectors(spark):
     pick = np.random.default_rng(3)
     vectors = pick.integers(-9, 9, (400, 6)).astype(float)
