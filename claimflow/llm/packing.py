@@ -142,11 +142,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents in sequences of 4,096 tokens, with a checksum for each piece."""
-    return packed_pieces(documents(spark, folder), tokenizers)
+    return packed_pieces(documents(spark, folder), tokenizers).drop("ids")
 
 
 def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of all documents with their token ids and a checksum of them."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from claimflow.llm import byte_pairs, language, licenses, line_templates, nearest_vectors, packing
 from claimflow.llm import quality_rules, sharding, similar_documents, token_counts
 
@@ -142,6 +143,15 @@ def test_packed_ids_come_back_whole(docs, rows, empty):
     assert packing.pack(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_packed_corpus_holds_the_tokens(spark):
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "the house and the garden")], "doc_id long, text string")
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: r["start"])
+    ids = np.frombuffer(b"".join(r["ids"] for r in pieces), "<u4").tolist()
+    assert ids == [*library.encode("the house and the garden", add_special_tokens=False).ids, 2]
+    assert all(r["ids_crc32"] == zlib.crc32(r["ids"]) for r in pieces)
+
+
 def test_quality_measures(docs, rows, empty):
     def measured(row):
         text = row[1] or ""
