@@ -8,7 +8,7 @@ text is like the sample.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,9 @@ from claimflow.llm.words import slices
 SAMPLE_ROWS = 60
 ROW_CHARS = 1500
 SAMPLE_CHARS = 30_000
+#: So many letters have a code of their own; rarer ones are written with several of the next codes.
 ALPHABET = 63
+DIGITS = 16
 #: Texts are cut into phrases in blocks of so many characters.
 BLOCK = 512
 UNKNOWN = "und"
@@ -51,9 +53,9 @@ def folded(text: str) -> str:
     return f" {' '.join(letters.split())} "
 
 
-def suffix_automaton(text: str) -> list[dict[str, int]]:
+def suffix_automaton(text: Iterable[int]) -> list[dict[int, int]]:
     """Transitions by state; paths from state 0 spell exactly the substrings of `text`."""
-    moves: list[dict[str, int]] = [{}]
+    moves: list[dict[int, int]] = [{}]
     link, length = [-1], [0]
     last = 0
     for x in text:
@@ -87,28 +89,42 @@ class Recogniser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = list(samples)
-        letters = [x for x, _ in Counter("".join(samples.values())).most_common(ALPHABET)]
-        self.width = len(letters) + 1
-        code = {x: i + 1 for i, x in enumerate(letters)}
-        self.codes = np.zeros(0x110000, np.uint8)
-        for x, i in code.items():
-            self.codes[ord(x)] = i
-        automata = [suffix_automaton(x) for x in samples.values()]
+        letters = [ord(x) for x, _ in Counter("".join(samples.values())).most_common()]
+        rare = np.arange(max(0, len(letters) - ALPHABET))
+        digits = next(k for k in range(1, 9) if DIGITS**k >= len(rare))
+        self.width = min(len(letters), ALPHABET) + 1 + (2 * DIGITS if len(rare) else 0)
+        #: Codes of each character, and how many it has; one that is in no sample has code 0.
+        self.codes = np.zeros((digits, 0x110000), np.uint8)
+        self.sizes = np.ones(0x110000, np.uint8)
+        self.codes[0, letters[:ALPHABET]] = np.arange(1, len(letters[:ALPHABET]) + 1)
+        self.sizes[letters[ALPHABET:]] = digits
+        for k in range(digits):
+            # The first digit has codes of its own, so a match begins where a letter does.
+            first = ALPHABET + 1 + (DIGITS if k else 0)
+            self.codes[k, letters[ALPHABET:]] = first + rare // DIGITS**k % DIGITS
+        automata = [suffix_automaton(self.encoded([x])[0].tolist()) for x in samples.values()]
         self.roots = np.cumsum([1, *map(len, automata)])[:-1]
         #: Next state by state and letter; 0 where a phrase ends.
         self.moves = np.zeros((1 + sum(map(len, automata)), self.width), np.int32)
         for root, moves in zip(self.roots, automata, strict=True):
             for state, to in enumerate(moves, root):
                 for x, target in to.items():
-                    if x in code:
-                        self.moves[state, code[x]] = root + target
+                    self.moves[state, x] = root + target
         self.first = np.where(self.moves[self.roots] > 0, self.moves[self.roots], self.roots[:, None])
 
+    def encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all texts in a row, and how many each text has."""
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        sizes = self.sizes[letters].astype(np.int64)
+        ends = np.r_[0, np.cumsum(sizes)]
+        digit = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        edges = ends[np.cumsum([0, *map(len, texts)])]
+        return self.codes[digit, np.repeat(letters, sizes)], np.diff(edges)
+
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases of each folded text (row) in each language (column)."""
         found = np.zeros((len(texts), len(self.languages)), np.int64)
-        lengths = np.array([len(x) for x in texts])
-        codes = self.codes[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        codes, lengths = self.encoded(texts)
         owner = np.repeat(np.arange(len(texts)), -(-lengths // BLOCK))
         nth = np.arange(len(owner)) - np.searchsorted(owner, owner)
         start = (np.cumsum(lengths) - lengths)[owner] + nth * BLOCK

@@ -238,6 +238,18 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language.recognise(docs, {}).collect()} == {"und"}
 
 
+def test_languages_of_many_scripts_are_told_apart():
+    """Invented words in blocks of letters of their own, far more letters than one script has."""
+    pick = random.Random(8)
+    scripts = {"en": (97, 26), "ru": (0x430, 32), "el": (0x3B1, 17), "ar": (0x628, 19), "ka": (0x10D0, 33), "zh": (0x4E00, 2000)}
+    word = lambda lang: "".join(chr(scripts[lang][0] + pick.randrange(scripts[lang][1])) for _ in range(4))
+    texts = {lang: [word(lang) for _ in range(900)] for lang in scripts}
+    found = language.Recogniser({lang: language.folded(" ".join(x)) for lang, x in texts.items()})
+    counts = found.phrases([language.folded(" ".join(pick.sample(x, 9))) for x in texts.values()])
+    assert np.argmin(counts, axis=1).tolist() == list(range(len(scripts)))
+    assert (np.sort(counts, axis=1)[:, 0] < np.sort(counts, axis=1)[:, 1]).all()
+
+
 def test_recurring_templates_are_dropped_but_once(spark):
     line = lambda k: f"Posted on day {k} by user{k} in the news section of today"
     rows = [(k, f"own words {k} " * 3 + f"\n{line(k)}\nlast{k}a last{k}b", "kept") for k in range(12)]
