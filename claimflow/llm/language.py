@@ -29,22 +29,30 @@ DIGITS = 16
 #: Texts are cut into phrases in blocks of so many characters.
 BLOCK = 512
 UNKNOWN = "und"
+#: A text is in no known language if it takes this many times the phrases per letter of an
+#: ordinary text in the nearest one. The first few phrases are free, as short texts vary.
+PHRASE_FACTOR = 1.8
+FREE_PHRASES = 10
+ORDINARY_ROWS = 200
 
 
 def training_samples(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of text for each language, most frequent language first."""
+    rows = _some_of_each(labelled, SAMPLE_ROWS).orderBy("lang", "place").collect()
+    counts = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    texts = {lang: " ".join(r["text"] for r in rows if r["lang"] == lang) for lang, _ in counts}
+    return {lang: folded(text)[:SAMPLE_CHARS] for lang, text in texts.items() if folded(text).strip()}
+
+
+def _some_of_each(labelled: DataFrame, most: int) -> DataFrame:
+    """The beginnings of at most so many texts per language."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    rows = (
+    return (
         labelled.where("lang is not null and text is not null")
         .select("lang", "doc_id", F.substring("text", 1, ROW_CHARS).alias("text"))
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_ROWS)
-        .orderBy("lang", "place")
-        .collect()
+        .where(F.col("place") <= most)
     )
-    counts = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    texts = {lang: " ".join(r["text"] for r in rows if r["lang"] == lang) for lang, _ in counts}
-    return {lang: folded(text)[:SAMPLE_CHARS] for lang, text in texts.items() if folded(text).strip()}
 
 
 def folded(text: str) -> str:
@@ -152,12 +160,13 @@ def _recogniser(samples: tuple[tuple[str, str], ...]) -> Recogniser:
 
 
 def recognise(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """`docs` rows as doc_id, text_hash, lang_pred and score.
+    """`docs` rows as doc_id, text_hash, lang_pred, score, letters and phrases.
 
     The language with the fewest phrases wins, the more frequent one if two tie. The score is
     the share of phrases that it saves against the runner-up; with one language it is 1.
     A null text, or one without letters, is `und` with score 0, as is any text if no language
-    has a sample. Rows are judged one by one by their text alone.
+    has a sample. Letters include the spaces between words; phrases are those in the language that
+    wins. Rows are judged one by one by their text alone.
     """
     given = docs.sparkSession.sparkContext.broadcast(tuple(samples.items()))
 
@@ -167,22 +176,49 @@ def recognise(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
             for part in slices(batch, "text"):
                 texts = [folded(x or "") for x in part.column("text").to_pylist()]
                 pred, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+                letters, phrases = np.array([len(x.strip()) for x in texts], np.int64), np.zeros(len(texts), np.int64)
                 some = np.array([i for i, x in enumerate(texts) if x.strip()], np.int64)
                 if len(some) and len(names) > 1:
                     counts = _recogniser(given.value).phrases([texts[i] for i in some])
                     pred[some] = np.argmin(counts, axis=1)
                     two = np.sort(counts, axis=1)[:, :2]
+                    phrases[some] = two[:, 0]
                     score[some] = 1 - two[:, 0] / two[:, 1] if len(names) > 2 else 1.0
                 yield pa.record_batch(
-                    [part.column("doc_id"), part.column("text_hash"), pa.array([names[i] for i in pred]), pa.array(score)],
-                    names=["doc_id", "text_hash", "lang_pred", "score"],
+                    [
+                        part.column("doc_id"),
+                        part.column("text_hash"),
+                        pa.array([names[i] for i in pred], pa.string()),
+                        pa.array(score),
+                        pa.array(letters),
+                        pa.array(phrases),
+                    ],
+                    names=["doc_id", "text_hash", "lang_pred", "score", "letters", "phrases"],
                 )
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        rows, "doc_id long, text_hash long, lang_pred string, score double"
+        rows, "doc_id long, text_hash long, lang_pred string, score double, letters long, phrases long"
     )
 
 
+def without_language(docs: DataFrame) -> DataFrame:
+    """doc_id and text_hash of texts without letters, or in none of the languages that `docs` has labels for.
+
+    What is ordinary for a language is measured on labelled rows that are held out from its
+    sample. Without such rows, or without any sample, all texts with letters pass.
+    """
+    samples = training_samples(docs.where(~held_out()))
+    known = _some_of_each(docs.where(held_out()), ORDINARY_ROWS)
+    of_row = recognise(known, samples).join(known.select("lang", F.xxhash64("text").alias("text_hash")), "text_hash")
+    ordinary = of_row.where("letters > 0 and lang = lang_pred").groupBy("lang")
+    rates = ordinary.agg(F.median(F.expr("phrases / letters")).alias("rate")).collect() if samples else []
+    strange = F.lit(False)
+    for lang, rate in rates:
+        above = F.col("phrases") - FREE_PHRASES > PHRASE_FACTOR * rate * F.col("letters")
+        strange = strange | ((F.col("lang_pred") == lang) & above)
+    return recognise(docs, samples).where((F.col("letters") == 0) | strange).select("doc_id", "text_hash").distinct()
+
+
 def samples_of(given) -> list[str]:
     return [lang for lang, _ in given.value]
 

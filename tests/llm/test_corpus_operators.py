@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -250,6 +251,22 @@ def test_languages_of_many_scripts_are_told_apart():
     assert (np.sort(counts, axis=1)[:, 0] < np.sort(counts, axis=1)[:, 1]).all()
 
 
+def test_texts_in_no_known_language_are_left_out(spark):
+    """The words, and the meaningless text made of their letters, are invented."""
+    pick = random.Random(9)
+    letters = {"en": "abcdefghij", "de": "fghijklmno"}
+    words = {lang: ["".join(pick.choices(x, k=6)) for _ in range(60)] for lang, x in letters.items()}
+    text = lambda lang: " ".join(pick.choices(words[lang], k=50))
+    good = [(k, text(lang), lang) for k, lang in enumerate(["en", "de"] * 60)]
+    noise = [(500 + k, "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), None) for k in range(3)]
+    rows = [*good, *noise, (600, "12 !", "en"), (601, None, "en"), (602, " ".join(words["en"][:2]), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda x: {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, x, "").collect()}
+    assert kept(docs) == {*range(120), 602}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert kept(unlabelled) == {*range(120), 500, 501, 502, 602}
+
+
 def test_recurring_templates_are_dropped_but_once(spark):
     line = lambda k: f"Posted on day {k} by user{k} in the news section of today"
     rows = [(k, f"own words {k} " * 3 + f"\n{line(k)}\nlast{k}a last{k}b", "kept") for k in range(12)]
