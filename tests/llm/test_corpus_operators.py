@@ -307,3 +307,23 @@ def test_license_notices(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "mit"), (4, "mit-line")]
     match = next(r for r in found if r["doc_id"] == 1)
     assert 0.9 < match["coverage"] < 1 and rows[0][1][match["start"] : match["stop"]] == changed
+
+
+def test_licenses_are_told_apart_by_name_and_version(spark):
+    lines = {
+        "Released under the BSD License.": "bsd-line",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0-line",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0-line",
+        "# Licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1-line",
+        "Released under the GNU Affero General Public License, version 3": "agpl-3.0-line",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd-4.0-line",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0-line",
+        "Licensed under CC0 1.0": "cc0-1.0-line",
+        "Released under the Unlicense.": "unlicense-line",
+        "Released under the Example License.": None,
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991": "gpl-2.0-text",
+        " ".join(licenses.NOTICES["gpl-3.0"].split()).replace("version 3", "version 2"): "gpl-2.0",
+    }
+    docs = spark.createDataFrame([(k, f"Some words. {x}") for k, x in enumerate(lines)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect())
+    assert found == [(k, x) for k, x in enumerate(lines.values()) if x]
