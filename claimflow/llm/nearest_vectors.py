@@ -152,10 +152,13 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> Dat
     vectors of their own. Empty tables give no rows.
     """
     shards = stored(_packed(vectors, SHARD_ROWS, "shard"), "vector-shards")
-    blocks = stored(_packed(queries, BLOCK_QUERIES, "block"), "query-blocks").withColumn(
-        "block", F.row_number().over(Window.partitionBy("dimensions").orderBy("block", "ids"))
-    )
-    number = blocks.groupBy("dimensions").agg(F.max("block").alias("blocks"))
+    packed = _packed(queries, BLOCK_QUERIES, "block").withColumn("block", F.monotonically_increasing_id())
+    packed = stored(packed, "query-blocks")
+    # One task numbers all blocks of a length, so it gets their keys alone.
+    order = F.row_number().over(Window.partitionBy("dimensions").orderBy("block"))
+    numbers = stored(packed.select("dimensions", "block").withColumn("number", order), "block-numbers")
+    blocks = packed.join(numbers, ["dimensions", "block"]).drop("block").withColumnRenamed("number", "block")
+    number = numbers.groupBy("dimensions").agg(F.max("number").alias("blocks"))
     passing = shards.join(number, "dimensions").select(
         "dimensions", F.explode(F.sequence(F.lit(1), "blocks")).alias("block"), F.col("shard") + 1, "ids", "data"
     )

@@ -200,6 +200,12 @@ def test_nearest_vectors(spark):
         assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
 
 
+def test_numbering_the_query_blocks_moves_no_vectors(spark):
+    table = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(9)], "vec_id long, vector array<double>")
+    plan = nearest_vectors.nearest_vectors(table, table, k=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_byte_pairs_match_the_library_and_come_back(docs, rows):
     path = tokenizer("byte_bpe_multi_50k.tiktoken")
     ranks = byte_pairs.read_ranks(path)
