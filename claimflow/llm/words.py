@@ -65,13 +65,16 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Hash and byte span (within the batch's text) of every word; null has no words."""
+def words(texts: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+    """Hash and byte span (within the batch's text) of every word; null has no words.
+
+    `blank` tells for each of the 256 byte values whether it parts words.
+    """
     data, edges = _text_bytes(texts)
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(edges), np.int64))
-    inner = ~_BLANK[data]
+    inner = ~blank[data]
     begins, stops = inner.copy(), inner.copy()
     begins[1:] &= ~inner[:-1]
     stops[:-1] &= ~inner[1:]
