@@ -43,7 +43,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         rows = spark.sparkContext.parallelize([], 1)
     senders = rows.getNumPartitions()
     hashes = stored(spark.createDataFrame(rows.mapPartitionsWithIndex(_hashes), "sender int, hashes binary"), "hashes")
-    total = hashes.agg(F.sum(F.length("hashes"))).first()[0] // 8
+    total = docs.count()
     bits = min(64, total.bit_length() + SPARE_BITS)
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     offers = hashes.mapInArrow(_offers(bits, owners), _OFFER).repartitionById(owners, "owner")
