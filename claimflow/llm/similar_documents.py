@@ -135,10 +135,13 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
     # Most shingles occur once. They leave before anything but their number is gathered.
     repeated = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     shared = stored(entries.join(repeated, "shingle"), "repeated-shingles")
+    # What only one text has comes first in its prefix. So the set in which a shared shingle comes earliest
+    # has changed least, and is similar to more of its family than any other.
+    order = F.expr("place * 1099511627776L + (leader & 1099511627775L)")
     heads = shared.groupBy("shingle").agg(
-        F.min("leader").alias("head"),
-        F.min_by("n", "leader").alias("head_n"),
-        F.min_by("place", "leader").alias("head_place"),
+        F.min_by("leader", order).alias("head"),
+        F.min_by("n", order).alias("head_n"),
+        F.min_by("place", order).alias("head_place"),
     )
     shared = stored(shared.join(heads, "shingle"), "shared-shingles")
     pairs = (
