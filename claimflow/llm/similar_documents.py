@@ -177,39 +177,45 @@ def _sketches_may_reach(percent: int) -> Column:
 
 
 def _open_pairs(shared: DataFrame, members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one block or group that are not yet connected and could be similar."""
+    """Pairs of sets that are not yet connected and could be similar.
+
+    Groups are paired first. Only groups whose sizes, places and, for single members, sketches leave
+    room for similar sets are then expanded to their members.
+    """
 
     def with_part(df: DataFrame, column: str, name: str) -> DataFrame:
         roots = parts.select(F.col("node").alias(column), F.col("root").alias(name))
         return df.join(roots, column, "left").withColumn(name, F.coalesce(name, column))
 
     own = stored(with_part(members.drop("doc_id"), "set_id", "part"), "group-members")
-    leaders = own.where("set_id = leader").select("leader", F.col("part").alias("leader_part"))
-    loose = own.join(leaders, "leader").where("part != leader_part").select("leader").distinct()
+    leaders = own.where("set_id = leader").drop("set_id")
+    divided = own.join(leaders.select("leader", F.col("part").alias("leader_part")), "leader")
+    divided = divided.groupBy("leader").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.col("part") != F.col("leader_part")).alias("divided")
+    )
+    groups = stored(leaders.join(divided, "leader"), "open-groups")
+    placed = with_part(shared.select("shingle", "leader", "place", "head"), "head", "head_part").drop("head")
+    placed = placed.join(groups.select("leader", "part", "divided"), "leader")
+    placed = placed.withColumn("apart", F.expr("divided or part != head_part")).drop("part", "divided", "head_part")
     # Blocks in which all belong together with the head, members included, are done.
-    in_blocks = with_part(shared.select("shingle", "leader", "head"), "leader", "leader_part")
-    in_blocks = with_part(in_blocks, "head", "head_part")
-    unsettled = (
-        in_blocks.where("leader_part != head_part")
-        .select("shingle")
-        .union(shared.join(loose, "leader", "left_semi").select("shingle"))
+    unsettled = placed.where("apart").select("shingle").distinct()
+    placed = stored(placed.join(unsettled, "shingle", "left_semi").join(groups, "leader"), "open-blocks")
+    pairs = (
+        placed.join(_other(placed.where("apart")), F.col("shingle") == F.col("other_shingle"))
+        .where("(not apart or leader < other_leader) and (divided or other_divided or part != other_part)")
+        .where(_may_reach("n", "place", "other_n", "other_place", percent))
+        .where(F.expr("members > 1 or other_members > 1") | _sketches_may_reach(percent))
+        .select("leader", "other_leader")
+        .union(groups.where("divided").select("leader", "leader"))
         .distinct()
     )
-    columns = ["leader", "place", "head"]
-    in_blocks = shared.join(unsettled, "shingle", "left_semi").select(F.col("shingle").alias("block"), *columns)
-    in_groups = loose.withColumns({"block": F.col("leader"), "place": F.lit(0), "head": F.col("leader")})
-    in_groups = in_groups.select("block", *columns)
-    placed = with_part(in_blocks.union(in_groups).join(own, "leader").drop("leader"), "head", "head_part").drop("head")
-    placed = stored(placed, "open-blocks")
-    once = F.expr("part = head_part or set_id < other_set_id")
+    own = own.select("leader", "set_id", "part", "n", *SKETCHES)
     return (
-        placed.join(
-            _other(placed).where("other_part != other_head_part"),
-            (F.col("block") == F.col("other_block")) & (F.col("part") != F.col("other_part")) & once,
-        )
-        .where(_may_reach("n", "place", "other_n", "other_place", percent) & _sketches_may_reach(percent))
+        pairs.join(own, "leader")
+        .join(_other(own), "other_leader")
+        .where("part != other_part and (leader != other_leader or set_id < other_set_id)")
+        .where(_sketches_may_reach(percent))
         .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
-        .distinct()
     )
 
 

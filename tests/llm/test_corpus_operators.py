@@ -333,3 +333,25 @@ def test_licenses_are_told_apart_by_name_and_version(spark):
     docs = spark.createDataFrame([(k, f"Some words. {x}") for k, x in enumerate(lines)], "doc_id long, text string")
     found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect())
     assert found == [(k, x) for k, x in enumerate(lines.values()) if x]
+
+
+def test_a_family_of_near_copies_that_are_not_all_similar(spark):
+    """Copies with up to seven changed words: the little changed ones link, many of the others stand alone."""
+    pick = random.Random(9)
+    base = [f"b{k}" for k in range(150)]
+    texts = []
+    for k in range(250):
+        text = list(base)
+        for _ in range(pick.randrange(8)):
+            text[pick.randrange(150)] = f"e{k}x{pick.randrange(1000)}"
+        texts.append(text)
+    sets = [{tuple(text[i : i + 5]) for i in range(146)} for text in texts]
+    root = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if x == high else x for x in root]
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 20 < len(set(root)) < 240
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
