@@ -101,13 +101,14 @@ def measures(docs: DataFrame) -> DataFrame:
 def frequent_lines(docs: DataFrame) -> DataFrame:
     """Normalised lines above either limit: host, line hash, documents with it, the first of them.
 
-    A document counts once for each of its lines. Hosts are hashed too; null is a host.
+    A doc_id counts once for each of its lines, however many rows it has. Hosts are hashed too; null is a host.
     """
     host = F.xxhash64("source").alias("host")
-    of_host = docs.groupBy(host).agg(F.count(F.lit(1)).alias("host_documents"))
+    of_host = docs.select(host, "doc_id").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     hashes = F.array_distinct(F.transform(lines(F.col("text")), lambda x: F.xxhash64(normalised(x))))
     return (
         docs.select(host, F.col("doc_id"), F.explode(hashes).alias("line"))
+        .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
         .where(F.col("n") >= SHARE_DOCUMENTS)
@@ -152,14 +153,14 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         "removed_words",
     )
     same = F.expr("doc_id <=> _id and host = _host and text_hash = _text")
+    # One comparison, which a filter on `kept` can't split: half of it below the join would measure each text again.
+    stays = F.when(F.col("base_failed"), F.lit(-1)).otherwise(F.col("n_words") - F.col("removed_words"))
     return (
         measures(docs)
         .select("*", *_keys())
         .join(lost.hint("merge"), same, "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
-        .withColumn(
-            "kept", F.expr(f"not base_failed and 100 * (n_words - removed_words) >= {KEPT_PERCENT} * n_words")
-        )
+        .withColumn("kept", 100 * stays >= KEPT_PERCENT * F.col("n_words"))
         .drop("_id", "_host", "_text", "host", "text_hash")
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.session import work_dir
 
@@ -29,6 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def beside_others(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `work` to the needed columns of `docs` and return all of them, in order.
+
+    The other columns wait inside a single one meanwhile, so none of their names can clash
+    with those that `work` gives its own columns.
+    """
+    others = [name for name in docs.columns if name not in needed]
+    waiting = F.struct(*(F.col(f"`{name}`") for name in others)) if others else F.lit(None)
+    done = work(docs.select(*needed, waiting.alias("other columns")))
+    return done.select(
+        *(F.col("other columns")[name].alias(name) if name in others else F.col(name) for name in docs.columns)
+    )
+
+
 def histogram(slices: DataFrame, counters: int) -> np.ndarray:
     """Add up the rows (slice int, counts binary) that tasks made with `histogram_rows`.
 
