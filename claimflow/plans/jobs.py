@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimflow.operators import aging, denials, derive, kpis, measures, payers, quality, recovery, rules, scoring
+from claimflow.operators import aging, denials, derive, history, kpis, matching, measures, payers, quality, recovery
 from claimflow.operators import queue as Q
-from claimflow.plans import refresh
+from claimflow.operators import risk_model, rules, scoring, trends
+from claimflow.plans import refresh, rollup
 from claimflow.plans.warehouse import Warehouse
 from claimflow.session import work_dir
 from claimflow.sources import feeds, jdbc
@@ -555,6 +558,63 @@ def top_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     return measures.top_category_trend(warehouse(spark, folder))
 
 
+# The past, matches and trends --------------------------------------------------
+
+
+def receivables_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.receivables_history(warehouse(spark, folder))
+
+
+def receivables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    return history.receivables_rollforward(warehouse(spark, folder))
+
+
+def claims_by_provider_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.claims_by_provider_history(warehouse(spark, folder))
+
+
+def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.duplicate_claims(warehouse(spark, folder))
+
+
+def reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.reversal_matching(warehouse(spark, folder).table("remittances"))
+
+
+def time_to_payment_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.time_to_payment_curves(stored_warehouse(spark, folder, "posted"))
+
+
+def denial_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.denial_rate_shifts(warehouse(spark, folder))
+
+
+def denial_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the model and store it, then score new claims with the stored one."""
+    claims = warehouse(spark, folder).table("claims")
+    model = risk_model.fit_denial_model(claims)
+    if model is not None:
+        path = f"{work_dir(spark, 'denial-model')}/model"
+        model.save(path)
+        model = PipelineModel.load(path)
+    return risk_model.denial_risk_scores(claims, model)
+
+
+def monthly_rollup_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the roll-up of what arrived before the cutoff, then update it with the rest as one batch."""
+    w, root = warehouse(spark, folder), work_dir(spark, "monthly-rollup")
+    feeds_by_age = {name: w.table(name) for name in ("claims", "denial_notices")}
+    late = F.col("received_at") >= F.lit(DEFAULT_MERGE_CUTOFF)
+    rollup.update_monthly_rollup(w.with_tables(**{k: df.where(~late) for k, df in feeds_by_age.items()}), root)
+    return rollup.update_monthly_rollup(w.with_tables(**{k: df.where(late) for k, df in feeds_by_age.items()}), root)
+
+
+def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'patient-summaries')}/summaries"
+    rollup.patient_summaries(warehouse(spark, folder)).write.parquet(path)
+    return rollup.distinct_patients(spark.read.parquet(path))
+
+
 # Streams ----------------------------------------------------------------------
 
 
