@@ -161,3 +161,16 @@ def claims_by_provider_history(w: Warehouse) -> DataFrame:
         .join(entries, valid, "left")
         .select("claim_id", "provider_id", "date_of_service", "version", "provider_name", "specialty", "provider_facility_id")
     )
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+CLAIMS_BY_PROVIDER_HISTORY_SQL = f"""
+WITH entries AS ({derive.PROVIDER_HISTORY_SQL})
+SELECT c.claim_id, c.provider_id, c.date_of_service, CAST(e.version AS INTEGER) AS version, e.provider_name,
+    e.specialty, e.facility_id AS provider_facility_id
+FROM current_claims c LEFT JOIN entries e ON e.provider_id = c.provider_id
+    AND (e.valid_from IS NULL OR e.valid_from <= CAST(c.date_of_service AS TIMESTAMP))
+    AND (e.valid_to IS NULL OR e.valid_to > CAST(c.date_of_service AS TIMESTAMP))
+    AND c.date_of_service IS NOT NULL
+"""

@@ -104,3 +104,17 @@ def reversal_matching(remittances: DataFrame) -> DataFrame:
     rest = (-F.col("paid_amount") - (F.col("ends") - F.col("begins"))).cast("decimal(12,2)").alias("cancelled_amount")
     unmatched = reversals.withColumn("payment_remit_id", F.lit(None).cast("string")).select(*columns, rest)
     return matched.union(unmatched.where("cancelled_amount > 0"))
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+DUPLICATE_CLAIMS_SQL = """
+SELECT x.claim_id, y.claim_id AS duplicate_claim_id, x.patient_id, x.service_line_id,
+    CAST(abs(date_diff('day', x.date_of_service, y.date_of_service)) AS INTEGER) AS days_apart,
+    abs(x.billed_amount - y.billed_amount) AS amount_difference
+FROM current_claims x JOIN current_claims y
+    ON x.patient_id = y.patient_id AND x.service_line_id = y.service_line_id
+    AND (x.claim_submission_date, x.claim_id) < (y.claim_submission_date, y.claim_id)
+    AND abs(date_diff('day', x.date_of_service, y.date_of_service)) <= 3
+    AND abs(x.billed_amount - y.billed_amount) <= 0.05 * greatest(abs(x.billed_amount), abs(y.billed_amount))
+"""

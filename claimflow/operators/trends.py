@@ -77,3 +77,19 @@ def denial_rate_shifts(
     rows = "array<struct<day date, total_claims bigint, denied_claims bigint, score double, alarm boolean>>"
     scored = F.aggregate("days", F.array().cast(rows), following)
     return history.where("base_rate is not null").select("payer_id", F.explode(scored).alias("row")).select("payer_id", "row.*")
+
+
+# Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.
+
+TIME_TO_PAYMENT_CURVES_SQL = """
+WITH seen AS (
+    SELECT c.payer_id, p.first_day IS NOT NULL AS paid, greatest(coalesce(p.first_day, c.claim_age_days), 0) AS day
+    FROM wc c LEFT JOIN (SELECT claim_id, min(days_to_payment) AS first_day FROM pay_facts GROUP BY 1) p USING (claim_id)),
+daily AS (
+    SELECT payer_id, day, count(*) FILTER (WHERE paid) AS paid_claims,
+        CAST(sum(count(*)) OVER (PARTITION BY payer_id ORDER BY day DESC) AS BIGINT) AS at_risk
+    FROM seen GROUP BY 1, 2)
+SELECT payer_id, CAST(day AS INTEGER) AS day, at_risk, paid_claims,
+    product(1 - paid_claims / at_risk) OVER (PARTITION BY payer_id ORDER BY day) AS unpaid_share
+FROM daily WHERE paid_claims > 0
+"""

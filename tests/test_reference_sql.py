@@ -9,7 +9,9 @@ from claimflow.operators import (
     aging,
     denials,
     derive,
+    history,
     kpis,
+    matching,
     measures,
     payers,
     quality,
@@ -17,12 +19,17 @@ from claimflow.operators import (
     recovery,
     rules,
     scoring,
+    trends,
 )
 from claimflow.plans import jobs, refresh
 from claimflow.sources import feeds
 from claimflow.streaming import feeds as streams
 
-MODULES = (derive, kpis, denials, aging, payers, rules, scoring, recovery, measures, quality, queue, refresh, feeds, streams)
+MODULES = (derive, kpis, denials, aging, payers, rules, scoring, recovery, measures, quality, queue, refresh, feeds, streams) + (
+    history,
+    matching,
+    trends,
+)
 JOB_NAMES = {name for name in dir(jobs) if not name.startswith("_")}
 
 
