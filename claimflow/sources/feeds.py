@@ -58,8 +58,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text; an empty field is NULL and a quoted empty one is empty text."""
-    return spark.read.csv(path, header=True, encoding="UTF-8", nullValue="\0")
+    """All columns as text; an empty field is NULL and a quoted empty one is empty text.
+
+    Texts may hold line breaks, so a file can't be cut and one task reads it. Large feeds
+    should come in several files, as exports do.
+    """
+    return spark.read.csv(path, header=True, encoding="UTF-8", nullValue="\0", multiLine=True)
 
 
 def _typed(name: str, dtype: T.DataType):

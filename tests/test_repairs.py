@@ -44,3 +44,12 @@ def test_csv_keeps_padded_empty_and_missing_text(spark, tmp_path):
     # A blank field is NULL and a quoted one empty text, if the reader has another word for NULL.
     found = spark.read.csv(str(tmp_path / "out"), header=True, schema="id int, city string", nullValue="NULL")
     assert sorted(map(tuple, found.collect())) == rows
+
+
+def test_csv_gives_every_text_back(spark, tmp_path):
+    """Made-up texts with line breaks, quotes, backslashes and padding, as a free text field may hold them."""
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", "x\n", "\rx", 'say "hi"', '"', "b\\", '\\"x', "b\\\nc", " pad ", "", None, "a,b", "#c"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    store.write_dataset(table, str(tmp_path / "out"), "csv")
+    found = store.read_dataset(spark, str(tmp_path / "out"), "csv", table.schema)
+    assert dict(map(tuple, found.collect())) == dict(enumerate(texts)) and found.count() == len(texts)
