@@ -227,7 +227,7 @@ def kpi_snapshot(w: Warehouse) -> DataFrame:
             for c in ("denial_rate_pct", "clean_claim_rate_pct")
         ],
     )
-    lag = w.payments.agg(
+    lag = w.payment_facts.agg(
         F.coalesce(
             C.mean_rounded(F.sum("days_to_payment"), F.count("days_to_payment"), 1), F.lit(0.0)
         ).alias("avg_days_to_payment")

@@ -474,8 +474,11 @@ def check_constraints(w: Warehouse) -> DataFrame:
         checks.append((f"pk_not_null:{','.join(pk)}", "primary_key", F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in pk]))))
         for col in rules["not_null"]:
             checks.append((f"not_null:{col}", "not_null", F.count_if(F.col(col).isNull())))
-        for col, low, strict in rules["ranges"]:
-            cond = F.col(col) <= low if strict else F.col(col) < low
+        for col, low, high in rules["ranges"]:
+            # "strict" leaves the lower bound itself out; a number is the upper bound.
+            cond = F.col(col) <= low if high == "strict" else F.col(col) < low
+            if isinstance(high, int):
+                cond |= F.col(col) > high
             checks.append((f"range:{col}", "range", F.count_if(cond)))
         for col, length in rules["lengths"]:
             checks.append((f"length:{col}<={length}", "length", F.count_if(F.length(col) > length)))

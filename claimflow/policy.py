@@ -147,7 +147,6 @@ NEXT_ACTIONS = (
 RISK_WEIGHTS = (0.5, 0.3, 0.2)
 DEFAULT_LAG_DAYS = 60
 
-PAYMENT_METHODS = ("EFT", "Check", "Card", "Lockbox")
 
 # Page bounds of the interactive lists.
 MAX_QUEUE_PAGE = 500
