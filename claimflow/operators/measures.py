@@ -18,6 +18,7 @@ from claimflow import policy
 from claimflow.functions import columns as C
 from claimflow.operators import kpis as K
 from claimflow.operators import scoring as S
+from claimflow.operators.derive import WAREHOUSE_CLAIM_COLUMNS
 from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
@@ -25,41 +26,46 @@ DEFAULT_BY = ("payer_id",)
 
 
 def claim_slices(w: Warehouse) -> DataFrame:
-    """Warehouse claims with the attributes of their payer, facility and service line."""
-
-    def build():
-        payers = w.payers.select(
-            "payer_id",
-            "payer_name",
-            "payer_type",
-            "contract_type",
-            "risk_category",
-            F.col("state").alias("payer_state"),
-        )
-        facilities = w.facilities.select(
-            "facility_id",
-            "facility_name",
-            "facility_type",
-            "region",
-            F.col("state").alias("facility_state"),
-        )
-        return (
-            w.claims.join(payers, "payer_id", "left")
-            .join(facilities, "facility_id", "left")
-            .join(w.service_lines, "service_line_id", "left")
-            .withColumns(
-                {
-                    "year": F.year("claim_submission_date"),
-                    "month": F.month("claim_submission_date"),
-                }
-            )
-        )
+    return w.memo("claim_slices", lambda: slices_of(w, w.claims))
+
+
+def scored_slices(w: Warehouse) -> DataFrame:
+    scores = S.scored_claims(w).select(*WAREHOUSE_CLAIM_COLUMNS, "priority_score", "priority_tier")
+    return w.memo("scored_slices", lambda: slices_of(w, scores))
+
 
-    return w.memo("claim_slices", build)
+def slices_of(w: Warehouse, claims: DataFrame) -> DataFrame:
+    """Claim rows with the attributes of their payer, facility and service line."""
+    payers = w.payers.select(
+        "payer_id",
+        "payer_name",
+        "payer_type",
+        "contract_type",
+        "risk_category",
+        F.col("state").alias("payer_state"),
+    )
+    facilities = w.facilities.select(
+        "facility_id",
+        "facility_name",
+        "facility_type",
+        "region",
+        F.col("state").alias("facility_state"),
+    )
+    return (
+        claims.join(payers, "payer_id", "left")
+        .join(facilities, "facility_id", "left")
+        .join(w.service_lines, "service_line_id", "left")
+        .withColumns(
+            {
+                "year": F.year("claim_submission_date"),
+                "month": F.month("claim_submission_date"),
+            }
+        )
+    )
 
 
-def _filtered(w: Warehouse, where: Column | str | None) -> DataFrame:
-    df = claim_slices(w)
+def _filtered(w: Warehouse, where: Column | str | None, slices=claim_slices) -> DataFrame:
+    df = slices(w)
     if where is None:
         return df
     return df.where(F.expr(where) if isinstance(where, str) else where)
@@ -226,11 +232,7 @@ def payer_risk_measure(
 
 def priority_measures(w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None) -> DataFrame:
     by = list(by)
-    claims = _filtered(w, where).where(F.col("is_open")).select("claim_id", *by)
-    scored = claims.join(
-        S.scored_claims(w).select("claim_id", "priority_tier", "priority_score", "outstanding_amount"),
-        "claim_id",
-    )
+    scored = _filtered(w, where, scored_slices).where(F.col("is_open"))
     ch = F.col("priority_tier").isin("Critical", "High")
     return _group(scored, by).agg(
         F.count_if(F.col("priority_tier") == "Critical").alias("critical_claims"),
@@ -252,11 +254,9 @@ def recoverable_revenue_measure(
     of any size needs no sorting of its claims.
     """
     by = list(by)
-    claims = _filtered(w, where).where(F.col("is_open")).select("claim_id", *by)
-    scores = S.scored_claims(w).select("claim_id", "priority_score", F.col("outstanding_amount").alias("_balance"))
-    levels = claims.join(scores, "claim_id").groupBy(*by, "priority_score").agg(
+    levels = _filtered(w, where, scored_slices).where(F.col("is_open")).groupBy(*by, "priority_score").agg(
         F.count(F.lit(1)).alias("_claims"),
-        F.sum(F.greatest(F.coalesce("_balance", F.lit(0)), F.lit(0))).alias("_base"),
+        F.sum(F.greatest(F.coalesce("outstanding_amount", F.lit(0)), F.lit(0))).alias("_base"),
     )
     higher = Window.partitionBy(*by).orderBy(F.desc("priority_score")).rowsBetween(Window.unboundedPreceding, -1)
     taken = levels.withColumn("_above", F.coalesce(F.sum("_claims").over(higher), F.lit(0))).where(

@@ -57,17 +57,8 @@ class QueueFilters:
 
 
 def queue_rows(w: Warehouse) -> DataFrame:
-    """claims_view with score, tier and top driver label."""
-
-    def build():
-        scores = S.scored_claims(w).select("claim_id", "priority_score", "priority_tier")
-        return (
-            S.claims_view(w)
-            .join(scores, "claim_id")
-            .join(S.top_driver_label(w), "claim_id")
-        )
-
-    return w.memo("queue_rows", build)
+    """The scored rows of claims whose payer, facility, provider and service line exist."""
+    return S.scored_view(w).where("is_listed")
 
 
 QUEUE_COLUMNS = (
@@ -123,8 +114,7 @@ def claims_queue(
 
 
 def queue_facets(w: Warehouse) -> DataFrame:
-    view = S.claims_view(w)
-    present = view.select(
+    present = queue_rows(w).select(
         F.explode(
             F.array(
                 *[
@@ -176,88 +166,98 @@ def _claim_subset(df: DataFrame, claim_ids) -> DataFrame:
     return df.where(F.col("claim_id").isin(*ids))
 
 
+def _children(df: DataFrame, name: str, *fields) -> DataFrame:
+    """One row per claim with its child rows as an array of structs, in the order of their fields."""
+    return df.groupBy("claim_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
+
+
 def claim_details(w: Warehouse, claim_ids=None) -> DataFrame:
-    """One nested record per claim (optionally for a set of claim ids)."""
-    view = _claim_subset(S.claims_view(w), claim_ids)
-    claims = _claim_subset(w.claims, claim_ids)
-    scored = _claim_subset(S.with_drivers(w), claim_ids)
-    patients = w.patients.select("patient_id", "gender", "insurance_type", "risk_segment").join(
-        w.patient_ages, "patient_id", "left"
+    """One nested record per claim (optionally for a set of claim ids).
+
+    A claim without a denial record has a NULL denial; one without payments, tasks or drivers
+    has empty lists. Payments are in order of date, tasks in order of creation.
+    """
+    rows = _claim_subset(queue_rows(w), claim_ids)
+    denial_ids = _claim_subset(w.denials, claim_ids).select("claim_id", "denial_id")
+    patients = w.patients.select(
+        "patient_id",
+        "synthetic_patient_key",
+        "gender",
+        F.col("state").alias("patient_state"),
+        "insurance_type",
+        "risk_segment",
+    ).join(w.patient_ages, "patient_id", "left")
+    payments = _children(
+        _claim_subset(w.payments, claim_ids),
+        "payments",
+        "payment_date",
+        "payment_id",
+        "paid_amount",
+        "payment_method",
+        "days_to_payment",
     )
-    payments = (
-        _claim_subset(w.payments, claim_ids)
-        .groupBy("claim_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct("payment_date", "payment_id", "paid_amount", "payment_method")
-                )
-            ).alias("payments")
-        )
+    base = (
+        rows.join(patients, "patient_id", "left")
+        .join(denial_ids, "claim_id", "left")
+        .join(payments, "claim_id", "left")
     )
-    tasks = None
+    tasks = F.array()
     if w.tasks is not None:
-        tasks = (
-            _claim_subset(w.tasks, claim_ids)
-            .groupBy("claim_id")
-            .agg(
-                F.array_sort(
-                    F.collect_list(
-                        F.struct(
-                            "created_date",
-                            "task_id",
-                            "task_type",
-                            "priority",
-                            "assigned_team",
-                            "due_date",
-                            "status",
-                            "closed_date",
-                            C.is_overdue_task(w.as_of).alias("is_overdue"),
-                        )
-                    )
-                ).alias("tasks")
-            )
+        task_rows = _children(
+            _claim_subset(w.tasks, claim_ids),
+            "tasks",
+            "created_date",
+            "task_id",
+            "task_type",
+            "priority",
+            "assigned_team",
+            "due_date",
+            "status",
+            "closed_date",
+            "reason",
+            C.is_overdue_task(w.as_of).alias("is_overdue"),
         )
+        base = base.join(task_rows, "claim_id", "left")
+        tasks = F.coalesce("tasks", F.array())
     advice_map = F.create_map(*[x for c, a in policy.NEXT_ACTIONS for x in (F.lit(c), F.lit(a))])
-    base = (
-        view.join(claims.select("claim_id", "patient_id", "patient_responsibility"), "claim_id")
-        .join(patients, "patient_id", "left")
-        .join(
-            scored.select(
-                "claim_id", "priority_score", "priority_tier", "raw_points", "_drivers", "_appeal_status"
-            ),
-            "claim_id",
-        )
-        .join(payments, "claim_id", "left")
-    )
-    if tasks is not None:
-        base = base.join(tasks, "claim_id", "left")
-    else:
-        base = base.withColumn("tasks", F.lit(None))
     code = S.next_action_code()
     return base.select(
         "claim_id",
         F.struct(
             "payer_name", "facility_name", "provider_name", "service_line_name", "claim_status",
             "date_of_service", "claim_submission_date", "claim_age_days", "aging_bucket", "is_open",
+            "action_needed", "task_priority",
         ).alias("summary"),
         F.struct(
             "billed_amount", "allowed_amount", "paid_amount", "patient_responsibility", "outstanding_amount",
         ).alias("financials"),
-        F.struct("gender", "age", "age_group", "insurance_type", "risk_segment").alias("patient"),
+        F.struct(
+            "synthetic_patient_key", "gender", "age", "age_group", F.col("patient_state").alias("state"),
+            "insurance_type", "risk_segment",
+        ).alias("patient"),
         F.when(
             F.col("denial_id").isNotNull(),
             F.struct(
-                "denial_id", "denial_code", "denial_category", "denial_date", "denied_amount",
-                "appeal_status", "recovered_amount",
+                "denial_id",
+                "denial_date",
+                "denial_code",
+                "denial_category",
+                F.col("_description").alias("denial_description"),
+                F.col("_preventable").alias("preventable"),
+                "denied_amount",
+                "appeal_status",
+                F.col("_appeal_date").alias("appeal_submitted_date"),
+                F.col("_appeal_outcome").alias("appeal_outcome"),
+                "recovered_amount",
+                F.col("_days_to_appeal").alias("days_to_appeal"),
             ),
         ).alias("denial"),
         F.coalesce("payments", F.array()).alias("payments"),
-        F.coalesce("tasks", F.array()).alias("tasks"),
+        tasks.alias("tasks"),
         F.struct(code.alias("action_code"), F.element_at(advice_map, code).alias("advice")).alias(
             "next_action"
         ),
-        F.struct("priority_score", "priority_tier", "raw_points").alias("priority"),
+        F.struct("priority_score", "priority_tier", "raw_points", F.col("summary").alias("reason")).alias("priority"),
         F.transform(
             "_drivers",
             lambda d: F.struct(d["category"].alias("category"), d["points"].alias("points"), d["label"].alias("label")),

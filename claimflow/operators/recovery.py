@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators import derive
 from claimflow.operators import scoring as S
 from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
@@ -72,9 +73,7 @@ def driver_breakdown_of(drivers: DataFrame, k: int = 6) -> DataFrame:
 
 
 def open_drivers(w: Warehouse) -> DataFrame:
-    drivers = S.priority_drivers(w)
-    open_ids = w.claims.where(F.col("is_open")).select("claim_id")
-    return drivers.join(open_ids, "claim_id", "left_semi")
+    return S.drivers_of(S.with_drivers(w).where("is_open"))
 
 
 def driver_breakdown(w: Warehouse, k: int = 6) -> DataFrame:
@@ -214,7 +213,7 @@ def recovery_workload(w: Warehouse, claim_count: int = 50, k: int = 6) -> DataFr
         "claim_count",
         "outstanding_amount",
     )
-    drivers = driver_breakdown_of(S.priority_drivers(w).join(selected.select("claim_id"), "claim_id", "left_semi"), k)
+    drivers = driver_breakdown_of(S.drivers_of(selected.withColumn("_drivers", S.driver_array())), k)
     return tiers.unionByName(
         drivers.select(
             F.lit("driver").alias("kind"),
@@ -228,20 +227,20 @@ def recovery_workload(w: Warehouse, claim_count: int = 50, k: int = 6) -> DataFr
 
 
 def recovery_preview(w: Warehouse, claim_count: int = 50, rows: int = 15) -> DataFrame:
-    sel = recovery_selection(w, claim_count).where(F.col("rank") <= rows)
-    view = S.claims_view(w).select("claim_id", "payer_name", "facility_name")
-    joined = sel.join(view, "claim_id", "left").join(S.top_driver_label(w), "claim_id", "left")
-    return joined.select(
+    columns = ("rank", *derive.WAREHOUSE_CLAIM_COLUMNS, "_denied", "priority_score", "priority_tier", "_drivers")
+    sel = recovery_selection(w, claim_count).where(F.col("rank") <= rows).withColumn("_drivers", S.driver_array())
+    named = S.with_names(w, sel.select(*columns))
+    return named.select(
         "rank",
         "claim_id",
-        "payer_name",
-        "facility_name",
+        F.when(F.col("is_listed"), F.col("payer_name")).alias("payer_name"),
+        F.when(F.col("is_listed"), F.col("facility_name")).alias("facility_name"),
         "claim_status",
         "outstanding_amount",
         F.coalesce("_denied", F.lit(0)).cast("decimal(12,2)").alias("denied_amount"),
         "priority_score",
         "priority_tier",
-        "top_driver",
+        F.get("_drivers", F.lit(0))["label"].alias("top_driver"),
     ).orderBy("rank")
 
 

@@ -4,8 +4,11 @@ plus the next best action, the top open task and the joined claims view.
 The score is computed from scalar columns with ``when`` chains, so it stays in
 whole-stage codegen; the driver list is only built (as an array sorted per
 row, then exploded) when a report asks for drivers. The payer denial rate is a
-per-payer aggregate joined back on payer_id; Spark broadcasts it once its
-measured size is known, so the claims are never windowed by payer.
+per-payer aggregate joined back on payer_id. Jobs store it first, so that Spark
+knows its size and broadcasts it, and the claims are never shuffled by payer.
+
+``scored_view`` is the row that a refresh stores once per claim. A warehouse that
+was given those rows (``use_scored_view``) answers every scored report from them.
 """
 
 from __future__ import annotations
@@ -20,18 +23,21 @@ from claimflow.plans.warehouse import Warehouse
 
 
 def payer_rates(w: Warehouse) -> DataFrame:
-    """Denied and total claims per payer over all warehouse claims."""
+    """Denied and total claims per payer over all warehouse claims.
+
+    Posting appeals changes neither, so the claims before posting are read, without their notices.
+    """
     return w.memo(
         "payer_rates",
-        lambda: w.claims.groupBy("payer_id").agg(
+        lambda: w.claim_base.groupBy("payer_id").agg(
             F.count(F.lit(1)).alias("_payer_claims"),
             F.count_if(F.col("is_denied")).alias("_payer_denied"),
         ),
     )
 
 
-def score_inputs(w: Warehouse) -> DataFrame:
-    """Warehouse claims with their denial record, reason category and payer rate.
+def claims_with_denial(w: Warehouse) -> DataFrame:
+    """Warehouse claims with their denial record and its reason, as columns that start with ``_``.
 
     Built from the posted claims, where each claim already carries its record,
     so no claim-to-denial join is needed.
@@ -39,24 +45,32 @@ def score_inputs(w: Warehouse) -> DataFrame:
 
     def build():
         reasons = w.denial_reasons.select(
-            F.col("denial_reason_id").alias("_r_denial_reason_id"), F.col("denial_category").alias("_category")
+            F.col("denial_reason_id").alias("_reason_id"),
+            F.col("denial_code").alias("_code"),
+            F.col("denial_category").alias("_category"),
+            F.col("denial_description").alias("_description"),
+            F.col("preventable_flag").alias("_preventable"),
         )
         rows = w.posted.select(
             *derive.WAREHOUSE_CLAIM_COLUMNS,
-            "_r_denial_reason_id",
+            F.col("_r_denial_reason_id").alias("_reason_id"),
             F.col("_r_denied_amount").alias("_denied"),
             F.col("_r_recovered_amount").alias("_recovered"),
             F.col("_r_appeal_status").alias("_appeal_status"),
+            F.col("_r_appeal_submitted_date").alias("_appeal_date"),
+            F.col("_r_appeal_outcome").alias("_appeal_outcome"),
+            F.col("_r_days_to_appeal").alias("_days_to_appeal"),
             F.col("_r_denial_date").alias("_denial_date"),
             F.col("_r_notice_id").isNotNull().alias("_has_denial"),
         )
-        return (
-            rows.join(reasons, "_r_denial_reason_id", "left")
-            .drop("_r_denial_reason_id")
-            .join(payer_rates(w), "payer_id", "left")
-        )
+        return rows.join(reasons, "_reason_id", "left").drop("_reason_id")
+
+    return w.memo("claims_with_denial", build)
 
-    return w.memo("score_inputs", build)
+
+def score_inputs(w: Warehouse) -> DataFrame:
+    """Warehouse claims with their denial record, reason and payer rate."""
+    return w.memo("score_inputs", lambda: claims_with_denial(w).join(payer_rates(w), "payer_id", "left"))
 
 
 def factor_points(as_of) -> dict[str, F.Column]:
@@ -178,19 +192,13 @@ def with_drivers(w: Warehouse) -> DataFrame:
     )
 
 
-def top_driver_label(w: Warehouse) -> DataFrame:
-    """claim_id with the label of its first driver (NULL without drivers)."""
-    labels = _labels()
-    best = F.greatest(*[F.col(f"_p_{k}") for k in policy.FACTORS])
-    label = None
-    for k in policy.FACTORS:
-        cond = (F.col(f"_p_{k}") == best) & (best > 0)
-        label = F.when(cond, labels[k]) if label is None else label.when(cond, labels[k])
-    return scored_claims(w).select("claim_id", label.alias("top_driver"))
+def priority_drivers(w: Warehouse) -> DataFrame:
+    return drivers_of(with_drivers(w))
 
 
-def priority_drivers(w: Warehouse) -> DataFrame:
-    exploded = with_drivers(w).select("claim_id", F.posexplode("_drivers").alias("pos", "d"))
+def drivers_of(rows: DataFrame) -> DataFrame:
+    """One row per claim and driver, most points first."""
+    exploded = rows.select("claim_id", F.posexplode("_drivers").alias("pos", "d"))
     return exploded.select(
         "claim_id",
         (F.col("pos") + 1).cast("int").alias("position"),
@@ -211,7 +219,8 @@ def _join_phrases(phrases: F.Column) -> F.Column:
     )
 
 
-def priority_summaries(w: Warehouse) -> DataFrame:
+def summary_text() -> F.Column:
+    """One sentence on why a claim has its tier, from the drivers and the tier."""
     phrase_map = F.create_map(
         *[x for k, v in policy.SUMMARY_PHRASES.items() for x in (F.lit(k), F.lit(v))]
     )
@@ -224,11 +233,11 @@ def priority_summaries(w: Warehouse) -> DataFrame:
         _join_phrases(phrases),
         F.lit("."),
     )
-    return with_drivers(w).select(
-        "claim_id",
-        "priority_tier",
-        F.when(F.size("_drivers") == 0, F.lit(policy.SUMMARY_NONE)).otherwise(sentence).alias("summary"),
-    )
+    return F.when(F.size("_drivers") == 0, F.lit(policy.SUMMARY_NONE)).otherwise(sentence)
+
+
+def priority_summaries(w: Warehouse) -> DataFrame:
+    return with_drivers(w).select("claim_id", "priority_tier", summary_text().alias("summary"))
 
 
 def next_action_code(
@@ -250,7 +259,7 @@ def next_action_code(
 
 def next_best_action(w: Warehouse) -> DataFrame:
     advice_map = F.create_map(*[x for c, a in policy.NEXT_ACTIONS for x in (F.lit(c), F.lit(a))])
-    rows = score_inputs(w).select("claim_id", "_appeal_status", "claim_status", "is_open", "claim_age_days")
+    rows = claims_with_denial(w).select("claim_id", "_appeal_status", "claim_status", "is_open", "claim_age_days")
     coded = rows.withColumn("action_code", next_action_code())
     return coded.select(
         "claim_id", "action_code", F.element_at(advice_map, F.col("action_code")).alias("advice")
@@ -311,42 +320,69 @@ CLAIMS_VIEW_COLUMNS = (
 )
 
 
+def with_names(w: Warehouse, rows: DataFrame) -> DataFrame:
+    """Claim rows with the names of payer, facility, provider and service line, top open task and bucket.
+
+    ``is_listed`` tells whether all four exist; the claims view leaves out claims without one of them.
+    """
+    found = []
+    for table, key, name in (
+        (w.payers, "payer_id", "payer_name"),
+        (w.facilities, "facility_id", "facility_name"),
+        (w.providers, "provider_id", "provider_name"),
+        (w.service_lines, "service_line_id", "service_line_name"),
+    ):
+        found.append(f"_has_{key}")
+        rows = rows.join(table.select(key, name, F.lit(True).alias(found[-1])), key, "left")
+    rows = rows.withColumn("is_listed", F.expr(" and ".join(f"{flag} is not null" for flag in found)))
+    if w.tasks is not None:
+        rows = rows.join(top_open_task(w).drop("task_id"), "claim_id", "left")
+    else:
+        none = F.lit(None).cast("string")
+        rows = rows.withColumns({"action_needed": none, "task_priority": none})
+    return rows.withColumn("aging_bucket", C.aging_bucket("claim_age_days")).drop(*found)
+
+
+def _denial_names(rows: DataFrame) -> DataFrame:
+    """The denial columns under the names that reports show."""
+    return rows.withColumns(
+        {
+            "denial_code": F.col("_code"),
+            "denial_category": F.col("_category"),
+            "denial_date": F.col("_denial_date"),
+            "denied_amount": F.col("_denied"),
+            "appeal_status": F.col("_appeal_status"),
+            "recovered_amount": F.col("_recovered"),
+        }
+    )
+
+
 def claims_view(w: Warehouse) -> DataFrame:
     """Claims with payer, facility, provider, service line, denial, top task and bucket."""
+    listed = _denial_names(with_names(w, claims_with_denial(w)).where("is_listed"))
+    return listed.join(w.denials.select("claim_id", "denial_id"), "claim_id", "left").select(*CLAIMS_VIEW_COLUMNS)
+
+
+def scored_view(w: Warehouse) -> DataFrame:
+    """One row per claim with all that the queue, the detail records and the scored reports show."""
 
     def build():
-        denial = w.denials.join(
-            w.denial_reasons.select("denial_reason_id", "denial_code", "denial_category"),
-            "denial_reason_id",
-            "left",
-        ).select(
-            "claim_id",
-            "denial_id",
-            "denial_code",
-            "denial_category",
-            "denial_date",
-            "denied_amount",
-            "appeal_status",
-            "recovered_amount",
-        )
-        view = (
-            w.claims.join(w.payers.select("payer_id", "payer_name"), "payer_id")
-            .join(w.facilities.select("facility_id", "facility_name"), "facility_id")
-            .join(w.providers.select("provider_id", "provider_name"), "provider_id")
-            .join(w.service_lines.select("service_line_id", "service_line_name"), "service_line_id")
-            .join(denial, "claim_id", "left")
-        )
-        if w.tasks is not None:
-            view = view.join(top_open_task(w).drop("task_id"), "claim_id", "left")
-        else:
-            view = view.withColumns(
-                {"action_needed": F.lit(None).cast("string"), "task_priority": F.lit(None).cast("string")}
-            )
-        return view.withColumn("aging_bucket", C.aging_bucket("claim_age_days")).select(
-            *CLAIMS_VIEW_COLUMNS
+        rows = with_names(w, with_drivers(w)).withColumns(
+            {"top_driver": F.get("_drivers", F.lit(0))["label"], "summary": summary_text()}
         )
+        return _denial_names(rows)
 
-    return w.memo("claims_view", build)
+    return w.memo("scored_view", build)
+
+
+def use_scored_view(w: Warehouse, stored: DataFrame) -> Warehouse:
+    """A warehouse over the same feeds whose scored reports read the stored rows of ``scored_view``."""
+    return w.with_derived(
+        claims_with_denial=stored.select(*claims_with_denial(w).columns),
+        scored_claims=stored,
+        with_drivers=stored,
+        scored_view=stored,
+    )
 
 
 # Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.

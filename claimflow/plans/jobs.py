@@ -39,6 +39,18 @@ def stored_warehouse(spark: SparkSession, folder: str, *keys: str) -> Warehouse:
     return warehouse(spark, folder).materialize(*(keys or CORE_TABLES))
 
 
+def rated_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """For one scored report: the denial rates of the payers stored first, a row each."""
+    w = warehouse(spark, folder)
+    scoring.payer_rates(w)
+    return w.materialize("payer_rates")
+
+
+def scored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """For the queue and reports that read the scored claims more than once: a refresh that stores them."""
+    return refresh.store_scored_claims(spark, warehouse(spark, folder), work_dir(spark, "scored"))
+
+
 # Sources and sinks ------------------------------------------------------------
 
 
@@ -411,7 +423,7 @@ def team_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_view(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.claims_view(warehouse(spark, folder))
+    return scoring.claims_view(stored_warehouse(spark, folder, "posted"))
 
 
 def top_open_task(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,15 +431,15 @@ def top_open_task(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.priority_scores(warehouse(spark, folder))
+    return scoring.priority_scores(rated_warehouse(spark, folder))
 
 
 def priority_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.priority_drivers(warehouse(spark, folder))
+    return scoring.priority_drivers(rated_warehouse(spark, folder))
 
 
 def priority_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.priority_summaries(warehouse(spark, folder))
+    return scoring.priority_summaries(rated_warehouse(spark, folder))
 
 
 def next_best_action(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,24 +447,24 @@ def next_best_action(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_claims_table(spark: SparkSession, folder: str) -> DataFrame:
-    w = stored_warehouse(spark, folder, "posted")
-    return refresh.scored_claims_table(spark, w, work_dir(spark, "scored"))
+    return refresh.scored_claims_table(scored_warehouse(spark, folder))
 
 
 def claims_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claims_queue(stored_warehouse(spark, folder, "posted"))
+    return Q.claims_queue(scored_warehouse(spark, folder))
 
 
 def queue_facets(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.queue_facets(stored_warehouse(spark, folder, "posted"))
+    return Q.queue_facets(scored_warehouse(spark, folder))
 
 
 def queue_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.queue_counts(stored_warehouse(spark, folder, "posted"))
+    return Q.queue_counts(scored_warehouse(spark, folder))
 
 
 def claim_details(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.claim_details(stored_warehouse(spark, folder, "posted", "payment_facts"))
+    w = stored_warehouse(spark, folder, "posted", "payment_facts")
+    return Q.claim_details(refresh.store_scored_claims(spark, w, work_dir(spark, "scored")))
 
 
 def claim_timelines(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,31 +472,31 @@ def claim_timelines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.tier_breakdown(warehouse(spark, folder))
+    return recovery.tier_breakdown(rated_warehouse(spark, folder))
 
 
 def driver_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.driver_breakdown(warehouse(spark, folder))
+    return recovery.driver_breakdown(rated_warehouse(spark, folder))
 
 
 def priority_insights(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.priority_insights(stored_warehouse(spark, folder, "posted"))
+    return recovery.priority_insights(scored_warehouse(spark, folder))
 
 
 def recovery_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.recovery_estimate(warehouse(spark, folder))
+    return recovery.recovery_estimate(rated_warehouse(spark, folder))
 
 
 def recovery_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.recovery_workload(stored_warehouse(spark, folder, "posted"))
+    return recovery.recovery_workload(scored_warehouse(spark, folder))
 
 
 def recovery_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.recovery_preview(stored_warehouse(spark, folder, "posted"))
+    return recovery.recovery_preview(rated_warehouse(spark, folder))
 
 
 def recovery_scenarios(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery.recovery_scenarios(warehouse(spark, folder))
+    return recovery.recovery_scenarios(rated_warehouse(spark, folder))
 
 
 # Sliceable measures and report tables -----------------------------------------
@@ -515,11 +527,11 @@ def payer_risk_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.priority_measures(warehouse(spark, folder))
+    return measures.priority_measures(rated_warehouse(spark, folder))
 
 
 def recoverable_revenue_measure(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.recoverable_revenue_measure(stored_warehouse(spark, folder, "posted"))
+    return measures.recoverable_revenue_measure(rated_warehouse(spark, folder))
 
 
 def top_payers_by_denied(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,33 +108,39 @@ def warehouse_export(spark: SparkSession, w: Warehouse, folder: str, fmt: str =
     return store.publish(spark, nightly_tables(w), folder, fmt=fmt)
 
 
-def scored_claims_table(spark: SparkSession, w: Warehouse, root: str) -> DataFrame:
-    """Write the scored claim view once per refresh and return the stored rows."""
-    scores = scoring.scored_claims(w).select("claim_id", "priority_score", "priority_tier")
-    table = (
-        scoring.claims_view(w)
-        .join(scores, "claim_id")
-        .join(scoring.top_driver_label(w), "claim_id")
-        .join(scoring.priority_summaries(w).drop("priority_tier"), "claim_id")
-        .select(
-            "claim_id",
-            "payer_name",
-            "facility_name",
-            "claim_status",
-            "claim_age_days",
-            "aging_bucket",
-            "outstanding_amount",
-            "is_open",
-            "denial_category",
-            "action_needed",
-            "priority_score",
-            "priority_tier",
-            "top_driver",
-            "summary",
-        )
-    )
-    store.publish(spark, {"scored_claims": table}, root)
-    return store.read_published(spark, root, "scored_claims")
+SCORED_TABLE_COLUMNS = (
+    "claim_id",
+    "payer_name",
+    "facility_name",
+    "claim_status",
+    "claim_age_days",
+    "aging_bucket",
+    "outstanding_amount",
+    "is_open",
+    "denial_category",
+    "action_needed",
+    "priority_score",
+    "priority_tier",
+    "top_driver",
+    "summary",
+)
+
+
+def store_scored_claims(spark: SparkSession, w: Warehouse, root: str) -> Warehouse:
+    """Write one scored row per claim, once per refresh; returns the warehouse that reads them."""
+    scoring.payer_rates(w)
+    store.publish(spark, {"scored_claims": scoring.scored_view(w.materialize("payer_rates"))}, root)
+    return with_stored_scores(spark, w, root)
+
+
+def with_stored_scores(spark: SparkSession, w: Warehouse, root: str) -> Warehouse:
+    """The warehouse with the scored rows of the last refresh: queue pages and reports write nothing."""
+    return scoring.use_scored_view(w, store.read_published(spark, root, "scored_claims"))
+
+
+def scored_claims_table(w: Warehouse) -> DataFrame:
+    """The main columns of the scored claims that can stand in the queue."""
+    return scoring.scored_view(w).where("is_listed").select(*SCORED_TABLE_COLUMNS)
 
 
 def store_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:

@@ -126,6 +126,12 @@ class Warehouse:
             merged.update(tables)
         return Warehouse(self.spark, merged, as_of=self.as_of, start=self.start)
 
+    def with_derived(self, **tables: DataFrame) -> Warehouse:
+        """The same warehouse with some derived tables given, such as those stored by a refresh."""
+        ready = self.with_as_of(self.as_of)
+        ready._memo.update(self._memo, **tables)
+        return ready
+
     def with_as_of(self, as_of) -> Warehouse:
         return Warehouse(self.spark, self.raw, as_of=as_of, start=self.start)
 
