@@ -2,8 +2,8 @@
 
 Records are aggregated to the report grain first and only then joined to the
 small reason, payer and facility tables, so the join inputs are a handful of
-rows per group; where a claim attribute is needed (payer, submission month),
-the record is joined to the claims fact on claim_id before aggregating.
+rows per group; where a claim attribute is needed (payer, submission month), it
+comes from the row that carries both the claim and its record.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow import policy
 from claimflow.functions import columns as C
+from claimflow.operators import derive
 from claimflow.operators.derive import sql_pct as _pct
 from claimflow.plans.warehouse import Warehouse
 
@@ -156,12 +157,8 @@ def total_recovered(w: Warehouse) -> DataFrame:
     return w.denial_facts.agg(F.sum("recovered_amount").alias("total_recovered"))
 
 
-def records_with_claims(w: Warehouse, *claim_cols: str) -> DataFrame:
-    return w.denial_facts.join(w.claims.select("claim_id", *claim_cols), "claim_id")
-
-
 def recovery_by_payer(w: Warehouse) -> DataFrame:
-    grouped = records_with_claims(w, "payer_id").groupBy("payer_id").agg(
+    grouped = w.denied_claims.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("denial_count"),
         F.sum("denied_amount").alias("denied_amount"),
         F.sum("recovered_amount").alias("recovered_amount"),
@@ -195,12 +192,12 @@ def monthly_denials_by_category(w: Warehouse) -> DataFrame:
 
 def unappealed_denials(w: Warehouse, days: int = 20) -> DataFrame:
     since = C.days_between(C.date_lit(w.as_of), "denial_date")
-    records = w.denials.where(
+    # All records are numbered, so that a denial has the same id in every report.
+    records = derive.denial_records(w.denied_claims, "payer_id", "claim_status").where(
         (F.col("appeal_status") == policy.NOT_APPEALED) & (since > days)
     ).withColumn("days_since_denial", since)
     joined = (
-        records.join(w.claims.select("claim_id", "payer_id", "claim_status"), "claim_id")
-        .join(w.payers.select("payer_id", "payer_name"), "payer_id")
+        records.join(w.payers.select("payer_id", "payer_name"), "payer_id")
         .join(w.denial_reasons.select("denial_reason_id", "denial_category"), "denial_reason_id")
     )
     return joined.select(
@@ -226,16 +223,12 @@ def denial_worklist(
     limit = C.page_limit(limit, policy.MAX_LIST_PAGE)
     offset = max(0, int(offset))
     rows = (
-        w.denials.join(
+        derive.denial_records(w.denied_claims, "payer_id", "facility_id", "claim_status", "outstanding_amount")
+        .join(
             w.denial_reasons.select("denial_reason_id", "denial_code", "denial_category"),
             "denial_reason_id",
             "left",
         )
-        .join(
-            w.claims.select("claim_id", "payer_id", "facility_id", "claim_status", "outstanding_amount"),
-            "claim_id",
-            "left",
-        )
         .join(w.payers.select("payer_id", "payer_name"), "payer_id", "left")
         .join(w.facilities.select("facility_id", "facility_name"), "facility_id", "left")
     )

@@ -220,10 +220,17 @@ DENIAL_COLUMNS = (
 )
 
 
-def denial_records(facts: DataFrame) -> DataFrame:
-    """Denial facts numbered DEN-000001.. by (denial_date, claim_id)."""
+def denied_claims(posted: DataFrame) -> DataFrame:
+    """Denial records with the columns of their claim beside them, from the one row that holds both."""
+    return posted.where(F.col("_r_notice_id").isNotNull()).select(
+        *WAREHOUSE_CLAIM_COLUMNS, *[F.col(f"_r_{name}").alias(name) for name in RECORD_FIELDS]
+    )
+
+
+def denial_records(facts: DataFrame, *others: str) -> DataFrame:
+    """Denial facts numbered DEN-000001.. by (denial_date, claim_id), with other columns if named."""
     keyed = assign_business_keys(facts, "denial_id", "DEN-", 6, ["denial_date", "claim_id"])
-    return keyed.select(*DENIAL_COLUMNS)
+    return keyed.select(*DENIAL_COLUMNS, *others)
 
 
 WAREHOUSE_CLAIM_COLUMNS = (

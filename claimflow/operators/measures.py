@@ -29,6 +29,10 @@ def claim_slices(w: Warehouse) -> DataFrame:
     return w.memo("claim_slices", lambda: slices_of(w, w.claims))
 
 
+def denial_slices(w: Warehouse) -> DataFrame:
+    return w.memo("denial_slices", lambda: slices_of(w, w.denied_claims))
+
+
 def scored_slices(w: Warehouse) -> DataFrame:
     scores = S.scored_claims(w).select(*WAREHOUSE_CLAIM_COLUMNS, "priority_score", "priority_tier")
     return w.memo("scored_slices", lambda: slices_of(w, scores))
@@ -116,8 +120,7 @@ def quality_measures(w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None) -
 
 def denial_measures(w: Warehouse, by: Sequence[str] = DEFAULT_BY, where=None) -> DataFrame:
     by = list(by)
-    claims = _filtered(w, where).select("claim_id", *by)
-    records = w.denial_facts.join(claims, "claim_id").join(
+    records = _filtered(w, where, denial_slices).join(
         w.denial_reasons.select("denial_reason_id", "preventable_flag"), "denial_reason_id", "left"
     )
     resolved = F.col("appeal_status") == policy.APPEAL_RESOLVED
@@ -271,8 +274,7 @@ def recoverable_revenue_measure(
 
 
 def top_payers_by_denied(w: Warehouse, k: int = 5) -> DataFrame:
-    records = w.denial_facts.join(w.claims.select("claim_id", "payer_id"), "claim_id")
-    grouped = records.groupBy("payer_id").agg(
+    grouped = w.denied_claims.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("denial_count"), F.sum("denied_amount").alias("total_denied")
     )
     return (
@@ -324,19 +326,9 @@ def denial_reason_detail(w: Warehouse) -> DataFrame:
 
 
 def _records_by_submission_month(w: Warehouse) -> DataFrame:
-    return (
-        w.denial_facts.join(
-            w.claims.select(
-                "claim_id",
-                F.year("claim_submission_date").alias("year"),
-                F.month("claim_submission_date").alias("month"),
-            ),
-            "claim_id",
-        )
-        .join(
-            w.denial_reasons.select("denial_reason_id", "denial_category", "preventable_flag"),
-            "denial_reason_id",
-        )
+    submitted = F.col("claim_submission_date")
+    return w.denied_claims.withColumns({"year": F.year(submitted), "month": F.month(submitted)}).join(
+        w.denial_reasons.select("denial_reason_id", "denial_category", "preventable_flag"), "denial_reason_id"
     )
 
 
@@ -360,16 +352,11 @@ def top_category_trend(w: Warehouse, k: int = 4) -> DataFrame:
     monthly = _records_by_submission_month(w).groupBy("denial_category", "year", "month").agg(
         F.count(F.lit(1)).alias("denial_count")
     )
-    top = (
-        monthly.groupBy("denial_category")
-        .agg(F.sum("denial_count").alias("_n"))
-        .orderBy(F.col("_n").desc(), "denial_category")
-        .limit(k)
-        .select("denial_category")
-    )
-    return monthly.join(top, "denial_category", "left_semi").select(
-        "denial_category", "year", "month", "denial_count"
-    )
+    # A row per category and month is little, so ranking the categories needs no second pass over the denials.
+    total = F.sum("denial_count").over(Window.partitionBy("denial_category"))
+    place = F.dense_rank().over(Window.orderBy(F.desc("_total"), "denial_category"))
+    ranked = monthly.withColumn("_total", total).withColumn("_place", place)
+    return ranked.where(F.col("_place") <= k).select("denial_category", "year", "month", "denial_count")
 
 
 def ar_overview(w: Warehouse) -> DataFrame:
@@ -389,9 +376,7 @@ def ar_overview(w: Warehouse) -> DataFrame:
 
 
 def unappealed_by_payer(w: Warehouse) -> DataFrame:
-    records = w.denial_facts.where(F.col("appeal_status") == policy.NOT_APPEALED).join(
-        w.claims.select("claim_id", "payer_id"), "claim_id"
-    )
+    records = w.denied_claims.where(F.col("appeal_status") == policy.NOT_APPEALED)
     grouped = records.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("unappealed_count"),
         F.sum("denied_amount").alias("unappealed_denied"),

@@ -82,17 +82,20 @@ def approx_payment_lag_quantiles(w: Warehouse, accuracy: int = 10000) -> DataFra
 
 
 def denial_sums_by_payer(w: Warehouse) -> DataFrame:
-    return D.records_with_claims(w, "payer_id").groupBy("payer_id").agg(
+    return w.denied_claims.groupBy("payer_id").agg(
         F.sum("denied_amount").alias("denied_amount"),
         F.sum("recovered_amount").alias("recovered_amount"),
     )
 
 
 def payer_denial_behavior(w: Warehouse) -> DataFrame:
-    counts = D.claim_counts_by(w, "payer_id")
-    joined = counts.join(denial_sums_by_payer(w), "payer_id", "left").join(
-        _payer_names(w, "payer_name"), "payer_id", "left"
+    sums = w.posted.groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        F.count_if(F.col("is_denied")).alias("denied_claims"),
+        F.sum("_r_denied_amount").alias("denied_amount"),
+        F.sum("_r_recovered_amount").alias("recovered_amount"),
     )
+    joined = sums.join(_payer_names(w, "payer_name"), "payer_id", "left")
     return joined.select(
         "payer_id",
         "payer_name",
@@ -194,7 +197,7 @@ def payer_escalations(w: Warehouse, threshold: float = policy.RULE4_DENIAL_RATE)
 
 
 def category_counts_by_payer(w: Warehouse) -> DataFrame:
-    records = D.records_with_claims(w, "payer_id").join(
+    records = w.denied_claims.join(
         w.denial_reasons.select("denial_reason_id", "denial_category"), "denial_reason_id"
     )
     return records.groupBy("payer_id", "denial_category").agg(

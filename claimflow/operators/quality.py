@@ -169,17 +169,16 @@ def check_status_vocabulary(w: Warehouse) -> DataFrame:
 
 def check_denial_consistency(w: Warehouse) -> DataFrame:
     claims = w.claims.select("claim_id", "is_denied", "claim_status")
-    records = w.denial_facts.select("claim_id")
-    on_non_denied = records.join(claims.where(~F.col("is_denied")), "claim_id", "left_semi")
-    denied_without = claims.where(F.col("is_denied")).join(records, "claim_id", "left_anti")
-    appealed_without = claims.where(F.col("claim_status") == "Appealed").join(records, "claim_id", "left_anti")
-    count = F.count(F.lit(1)).alias("observed")
-    return _union(
-        [
-            _row(on_non_denied.agg(count), "denial_on_non_denied", "denials"),
-            _row(denied_without.agg(count), "denied_without_denial", "denials"),
-            _row(appealed_without.agg(count), "appealed_without_denial", "denials"),
-        ]
+    records = w.denial_facts.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_records"))
+    without = F.col("_records").isNull()
+    counts = {
+        "denial_on_non_denied": F.coalesce(F.sum(F.when(~F.col("is_denied"), F.col("_records"))), F.lit(0)),
+        "denied_without_denial": F.count_if(F.col("is_denied") & without),
+        "appealed_without_denial": F.count_if((F.col("claim_status") == "Appealed") & without),
+    }
+    found = claims.join(records, "claim_id", "left").agg(*[n.cast("long").alias(name) for name, n in counts.items()])
+    return found.unpivot([], list(counts), "check_name", "observed").select(
+        "check_name", F.lit("denials").alias("table_name"), "observed", (F.col("observed") == 0).alias("passed")
     )
 
 

@@ -24,10 +24,7 @@ Rule = Callable[[Warehouse], DataFrame]
 
 
 def _open_with_denial(w: Warehouse) -> DataFrame:
-    open_claims = w.claims.where(F.col("is_open")).select(
-        "claim_id", "outstanding_amount", "claim_age_days"
-    )
-    return open_claims.join(w.denial_facts, "claim_id")
+    return w.denied_claims.where(F.col("is_open"))
 
 
 def _task(type_, priority, team, reason) -> list:

@@ -309,19 +309,19 @@ def approx_payment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_row_counts(warehouse(spark, folder))
+    return quality.check_row_counts(stored_warehouse(spark, folder))
 
 
 def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_null_keys(warehouse(spark, folder))
+    return quality.check_null_keys(stored_warehouse(spark, folder))
 
 
 def check_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_negative_amounts(warehouse(spark, folder))
+    return quality.check_negative_amounts(stored_warehouse(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_foreign_keys(warehouse(spark, folder))
+    return quality.check_foreign_keys(stored_warehouse(spark, folder))
 
 
 def check_status_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +329,7 @@ def check_status_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_denial_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_denial_consistency(warehouse(spark, folder))
+    return quality.check_denial_consistency(stored_warehouse(spark, folder, "posted"))
 
 
 def check_positive_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +361,7 @@ def check_no_future_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_constraints(warehouse(spark, folder))
+    return quality.check_constraints(stored_warehouse(spark, folder))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

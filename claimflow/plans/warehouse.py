@@ -225,6 +225,11 @@ class Warehouse:
         """Denial records without their business key (enough for most reports)."""
         return self.memo("denial_facts", lambda: derive.denial_facts(self.posted))
 
+    @property
+    def denied_claims(self) -> DataFrame:
+        """Denial records with the columns of their claim, for reports on both."""
+        return self.memo("denied_claims", lambda: derive.denied_claims(self.posted))
+
     @property
     def denials(self) -> DataFrame:
         return self.memo("denials", lambda: derive.denial_records(self.denial_facts))
