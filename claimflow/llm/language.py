@@ -34,21 +34,35 @@ UNKNOWN = "und"
 PHRASE_FACTOR = 1.8
 FREE_PHRASES = 10
 ORDINARY_ROWS = 200
+#: So many times the rows wanted of a language are ranked to find them.
+SPARE = 8
 
 
 def training_samples(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of text for each language, most frequent language first."""
     rows = _some_of_each(labelled, SAMPLE_ROWS).orderBy("lang", "place").collect()
     counts = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    texts = {lang: " ".join(r["text"] for r in rows if r["lang"] == lang) for lang, _ in counts}
+    texts = {lang: [] for lang, _ in counts}
+    for row in rows:
+        texts[row["lang"]].append(row["text"])
+    texts = {lang: " ".join(found) for lang, found in texts.items()}
     return {lang: folded(text)[:SAMPLE_CHARS] for lang, text in texts.items() if folded(text).strip()}
 
 
 def _some_of_each(labelled: DataFrame, most: int) -> DataFrame:
-    """The beginnings of at most so many texts per language."""
+    """The beginnings of at most so many texts per language: those whose ids have the smallest hashes.
+
+    One task ranks a language, so only hashes below a bound reach it. The bound leaves about
+    SPARE times the rows that are wanted, however many rows and partitions there are.
+    """
+    usable = labelled.where("lang is not null and text is not null")
+    counts = usable.groupBy("lang").count().collect()
+    if not counts:
+        return usable.select("lang", "doc_id", "text", F.lit(0).alias("place"))
+    shares = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, SPARE * most / n)])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
     return (
-        labelled.where("lang is not null and text is not null")
+        usable.where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= shares[F.col("lang")])
         .select("lang", "doc_id", F.substring("text", 1, ROW_CHARS).alias("text"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= most)

@@ -245,6 +245,25 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language.recognise(docs, {}).collect()} == {"und"}
 
 
+def test_a_sample_is_the_rows_with_the_smallest_hashes(spark):
+    ids = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    docs = ids.withColumn("lang", F.when(F.col("doc_id") < 5, "rare").when(F.col("doc_id") % 9 > 0, "common"))
+    docs = docs.unionByName(docs.where("doc_id < 3")).repartition(40).cache()
+    found = language._some_of_each(docs, 60).select("lang", "doc_id").collect()
+    for lang, rows in (("rare", 8), ("common", 60)):
+        wanted = docs.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(rows).select("doc_id").collect()
+        assert sorted(r["doc_id"] for r in found if r["lang"] == lang) == sorted(r["doc_id"] for r in wanted)
+    assert language._some_of_each(docs.where("lang is null"), 60).collect() == []
+
+
+def test_languages_of_held_out_documents_are_right(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", F.size(F.split("text", " ")).alias("n"))
+    found = language.document_languages(spark, folder).where("held_out").join(labels, "doc_id")
+    right, rows = found.where("lang is not null and n >= 20").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    assert rows > 50 and right >= 0.95, (right, rows)
+
+
 def test_languages_of_many_scripts_are_told_apart():
     """Invented words in blocks of letters of their own, far more letters than one script has."""
     pick = random.Random(8)
