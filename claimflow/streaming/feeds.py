@@ -4,11 +4,12 @@ Each job reads its feed folder as a file stream with the declared schema and
 keeps its progress in a checkpoint location, so a restart resumes from the
 last committed micro-batch.
 
-* Claim upserts are merge-on-read: every micro-batch appends the latest
-  version per claim it carries to the stored table, and the current table is
-  the latest version per claim over all appended rows. A replayed or partly
-  written batch only adds versions that already exist, so the result cannot
-  change, and a late (older) version can never win.
+* Claim upserts are merge-on-read: every micro-batch stores the latest version
+  per claim it carries, and readers take the latest version per claim over the
+  current table and the batches since. A replayed or partly written batch only
+  adds versions that already exist, so the result cannot change, and a late
+  (older) version can never win. Each run ends by publishing the merged rows as
+  a new current table, so readers never go through more than one run's batches.
 * Remittance posting deduplicates by remit_id in the streaming state store
   (no watermark, so a copy is dropped however late it arrives) and writes to
   Spark's exactly-once file sink.
@@ -19,11 +20,17 @@ last committed micro-batch.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.operators import derive
 from claimflow.session import file_system
+from claimflow.sources import store
+from claimflow.sources.feeds import path_exists
 from claimflow.sources.schemas import CLAIM_COLUMNS, RAW_SCHEMAS
 
 
@@ -50,12 +57,16 @@ def claim_feed_stream_upsert(
     checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Stream the claim feed into the current-claims table; return the current table."""
+    """Stream the claim feed into the current-claims table; return the current table.
+
+    One stream at a time may write a table; it may start with a new checkpoint. Earlier versions of
+    the table and the batches they hold stay on disk, as other readers may use them.
+    """
     stream = read_feed_stream(spark, feed_path, "claims", max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = derive.current_claims(batch)
-        latest.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        latest.write.mode("append").parquet(f"{_changes(table_path)}/_stored={store.new_version()}")
 
     query = (
         stream.writeStream.foreachBatch(upsert)
@@ -64,13 +75,44 @@ def claim_feed_stream_upsert(
         .start()
     )
     _run(query)
+    compact_claims(spark, table_path)
     return current_claims_table(spark, table_path)
 
 
+def _changes(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/changes"
+
+
+def _batches_since(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The published current claims, and the stored batches that came after them; None where there are none."""
+    manifest = store.latest_manifest(spark, table_path)
+    published = None if manifest is None else manifest.first()
+    changes = None
+    if path_exists(spark, _changes(table_path)):
+        schema = T.StructType([*RAW_SCHEMAS["claims"].fields, T.StructField("_stored", T.StringType())])
+        changes = spark.read.schema(schema).parquet(_changes(table_path))
+        if published is not None:
+            # A version is named after the last batch that it holds, and names follow the time.
+            changes = changes.where(F.col("_stored") > published["version"])
+    return (None if published is None else spark.read.parquet(published["path"])), changes
+
+
+def compact_claims(spark: SparkSession, table_path: str) -> None:
+    """Publish the current claims as one table, if batches have come since the last one."""
+    _, changes = _batches_since(spark, table_path)
+    last = None if changes is None else changes.agg(F.max("_stored")).first()[0]
+    if last is not None:
+        version = f"{last}-{uuid.uuid4().hex[:8]}"
+        store.publish(spark, {"current_claims": current_claims_table(spark, table_path)}, table_path, version=version)
+
+
 def current_claims_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-claims table: latest received_at per claim over the appended versions."""
-    stored = spark.read.schema(RAW_SCHEMAS["claims"]).parquet(table_path)
-    return derive.current_claims(stored.select(*CLAIM_COLUMNS))
+    """The latest version of each claim: the published table with the batches since, also while a stream runs."""
+    current, changes = _batches_since(spark, table_path)
+    parts = [df.select(*CLAIM_COLUMNS) for df in (current, changes) if df is not None]
+    if not parts:
+        return spark.createDataFrame([], RAW_SCHEMAS["claims"]).select(*CLAIM_COLUMNS)
+    return derive.current_claims(reduce(DataFrame.union, parts))
 
 
 POSTED_SCHEMA = (

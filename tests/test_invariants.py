@@ -163,6 +163,14 @@ def test_claim_stream_survives_restart_and_redelivery(spark, data_root, scratch)
     deliver(0, "a-again")
     result = streams.claim_feed_stream_upsert(spark, feed, table, checkpoint, max_files=1)
     assert _rows(result, 0) == _rows(derive.current_claims(claims), 0)
+    # All batches are in the published table, which a run without news leaves as it is.
+    current, since = streams._batches_since(spark, table)
+    assert since.count() == 0 and _rows(current, 0) == _rows(result, 0)
+    streams.claim_feed_stream_upsert(spark, feed, table, checkpoint)
+    assert streams._batches_since(spark, table)[0].inputFiles() == current.inputFiles()
+    # A new checkpoint reads the whole feed again, which changes nothing.
+    anew = streams.claim_feed_stream_upsert(spark, feed, table, os.path.join(scratch, "checkpoint-2"))
+    assert _rows(anew, 0) == _rows(result, 0)
 
 
 def test_remittances_post_once(spark, data_root, scratch):
