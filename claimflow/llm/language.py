@@ -1,13 +1,14 @@
 """Language of a text, by how few phrases of known text in that language it takes to write it.
 
-For each language a suffix automaton holds a sample of labelled text. A text is cut greedily
-into the longest phrases that occur in the sample. The fewer phrases it needs, the more the
-text is like the sample.
+For each language a suffix automaton holds the words that are most frequent in all of its labelled
+texts. A text is cut greedily into the longest phrases that occur there. The fewer phrases it
+needs, the more the text is like the language.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import documents
+from claimflow.llm.tables import documents, stored
 from claimflow.llm.words import slices
 
-#: Labelled rows per language at most, characters taken of each, and characters of each sample.
-SAMPLE_ROWS = 60
-ROW_CHARS = 1500
-SAMPLE_CHARS = 30_000
+#: Words in the vocabulary of a language, and letters of a word; longer runs of letters are several words.
+VOCABULARY = 4000
+WORD = re.compile(r"\S{1,40}")
+#: A task passes on its word counts when it has so many.
+COUNTERS = 200_000
 #: So many letters have a code of their own; rarer ones are written with several of the next codes.
 ALPHABET = 63
 DIGITS = 16
@@ -33,40 +35,46 @@ UNKNOWN = "und"
 #: ordinary text in the nearest one. The first few phrases are free, as short texts vary.
 PHRASE_FACTOR = 1.8
 FREE_PHRASES = 10
-ORDINARY_ROWS = 200
-#: So many times the rows wanted of a language are ranked to find them.
-SPARE = 8
 
 
 def training_samples(labelled: DataFrame) -> dict[str, str]:
-    """A bounded sample of text for each language, most frequent language first."""
-    rows = _some_of_each(labelled, SAMPLE_ROWS).orderBy("lang", "place").collect()
+    """The most frequent words of each language as one text, most frequent language first.
+
+    All labelled texts are counted as a whole; only the vocabulary has a fixed size.
+    """
     counts = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    texts = {lang: [] for lang, _ in counts}
-    for row in rows:
-        texts[row["lang"]].append(row["text"])
-    texts = {lang: " ".join(found) for lang, found in texts.items()}
-    return {lang: folded(text)[:SAMPLE_CHARS] for lang, text in texts.items() if folded(text).strip()}
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    ranked = word_counts(labelled).withColumn("place", F.row_number().over(order)).where(F.col("place") <= VOCABULARY)
+    words = {lang: [] for lang, _ in counts}
+    for row in ranked.orderBy("lang", "place").collect():
+        words[row["lang"]].append(row["word"])
+    return {lang: f" {' '.join(found)} " for lang, found in words.items() if found}
 
 
-def _some_of_each(labelled: DataFrame, most: int) -> DataFrame:
-    """The beginnings of at most so many texts per language: those whose ids have the smallest hashes.
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """lang, word and n, its occurrences in all texts of the language."""
 
-    One task ranks a language, so only hashes below a bound reach it. The bound leaves about
-    SPARE times the rows that are wanted, however many rows and partitions there are.
-    """
-    usable = labelled.where("lang is not null and text is not null")
-    counts = usable.groupBy("lang").count().collect()
-    if not counts:
-        return usable.select("lang", "doc_id", "text", F.lit(0).alias("place"))
-    shares = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, SPARE * most / n)])
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    return (
-        usable.where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= shares[F.col("lang")])
-        .select("lang", "doc_id", F.substring("text", 1, ROW_CHARS).alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= most)
-    )
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: defaultdict[str, Counter[str]] = defaultdict(Counter)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    found[lang].update(WORD.findall(folded(text)))
+                if sum(map(len, found.values())) > COUNTERS:
+                    yield _counted(found)
+                    found.clear()
+        yield _counted(found)
+
+    usable = labelled.where("lang is not null and text is not null").select("lang", "text")
+    counted = usable.mapInArrow(rows, "lang string, word string, n long")
+    return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def _counted(found: dict[str, Counter[str]]) -> pa.RecordBatch:
+    rows = [(lang, word, n) for lang, words in found.items() for word, n in words.items()]
+    columns = zip(*rows, strict=True) if rows else ([], [], [])
+    types = (pa.string(), pa.string(), pa.int64())
+    return pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, types, strict=True)], names=["lang", "word", "n"])
 
 
 def folded(text: str) -> str:
@@ -218,19 +226,19 @@ def recognise(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 def without_language(docs: DataFrame) -> DataFrame:
     """doc_id and text_hash of texts without letters, or in none of the languages that `docs` has labels for.
 
-    What is ordinary for a language is measured on labelled rows that are held out from its
-    sample. Without such rows, or without any sample, all texts with letters pass.
+    Every labelled text takes part: the vocabularies come from those that aren't held out, and what is
+    ordinary for a language from all that are. Without any of the latter, all texts with letters pass.
     """
-    samples = training_samples(docs.where(~held_out()))
-    known = _some_of_each(docs.where(held_out()), ORDINARY_ROWS)
-    of_row = recognise(known, samples).join(known.select("lang", F.xxhash64("text").alias("text_hash")), "text_hash")
-    ordinary = of_row.where("letters > 0 and lang = lang_pred").groupBy("lang")
-    rates = ordinary.agg(F.median(F.expr("phrases / letters")).alias("rate")).collect() if samples else []
+    judged = stored(recognise(docs, training_samples(docs.where(~held_out()))), "languages")
+    labels = docs.where(held_out() & F.col("lang").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "lang")
+    ordinary = judged.where("letters > 0").join(labels.distinct(), ["doc_id", "text_hash"]).where("lang = lang_pred")
+    # Rounded, so that the median of any number of texts counts few different values.
+    rates = ordinary.groupBy("lang").agg(F.median(F.expr("round(phrases / letters, 4)")).alias("rate")).collect()
     strange = F.lit(False)
     for lang, rate in rates:
         above = F.col("phrases") - FREE_PHRASES > PHRASE_FACTOR * rate * F.col("letters")
         strange = strange | ((F.col("lang_pred") == lang) & above)
-    return recognise(docs, samples).where((F.col("letters") == 0) | strange).select("doc_id", "text_hash").distinct()
+    return judged.where((F.col("letters") == 0) | strange).select("doc_id", "text_hash").distinct()
 
 
 def samples_of(given) -> list[str]:

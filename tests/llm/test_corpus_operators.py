@@ -249,11 +249,20 @@ def test_a_sample_is_the_rows_with_the_smallest_hashes(spark):
     ids = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
     docs = ids.withColumn("lang", F.when(F.col("doc_id") < 5, "rare").when(F.col("doc_id") % 9 > 0, "common"))
     docs = docs.unionByName(docs.where("doc_id < 3")).repartition(40).cache()
-    found = language._some_of_each(docs, 60).select("lang", "doc_id").collect()
-    for lang, rows in (("rare", 8), ("common", 60)):
-        wanted = docs.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(rows).select("doc_id").collect()
-        assert sorted(r["doc_id"] for r in found if r["lang"] == lang) == sorted(r["doc_id"] for r in wanted)
-    assert language._some_of_each(docs.where("lang is null"), 60).collect() == []
+    found = {(r["lang"], r["word"]): r["n"] for r in language.word_counts(docs).collect()}
+    counts = {r["lang"]: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
+    assert counts["rare"] == 8 and counts["common"] > 26_000
+    assert found == {(lang, word): n for lang, n in counts.items() for word in ("some", "text")}
+    assert language.word_counts(docs.where("lang is null")).collect() == []
+
+
+def test_every_labelled_text_is_learned(spark):
+    """Invented words: each text has one of its own, and one word is frequent in the last texts only."""
+    letters = lambda k: "".join("abcdefghij"[int(x)] for x in f"{k:04}")
+    rows = [(k, f"{letters(k)} " + "xyz " * (k >= 900) + "q" * 4000 * (k == 5) + " end", "aa") for k in range(1000)]
+    learned = language.training_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["aa"].split()
+    assert learned[:3] == ["end", "q" * 40, "xyz"] or learned[:3] == ["end", "xyz", "q" * 40]
+    assert sorted(learned[3:]) == [letters(k) for k in range(1000)]
 
 
 def test_languages_of_held_out_documents_are_right(spark, data_root):
