@@ -12,6 +12,8 @@ from claimflow.plans.warehouse import Warehouse
 
 MAX_DAYS = 3
 TOLERANCE = 0.05
+#: Remittances that one task matches, about; more of them are spread over more tasks.
+ROWS_PER_TASK = 200_000
 
 
 def duplicate_claims(w: Warehouse, max_days: int = MAX_DAYS, tolerance: float = TOLERANCE) -> DataFrame:
@@ -70,8 +72,10 @@ def reversal_matching(remittances: DataFrame) -> DataFrame:
     beyond that stays without a payment. Running totals give all stretches in one pass.
     """
     lines = remittances.where("paid_amount != 0").select("claim_id", "remit_id", "payment_date", "paid_amount")
-    # One shuffle by claim serves the removal of copies, the totals and the join.
-    lines = lines.repartition("claim_id").dropDuplicates(["claim_id", "remit_id"])
+    # One shuffle by claim serves the removal of copies, the totals and the join. Its tasks hold as many
+    # rows however long the feed is.
+    tasks = math.ceil(remittances.count() / ROWS_PER_TASK) or 1
+    lines = lines.repartition(tasks, "claim_id").dropDuplicates(["claim_id", "remit_id"])
     paid = F.when(F.col("paid_amount") > 0, F.col("paid_amount")).otherwise(F.lit(0))
     taken = F.when(F.col("paid_amount") < 0, -F.col("paid_amount")).otherwise(F.lit(0))
     of_claim = Window.partitionBy("claim_id")
@@ -97,13 +101,17 @@ def reversal_matching(remittances: DataFrame) -> DataFrame:
         .withColumn("begins", F.coalesce(F.lag("ends").over(of_claim.orderBy("payment_date", "remit_id")), F.lit(0)))
         .select("claim_id", F.col("remit_id").alias("reversal_remit_id"), F.col("payment_date").alias("reversal_date"), "paid_amount", "begins", "ends")
     )
+    # Each reversal meets its payments with its stretch; a second row, which meets none, holds what is left of it.
+    stretch = F.struct("begins", "ends", F.lit(None).cast("decimal(12,2)").alias("rest"))
+    none = F.lit(None)
+    rest = F.struct(none.alias("begins"), none.alias("ends"), (-F.col("paid_amount") - (F.col("ends") - F.col("begins"))).alias("rest"))
+    parts = reversals.select("claim_id", "reversal_remit_id", "reversal_date", F.inline(F.array(stretch, rest)))
+    same = parts["claim_id"] == payments["claim_id"]
+    pairs = parts.join(payments, same & (F.col("begins") < F.col("paid_to")) & (F.col("paid_from") < F.col("ends")), "left")
     overlap = F.least("ends", "paid_to") - F.greatest("begins", "paid_from")
-    columns = ["reversal_remit_id", "payment_remit_id", "claim_id", "reversal_date"]
-    matched = reversals.join(payments, "claim_id").where((F.col("begins") < F.col("paid_to")) & (F.col("paid_from") < F.col("ends")))
-    matched = matched.select(*columns, overlap.cast("decimal(12,2)").alias("cancelled_amount"))
-    rest = (-F.col("paid_amount") - (F.col("ends") - F.col("begins"))).cast("decimal(12,2)").alias("cancelled_amount")
-    unmatched = reversals.withColumn("payment_remit_id", F.lit(None).cast("string")).select(*columns, rest)
-    return matched.union(unmatched.where("cancelled_amount > 0"))
+    amount = F.when(F.col("paid_to").isNull(), F.col("rest")).otherwise(overlap).cast("decimal(12,2)")
+    columns = ["reversal_remit_id", "payment_remit_id", parts["claim_id"], "reversal_date"]
+    return pairs.select(*columns, amount.alias("cancelled_amount")).where("cancelled_amount > 0")
 
 
 # Reference SQL (DuckDB), over the warehouse CTEs of claimflow.operators.derive.

@@ -66,6 +66,14 @@ def test_reversal_matching(spark):
     assert any(r["payment_remit_id"] is None for r in found)
 
 
+def test_longer_feeds_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "ROWS_PER_TASK", 20)
+    lines = [remit(f"R{k:03}", f"C{k % 50}", -70 if k % 3 == 0 else 50, 300 - k) for k in range(250)]
+    found = matching.reversal_matching(spark.createDataFrame(lines, RAW_SCHEMAS["remittances"]))
+    assert found.rdd.getNumPartitions() == 13
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, cancelled(lines)))
+
+
 def test_unpaid_share_with_unpaid_claims(spark):
     """Worked by hand: five claims, paid after 2, 2 and 5 days, unpaid for 3 and for 10 days."""
     rows = [claim("A", age=30), claim("B", age=30), claim("C", age=30), claim("D", age=3), claim("E", age=10, status="Closed")]
