@@ -8,6 +8,7 @@ combination, however many claims there are, and leaves none out.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,6 +24,8 @@ CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 #: Claims of the last days before the cutoff are left out: their denials come later than their payments.
 SETTLING_DAYS = 60
 PENDING = ("Submitted", "Under Review")
+#: Combinations that one task of the fit takes, about.
+ROWS_PER_TASK = 100_000
 FEATURES = ("payer", "facility", "service_line", "amount", "month_of_service")
 
 
@@ -44,10 +47,13 @@ def fit_denial_model(claims: DataFrame, cutoff: dt.datetime = CUTOFF) -> Pipelin
     settled = known.where(~F.col("claim_status").isin(*PENDING) & (F.col("claim_submission_date") < last))
     label = F.col("is_denied").cast("double").alias("label")
     counted = claim_features(settled).groupBy(*FEATURES, label).agg(F.count(F.lit(1)).cast("double").alias("claims"))
-    counted = counted.coalesce(1).sortWithinPartitions(*FEATURES, "label").cache()
+    # Counted by many tasks first: a single one would hold the hash tables of all of them at once.
+    counted = counted.cache()
     try:
-        if counted.isEmpty():
+        combinations = counted.count()
+        if not combinations:
             return None
+        gathered = counted.coalesce(math.ceil(combinations / ROWS_PER_TASK)).sortWithinPartitions(*FEATURES, "label")
         indexed, encoded = ([f"{name}_{kind}" for name in FEATURES] for kind in ("index", "code"))
         steps = [
             StringIndexer(inputCols=list(FEATURES), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
@@ -55,7 +61,7 @@ def fit_denial_model(claims: DataFrame, cutoff: dt.datetime = CUTOFF) -> Pipelin
             VectorAssembler(inputCols=encoded, outputCol="features"),
             LogisticRegression(weightCol="claims", regParam=1e-4, standardization=False),
         ]
-        return Pipeline(stages=steps).fit(counted)
+        return Pipeline(stages=steps).fit(gathered)
     finally:
         counted.unpersist()
 

@@ -107,6 +107,19 @@ def test_outcomes_of_new_claims_change_no_score(spark, feeds):
     assert rows(again) == rows(risk_model.denial_risk_scores(claims, model))
 
 
+def test_many_combinations_are_fitted_in_several_tasks(spark, feeds, monkeypatch):
+    tasks, name = [], "spark.sql.adaptive.coalescePartitions.enabled"
+    monkeypatch.setattr(risk_model.Pipeline, "fit", lambda _, rows: tasks.append(rows.rdd.getNumPartitions()))
+    monkeypatch.setattr(risk_model, "ROWS_PER_TASK", 10)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        risk_model.fit_denial_model(feeds.table("claims"))
+    finally:
+        spark.conf.set(name, before)
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_unseen_values_and_no_history(spark):
     odd = list(claim("odd", payer_id=99, age=3, billed=-5))
     odd[6] = None
