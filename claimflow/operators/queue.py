@@ -175,7 +175,8 @@ def claim_details(w: Warehouse, claim_ids=None) -> DataFrame:
     """One nested record per claim (optionally for a set of claim ids).
 
     A claim without a denial record has a NULL denial; one without payments, tasks or drivers
-    has empty lists. Payments are in order of date, tasks in order of creation.
+    has empty lists. Payments are in order of date, tasks in order of creation. Only ids meet the
+    patients, and drivers and their sentence are built last, so the joins move short rows.
     """
     rows = _claim_subset(queue_rows(w), claim_ids)
     denial_ids = _claim_subset(w.denials, claim_ids).select("claim_id", "denial_id")
@@ -197,7 +198,7 @@ def claim_details(w: Warehouse, claim_ids=None) -> DataFrame:
         "days_to_payment",
     )
     base = (
-        rows.join(patients, "patient_id", "left")
+        rows.join(rows.select("claim_id", "patient_id").join(patients, "patient_id").drop("patient_id"), "claim_id", "left")
         .join(denial_ids, "claim_id", "left")
         .join(payments, "claim_id", "left")
     )
@@ -221,7 +222,7 @@ def claim_details(w: Warehouse, claim_ids=None) -> DataFrame:
         tasks = F.coalesce("tasks", F.array())
     advice_map = F.create_map(*[x for c, a in policy.NEXT_ACTIONS for x in (F.lit(c), F.lit(a))])
     code = S.next_action_code()
-    return base.select(
+    return base.withColumn("_drivers", S.driver_array()).select(
         "claim_id",
         F.struct(
             "payer_name", "facility_name", "provider_name", "service_line_name", "claim_status",
@@ -257,7 +258,7 @@ def claim_details(w: Warehouse, claim_ids=None) -> DataFrame:
         F.struct(code.alias("action_code"), F.element_at(advice_map, code).alias("advice")).alias(
             "next_action"
         ),
-        F.struct("priority_score", "priority_tier", "raw_points", F.col("summary").alias("reason")).alias("priority"),
+        F.struct("priority_score", "priority_tier", "raw_points", S.summary_text().alias("reason")).alias("priority"),
         F.transform(
             "_drivers",
             lambda d: F.struct(d["category"].alias("category"), d["points"].alias("points"), d["label"].alias("label")),

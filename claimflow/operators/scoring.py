@@ -27,12 +27,13 @@ def payer_rates(w: Warehouse) -> DataFrame:
 
     Posting appeals changes neither, so the claims before posting are read, without their notices.
     """
-    return w.memo(
-        "payer_rates",
-        lambda: w.claim_base.groupBy("payer_id").agg(
-            F.count(F.lit(1)).alias("_payer_claims"),
-            F.count_if(F.col("is_denied")).alias("_payer_denied"),
-        ),
+    return w.memo("payer_rates", lambda: rates_of_payers(w.claim_base))
+
+
+def rates_of_payers(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("_payer_claims"),
+        F.count_if(F.col("is_denied")).alias("_payer_denied"),
     )
 
 

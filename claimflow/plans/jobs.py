@@ -463,7 +463,8 @@ def queue_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_details(spark: SparkSession, folder: str) -> DataFrame:
-    w = stored_warehouse(spark, folder, "posted", "payment_facts")
+    w = stored_warehouse(spark, folder, "posted")
+    w = w.with_derived(payer_rates=scoring.rates_of_payers(w.posted))
     return Q.claim_details(refresh.store_scored_claims(spark, w, work_dir(spark, "scored")))
 
 

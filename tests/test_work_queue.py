@@ -161,3 +161,9 @@ def test_details_hold_the_whole_claim(stored):
 
 def test_details_of_chosen_claims(stored):
     assert set(by_key(queue.claim_details(stored, ["CLM-B", "none"]))) == {"CLM-B"}
+
+
+def test_details_carry_no_long_texts_through_their_joins(stored):
+    """Drivers and their sentence come from the points, so stored rows without them give the same details."""
+    short = stored.with_derived(scored_view=scoring.scored_view(stored).drop("_drivers", "summary"))
+    assert by_key(queue.claim_details(short)) == by_key(queue.claim_details(stored))
